@@ -25,8 +25,13 @@ def decimal_number_sql(name: str, strict: bool = False) -> str:
     Null and blank text give null. Other text gives null too, or fails the query if ``strict``.
     """
     text = quoted(name)
-    refusal = f" WHEN trim({text}) <> '' THEN raise_error(concat('not a number: ', {text}))" if strict else ""
-    return f"CASE WHEN {text} RLIKE r'{DECIMAL_TEXT}' THEN CAST({text} AS DOUBLE){refusal} END"
+    # The pattern costs several times more than the cast, and nearly all values look like "-3.00". Text
+    # with that ending can hold no exponent or suffix, and the two comparisons rule out leading white
+    # space and a missing whole part, so for such text the cast alone is just as strict.
+    usual = f"endswith({text}, '.00') AND {text} >= '-0' AND {text} <> '.00'"
+    number = f"CASE WHEN ({usual}) OR {text} RLIKE r'{DECIMAL_TEXT}' THEN TRY_CAST({text} AS DOUBLE) END"
+    refusal = f"CASE WHEN trim({text}) <> '' THEN raise_error(concat('not a number: ', {text})) END"
+    return f"coalesce({number}, {refusal})" if strict else number
 
 
 def decimal_number(name: str, strict: bool = False) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Java's \w stops at the first accent, so the Unicode classes are spelled out.
 WORD = r"[\p{L}\p{N}_]+"
-_SENTENCE_BREAK = r"[\r\n]|(?<=[.!?]) "
+_SENTENCE_BREAK = r"[\r\n ](?<=[\r\n]|[.!?] )"
 
 
 def words(text: Column) -> Column:

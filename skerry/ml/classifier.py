@@ -15,6 +15,7 @@ from skerry.ml.features import VECTOR, Features, NamedNumbers, NumberArray
 from skerry.operators.relational import require_columns
 from skerry.workspace import pin
 
+COPIES = "_copies"
 MAX_CLASSES = 10_000
 
 _ROWS_WORTH_A_TASK = 20_000
@@ -76,12 +77,22 @@ class Classifier:
         return replace(self, features=NumberArray(column, len(self.features.names)))
 
 
-class TrainingSet:
-    """Examples encoded once and cached for any number of fits. Use it in a ``with`` block.
+def distinct_examples(examples: DataFrame, features: Features, label: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The labelled, usable rows, with equal ones merged into one row that counts its copies.
+
+    Training and evaluation weight each row by that count, so no result changes. Measurements on a grid,
+    such as minutes and miles, shrink to their distinct combinations however large the table is, and only
+    this step has to read it. The result is stored, and passing it in again costs nothing.
+    """
+    if COPIES in examples.columns:
+        return examples
+    require_columns(examples, [*features.columns, label])
+    merged = pin(examples.groupBy(*keep, *features.columns, label).agg(F.count("*").alias(COPIES)))
+    return merged.where(features.usable() & F.col(label).isNotNull())
 
-    Rows without a label or with unusable features are left out. Equal examples become one weighted
-    row, which changes no fit: measurements on a grid, such as minutes and miles, shrink to their
-    distinct combinations, so only this step reads the whole table and the iterations stay cheap.
+
+class TrainingSet:
+    """The :func:`distinct_examples`, encoded once and cached for any number of fits. Use it in a ``with`` block.
 
     ``balanced`` gives every class the same total weight. ``classes`` fixes the classes and their
     order, with a binary model's positive class last; by default they are those that occur, sorted.
@@ -96,9 +107,7 @@ class TrainingSet:
         classes: Sequence[str] | None = None,
         balanced: bool = False,
     ) -> None:
-        require_columns(examples, [*features.columns, label])
-        sound = examples.where(features.usable() & F.col(label).isNotNull())
-        distinct = pin(sound.groupBy(*features.columns, label).agg(F.count("*").alias("_copies")))
+        distinct = distinct_examples(examples, features, label).select(*features.columns, label, COPIES)
         self._features, self._label = features, label
         self.class_sizes = _class_sizes(distinct, label, classes)
         self.size = sum(self.class_sizes.values())
@@ -121,7 +130,7 @@ class TrainingSet:
 
     def _targets(self, balanced: bool) -> list[Column]:
         index = F.array_position(F.lit(list(self.class_sizes)), F.col(self._label)).cast("int") - 1
-        weight = F.col("_copies").cast("double")
+        weight = F.col(COPIES).cast("double")
         if balanced:
             shares = [self.size / (len(self.class_sizes) * members) for members in self.class_sizes.values()]
             weight *= F.get(F.lit(shares), index)
@@ -145,7 +154,7 @@ def train(
 
 
 def _class_sizes(distinct: DataFrame, label: str, classes: Sequence[str] | None) -> dict[str, int]:
-    sizes = dict(distinct.groupBy(label).agg(F.sum("_copies")).head(MAX_CLASSES + 1))
+    sizes = dict(distinct.groupBy(label).agg(F.sum(COPIES)).head(MAX_CLASSES + 1))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values and cannot be a class label")
     if not sizes:

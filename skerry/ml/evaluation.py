@@ -1,4 +1,4 @@
-"""Measuring fitted classifiers on a table of examples."""
+"""Measuring fitted classifiers. Equal examples are scored once and counted as often as they occur."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.concurrency import map_concurrently
-from skerry.ml.classifier import Classifier
+from skerry.ml.classifier import COPIES, Classifier, distinct_examples
 from skerry.ml.metrics import SCORES, accuracy, binary_metrics, class_report, confusion_matrix, ranking_metrics
 from skerry.ml.registry import ModelRegistry
 from skerry.operators.relational import union_all
 from skerry.workspace import pin
 
+_PAIR = ("actual", "predicted")
+
 
 @dataclass(frozen=True)
 class ClassEvaluation:
@@ -38,15 +40,14 @@ class ClassEvaluation:
 
 def evaluate_classes(classifier: Classifier, examples: DataFrame) -> ClassEvaluation:
     """Score the usable, labelled examples once and count the outcomes."""
-    scored = classifier.predict(_measurable(classifier, examples))
-    return ClassEvaluation(pin(confusion_matrix(scored, classifier.label, classifier.prediction)))
+    return ClassEvaluation(pin(confusion_matrix(_outcomes(classifier, examples), *_PAIR, copies=COPIES)))
 
 
 def evaluate_binary(classifier: Classifier, examples: DataFrame, positive: str) -> DataFrame:
     """One row: ``examples``, accuracy, precision, recall, F1, ``roc_auc`` and ``log_loss``."""
     scored = pin(_outcomes(classifier, examples, positive))
     examples_seen = (F.col("positives") + F.col("negatives")).alias("examples")
-    halves = binary_metrics(scored, "actual", "predicted", [positive]).unionByName(
+    halves = binary_metrics(scored, *_PAIR, [positive], COPIES).unionByName(
         _ranking(scored, positive).select(examples_seen, "roc_auc", "log_loss"), allowMissingColumns=True
     )
     return halves.agg(*(F.max(name).alias(name) for name in ("examples", "accuracy", *SCORES, "roc_auc", "log_loss")))
@@ -54,7 +55,7 @@ def evaluate_binary(classifier: Classifier, examples: DataFrame, positive: str)
 
 def accuracies(classifiers: Sequence[Classifier], examples: DataFrame) -> list[float | None]:
     """The accuracy of each model, from one job for all of them; None without examples."""
-    measured = _side_by_side(classifiers, examples).groupBy("model").agg(accuracy("actual", "predicted"))
+    measured = _side_by_side(classifiers, examples).groupBy("model").agg(accuracy(*_PAIR, COPIES))
     return _in_model_order(measured, len(classifiers))
 
 
@@ -87,14 +88,10 @@ def verify_registry(
     return union_all(map_concurrently(registry.spark, verify, registry.versions()))
 
 
-def _measurable(classifier: Classifier, examples: DataFrame) -> DataFrame:
-    return examples.where(classifier.features.usable() & F.col(classifier.label).isNotNull())
-
-
-def _outcomes(classifier: Classifier, examples: DataFrame, positive: str | None) -> DataFrame:
+def _outcomes(classifier: Classifier, examples: DataFrame, positive: str | None = None) -> DataFrame:
     probability = [classifier.probability(positive).alias("probability")] if positive else []
-    return classifier.predict(_measurable(classifier, examples)).select(
-        F.col(classifier.label).alias("actual"), F.col(classifier.prediction).alias("predicted"), *probability
+    return classifier.predict(distinct_examples(examples, classifier.features, classifier.label)).select(
+        F.col(classifier.label).alias("actual"), F.col(classifier.prediction).alias("predicted"), COPIES, *probability
     )
 
 
@@ -108,7 +105,7 @@ def _side_by_side(classifiers: Sequence[Classifier], examples: DataFrame, positi
 def _ranking(outcomes: DataFrame, positive: str, by: Sequence[str] = ()) -> DataFrame:
     is_positive, probability = F.col("actual") == positive, F.col("probability")
     own_probability = F.when(is_positive, probability).otherwise(1 - probability)
-    return ranking_metrics(outcomes, is_positive, probability, own_probability, by)
+    return ranking_metrics(outcomes, is_positive, probability, own_probability, by, COPIES)
 
 
 def _in_model_order(measured: DataFrame, models: int) -> list[float | None]:

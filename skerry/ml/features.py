@@ -5,6 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.ml import Transformer
@@ -56,7 +58,7 @@ class NamedNumbers(Features):
         return list(self.names)
 
     def usable(self) -> Column:
-        return ~F.array_contains(F.array(*(is_finite(F.col(name)) for name in self.names)), False)
+        return reduce(and_, (is_finite(F.col(name)) for name in self.names))
 
     def prepare(self, df: DataFrame) -> DataFrame:
         return _with_vector(df, F.array(*self.names), self.usable(), len(self.names))
@@ -82,10 +84,15 @@ class NumberArray(Features):
 
 @dataclass(frozen=True)
 class WordsOf(Features):
-    """Which words a whole text holds, out of the ``vocabulary_size`` most common in training."""
+    """Which words a whole text holds.
+
+    The vocabulary is part of the model and must not grow with the corpus. It has the words found in at
+    least ``least_share`` of the training texts, and of those at most the ``vocabulary_size`` commonest.
+    """
 
     name: str
     vocabulary_size: int = 2**18
+    least_share: float = 1e-4
 
     @property
     def columns(self) -> list[str]:
@@ -98,7 +105,8 @@ class WordsOf(Features):
         return df.withColumn(_WORDS, F.array_distinct(words(F.coalesce(self.name, F.lit("")))))
 
     def fit_encoders(self, prepared: DataFrame) -> list[Transformer]:
-        return [CountVectorizer(inputCol=_WORDS, outputCol=VECTOR, vocabSize=self.vocabulary_size).fit(prepared)]
+        limits = {"vocabSize": self.vocabulary_size, "minDF": self.least_share}
+        return [CountVectorizer(inputCol=_WORDS, outputCol=VECTOR, **limits).fit(prepared)]
 
 
 def features_from_document(document: dict[str, Any]) -> Features:

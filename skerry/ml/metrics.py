@@ -1,4 +1,7 @@
-"""Exact classification metrics. Each reads the scored rows once and then works on counts."""
+"""Exact classification metrics. Each reads the scored rows once and then works on counts.
+
+Where a row stands for several equal examples, ``copies`` names the column that says how many.
+"""
 
 from __future__ import annotations
 
@@ -16,12 +19,14 @@ SCORES = ("precision_score", "recall_score", "f1_score")
 _LEAST_PROBABILITY = 1e-15
 
 
-def accuracy(actual: str, predicted: str) -> Column:
-    """Aggregate: the share of rows that are predicted right."""
-    return F.avg((F.col(actual) == F.col(predicted)).cast("double"))
+def accuracy(actual: str, predicted: str, copies: str | None = None) -> Column:
+    """Aggregate: the share of examples that are predicted right; null without any."""
+    return F.try_divide(_count_if(F.col(actual) == F.col(predicted), copies), _count_if(F.lit(True), copies))
 
 
-def binary_metrics(scored: DataFrame, actual: str, predicted: str, positives: Sequence[str]) -> DataFrame:
+def binary_metrics(
+    scored: DataFrame, actual: str, predicted: str, positives: Sequence[str], copies: str | None = None
+) -> DataFrame:
     """For each class taken as the ``positive_label``: confusion counts, accuracy, precision, recall and F1."""
 
     def counts(positive: str) -> Column:
@@ -32,24 +37,26 @@ def binary_metrics(scored: DataFrame, actual: str, predicted: str, positives: Se
             "fn": is_positive & ~called_positive,
             "tn": ~is_positive & ~called_positive,
         }
-        sums = (F.zeroifnull(F.sum(F.when(cell, F.col("count")))).alias(name) for name, cell in cells.items())
+        sums = (_count_if(cell, copies).alias(name) for name, cell in cells.items())
         return F.struct(F.lit(positive).alias("positive_label"), *sums)
 
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-    views = scored.groupBy(actual, predicted).count().agg(F.array(*map(counts, positives)).alias("views"))
+    views = scored.agg(F.array(*map(counts, positives)).alias("views"))
     return views.select(F.inline("views")).select(
         "*", ratio_or_zero(tp + tn, tp + fp + fn + tn).alias("accuracy"), *_scores(tp, tp + fp, tp + fn)
     )
 
 
-def confusion_matrix(scored: DataFrame, actual: str, predicted: str, classes: Sequence[str] = ()) -> DataFrame:
+def confusion_matrix(
+    scored: DataFrame, actual: str, predicted: str, classes: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """The ``rows`` per ``actual`` and ``predicted`` class. Cells among ``classes`` appear even if empty."""
-    counts = scored.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).count()
+    outcomes = scored.select(actual, predicted, _copies(copies)).toDF("actual", "predicted", "rows")
     names = F.lit(list(classes)).cast("array<string>")
     empty_cells = scored.sparkSession.tvf.explode(names).select(
-        F.col("col").alias("actual"), F.explode(names).alias("predicted"), F.lit(0).alias("count")
+        F.col("col").alias("actual"), F.explode(names).alias("predicted"), F.lit(0).alias("rows")
     )
-    return counts.unionByName(empty_cells).groupBy("actual", "predicted").agg(F.sum("count").alias("rows"))
+    return outcomes.unionByName(empty_cells).groupBy("actual", "predicted").agg(F.sum("rows").alias("rows"))
 
 
 def class_report(confusion: DataFrame) -> DataFrame:
@@ -72,7 +79,12 @@ def class_report(confusion: DataFrame) -> DataFrame:
 
 
 def ranking_metrics(
-    scored: DataFrame, is_positive: Column, score: Column, own_probability: Column, by: Sequence[str] = ()
+    scored: DataFrame,
+    is_positive: Column,
+    score: Column,
+    own_probability: Column,
+    by: Sequence[str] = (),
+    copies: str | None = None,
 ) -> DataFrame:
     """``positives``, ``negatives``, exact ``roc_auc`` and ``log_loss``, overall or per group in ``by``.
 
@@ -82,9 +94,9 @@ def ranking_metrics(
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     per_score = scored.groupBy(*by, score.alias("_score")).agg(
-        F.count_if(is_positive).alias("positives"),
-        F.count_if(~is_positive).alias("negatives"),
-        F.sum(-F.log(F.greatest(own_probability, F.lit(_LEAST_PROBABILITY)))).alias("loss"),
+        _count_if(is_positive, copies).alias("positives"),
+        _count_if(~is_positive, copies).alias("negatives"),
+        F.sum(-F.log(F.greatest(own_probability, F.lit(_LEAST_PROBABILITY))) * _copies(copies)).alias("loss"),
     )
     ranked = with_total_before(per_score, "negatives_below", negatives, ["_score"], by)
     pairs_in_order = F.sum(positives * (F.col("negatives_below") + negatives / 2))
@@ -96,6 +108,14 @@ def ranking_metrics(
     )
 
 
+def _copies(copies: str | None) -> Column:
+    return F.col(copies) if copies else F.lit(1)
+
+
+def _count_if(condition: Column, copies: str | None) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, _copies(copies))))
+
+
 def _scores(right: Column, called: Column, members: Column) -> list[Column]:
     ratios = (ratio_or_zero(right, called), ratio_or_zero(right, members), ratio_or_zero(2 * right, called + members))
     return [ratio.alias(name) for ratio, name in zip(ratios, SCORES)]

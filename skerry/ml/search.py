@@ -11,11 +11,10 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import DataFrame
 
 from skerry.concurrency import map_concurrently
-from skerry.ml.classifier import Classifier, TrainingSet
+from skerry.ml.classifier import Classifier, TrainingSet, distinct_examples
 from skerry.ml.evaluation import accuracies
 from skerry.ml.examples import in_split
 from skerry.ml.features import Features
-from skerry.workspace import pin
 
 Measure = Callable[[Sequence[Classifier], DataFrame], Sequence[float | None]]
 
@@ -46,8 +45,8 @@ NUMERIC_CANDIDATES = (
     Candidate(RandomForestClassifier, numTrees=50, maxDepth=10, maxBins=64, seed=0),
 )
 TEXT_CANDIDATES = (
-    Candidate(NaiveBayes, modelType="multinomial", smoothing=0.3),
     Candidate(NaiveBayes, modelType="complement", smoothing=1.0),
+    Candidate(NaiveBayes, modelType="multinomial", smoothing=0.3),
     Candidate(LogisticRegression, regParam=0.003, elasticNetParam=0.8, maxIter=15),
     Candidate(NaiveBayes, modelType="multinomial", smoothing=1.0),
     Candidate(LogisticRegression, regParam=0.0003, elasticNetParam=0.8, maxIter=40),
@@ -83,7 +82,7 @@ def search(
     affordable = candidates[:budget]
     with TrainingSet(examples.where(in_split("train")), features, label, classes=classes) as training:
         fitted = map_concurrently(examples.sparkSession, lambda entry: training.fit(entry.estimator()), affordable)
-    scores = measure(fitted, pin(examples.where(in_split("validation")).select(*features.columns, label)))
+    scores = measure(fitted, distinct_examples(examples.where(in_split("validation")), features, label))
     return [
         Trial(number, str(candidate), classifier, score)
         for number, (candidate, classifier, score) in enumerate(zip(affordable, fitted, scores), start=1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +68,7 @@ def insert_checked(rows: DataFrame, table: str) -> None:
 
 
 def _any_null(names: Sequence[str]) -> Column:
-    return F.array_contains(F.array(*(F.col(name).isNull() for name in names)), True)
+    return reduce(or_, (F.col(name).isNull() for name in names))
 
 
 def _primary_key(spark: SparkSession, table: str) -> list[str]:

@@ -39,39 +39,34 @@ def summarize(
         raise ValueError("a summary needs at least one sentence")
     frequencies = frequencies or Lookup(document_frequencies(df, text), ["word"])
     corpus_size = frequencies.table.agg(F.max("documents")).first()[0] or 1
+    rarity = _floor_log2(F.call_function("div", F.lit(corpus_size), F.coalesce("documents", F.lit(1))))
 
     # Every group below lies within one text, so one shuffle by key serves them all. Texts are smaller
     # than their words, so it comes first unless the join has to shuffle the words anyway.
-    texts = df.select(key, text)
+    texts = df.select(key, text).repartition(key)
     if frequencies.is_broadcast:
-        pieces = frequencies.join(_sentences_and_words(texts.repartition(key), key, text), "left")
+        uses = frequencies.join(_words_by_sentence(texts, key, text), "left")
     else:
-        pieces = frequencies.join(_sentences_and_words(texts, key, text), "left").repartition(key)
-
-    rarity = _floor_log2(F.call_function("div", F.lit(corpus_size), F.coalesce("documents", F.lit(1))))
-    weighted = pieces.withColumn("weight", F.count("word").over(Window.partitionBy(key, "word")) * rarity)
-    scored = weighted.groupBy(key, "sentence_no").agg(
-        (F.sum("weight") / F.greatest(F.count("word"), F.lit(1))).alias("score"), F.max("sentence").alias("sentence")
-    )
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "sentence_no"))
-    ranked = scored.withColumn("chosen", F.when(place <= max_sentences, F.col("sentence")))
-    return ranked.groupBy(key).agg(
-        F.count("sentence_no").alias("n_sentences"),
-        ordered_concat(F.col("sentence_no"), F.col("chosen"), "\n").alias("summary"),
+        uses = frequencies.join(_words_by_sentence(df, key, text), "left").repartition(key)
+
+    # The commonest words weigh nothing and need not be sorted. A first word stays for its sentence's sake.
+    telling = uses.withColumn("rarity", rarity).where((F.col("rarity") > 0) | (F.col("word_no") == 0))
+    weighted = telling.withColumn("weight", F.sum("rarity").over(Window.partitionBy(key, "word")))
+    scored = weighted.groupBy(key, "sentence_no", "length").agg((F.sum("weight") / F.col("length")).alias("score"))
+    by_merit = F.sort_array(F.collect_list(F.struct(-F.col("score"), "sentence_no")))["sentence_no"]
+    best = scored.groupBy(key).agg(F.count("*").alias("n_sentences"), F.slice(by_merit, 1, max_sentences).alias("best"))
+
+    chosen = F.filter(sentences(F.col(text)), lambda _, number: F.array_contains("best", number))
+    return texts.join(best, key, "left").select(
+        key, F.zeroifnull("n_sentences").alias("n_sentences"), F.concat_ws("\n", chosen).alias("summary")
     )
 
 
-def _sentences_and_words(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """One row for each sentence's own text and one for each of its words; one empty row per wordless text."""
-    numbered = texts.select(key, F.posexplode_outer(sentences(F.col(text))).alias("sentence_no", "sentence"))
-    text_then_words = F.concat(F.array("sentence"), words(F.col("sentence")))
-    pieces = numbered.select(key, "sentence_no", F.posexplode_outer(text_then_words).alias("place", "piece"))
-    return pieces.select(
-        key,
-        "sentence_no",
-        F.when(F.col("place") == 0, F.col("piece")).alias("sentence"),
-        F.when(F.col("place") > 0, F.col("piece")).alias("word"),
-    )
+def _words_by_sentence(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per word, with its ``word_no`` in the sentence and that sentence's number and ``length``."""
+    numbered = texts.select(key, F.posexplode(sentences(F.col(text))).alias("sentence_no", "sentence"))
+    worded = numbered.withColumn("words", words(F.col("sentence"))).withColumn("length", F.size("words"))
+    return worded.select(key, "sentence_no", "length", F.posexplode_outer("words").alias("word_no", "word"))
 
 
 def _floor_log2(whole_number: Column) -> Column:

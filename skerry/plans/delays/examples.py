@@ -23,9 +23,9 @@ def training_set(flights: DataFrame, features: NamedNumbers = FEATURES, keep: Se
     return flights.where(is_completed()).select(*keep, punctuality(ON_TIME, LATE).alias(LABEL), *features.names)
 
 
-def complete_examples(flights: DataFrame, features: NamedNumbers = FEATURES, keep: Sequence[str] = ()) -> DataFrame:
+def complete_examples(flights: DataFrame) -> DataFrame:
     """The rows of :func:`training_set` in which no feature is missing."""
-    return computed_once(training_set(flights, features, keep)).where(features.usable())
+    return computed_once(training_set(flights)).dropna()
 
 
 def delay_band(minutes: Column) -> Column:

@@ -38,7 +38,7 @@ def flight_split(
 
 def fitted_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each minute and mile moves the log-odds of a late arrival, by a fit on all examples."""
-    model, size = training.fit_delay_model(complete_examples(standard_flights(spark, data_dir)))
+    model, size = training.fit_delay_model(training_set(spark, data_dir))
     return model_weights(spark, model).select("feature", "weight", F.lit(size).cast("bigint").alias("examples"))
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.ml.classifier import Classifier, TrainingSet
+from skerry.ml.classifier import COPIES, Classifier, TrainingSet, distinct_examples
 from skerry.ml.evaluation import evaluate_binary, roc_aucs
 from skerry.ml.examples import SPLIT, TRAIN_VALIDATION_TEST, in_split, with_split
 from skerry.ml.features import NamedNumbers
@@ -17,10 +17,9 @@ from skerry.ml.linear import model_weights
 from skerry.ml.metrics import binary_metrics
 from skerry.ml.registry import ModelRegistry
 from skerry.ml.search import NUMERIC_CANDIDATES, best_trial, search
-from skerry.plans.delays.examples import CLASSES, FEATURES, LABEL, LATE, ON_TIME, complete_examples
+from skerry.plans.delays.examples import CLASSES, FEATURES, LABEL, LATE, ON_TIME, training_set
 from skerry.plans.flights.standard import is_completed
 from skerry.sources.literal import literal_table
-from skerry.workspace import pin
 
 TARGET_ACCURACY = 0.80
 TARGET_ROC_AUC = 0.75
@@ -45,7 +44,7 @@ def assess(model: Classifier, examples: DataFrame) -> DataFrame:
 
 def train_and_store(flights: DataFrame, registry: ModelRegistry, name: str) -> Classifier:
     """Train on all completed flights, store the model with its ``weights`` and ``metrics``, and reload it."""
-    examples = complete_examples(flights)
+    examples = distinct_examples(training_set(flights), FEATURES, LABEL)
     model, _ = fit_delay_model(examples)
     reports = {"weights": model_weights(flights.sparkSession, model), "metrics": assess(model, examples)}
     registry.save(model, name, reports=reports)
@@ -71,8 +70,8 @@ def score_day(flights: DataFrame, model: Classifier, day: date) -> DataFrame:
 
 def backtest(flights: DataFrame, cutoff: date) -> DataFrame:
     """Train on the flights before ``cutoff`` and :func:`assess` the model on those from then on."""
-    model, train_rows = fit_delay_model(complete_examples(flights.where(F.col("fl_date") < cutoff)))
-    metrics = assess(model, complete_examples(flights.where(F.col("fl_date") >= cutoff)))
+    model, train_rows = fit_delay_model(training_set(flights.where(F.col("fl_date") < cutoff)))
+    metrics = assess(model, training_set(flights.where(F.col("fl_date") >= cutoff)))
     return metrics.select(F.lit(train_rows).cast("bigint").alias("train_rows"), "*").withColumnRenamed(
         "examples", "test_rows"
     )
@@ -82,8 +81,8 @@ def holdout_study(flights: DataFrame, features: NamedNumbers, held_out: float =
     """Fit on a random part of the completed flights and measure on the rest, with on time as positive."""
     fractions = {"train": 1 - held_out, "test": held_out}
     split = with_split(flights, "flight_id", fractions, seed)
-    model, train_rows = fit_delay_model(complete_examples(split.where(in_split("train")), features), features)
-    scored = model.predict(complete_examples(split.where(in_split("test")), features))
+    model, train_rows = fit_delay_model(training_set(split.where(in_split("train")), features), features)
+    scored = model.predict(training_set(split.where(in_split("test")), features))
     metrics = binary_metrics(scored, LABEL, model.prediction, [ON_TIME]).drop("positive_label")
     test_rows = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
     return metrics.select((test_rows + train_rows).alias("examples"), test_rows.alias("test_rows"), "*")
@@ -94,9 +93,9 @@ def search_and_store(flights: DataFrame, registry: ModelRegistry, name: str, bud
 
     Returns one row per candidate. Only the chosen one is measured on the test rows.
     """
-    examples = with_split(complete_examples(flights, keep=["flight_id"]), "flight_id", seed=seed)
-    examples = pin(examples.drop("flight_id"))
-    counted = dict(examples.groupBy(SPLIT).count().collect())
+    labelled = training_set(with_split(flights, "flight_id", seed=seed), keep=[SPLIT])
+    examples = distinct_examples(labelled, FEATURES, LABEL, keep=[SPLIT])
+    counted = dict(examples.groupBy(SPLIT).sum(COPIES).collect())
     sizes = [counted.get(split, 0) for split in TRAIN_VALIDATION_TEST]
 
     trials = search(examples, FEATURES, LABEL, NUMERIC_CANDIDATES, budget, partial(roc_aucs, positive=LATE), CLASSES)
