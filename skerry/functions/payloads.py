@@ -32,4 +32,4 @@ def json_object(text: Column, fields: str) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<struct<{fields}, {_SEAL}: string>>", _STANDARD_JSON)
-    return F.get(parsed, F.when(F.get(parsed, 1)[_SEAL] == seal, 0))
+    return F.get(parsed, F.when(F.get(parsed, 1)[_SEAL] == seal, 0)).dropFields(_SEAL)

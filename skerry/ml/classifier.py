@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ class Classifier:
         return scored.select(
             *df.columns,
             F.when(usable, F.get(classes, F.col("_predicted").cast("int"))).alias(self.prediction),
-            F.when(usable, pairs).alias(f"{self.prediction}_probs"),
+            F.when(usable, F.slice(pairs, 1, len(self.classes))).alias(f"{self.prediction}_probs"),
         )
 
     def probability(self, label: str) -> Column:
@@ -118,6 +119,9 @@ class TrainingSet:
 
     def fit(self, estimator: Estimator) -> Classifier:
         """Fit any MLlib classifier that gives probabilities."""
+        if len(self.class_sizes) == 1:
+            # There is nothing to learn, and not every learner copes with that. A lone leaf does.
+            estimator = DecisionTreeClassifier(maxDepth=0)
         columns = {estimator.getParam(param): name for param, name in _MODEL_COLUMNS.items() if estimator.hasParam(param)}
         model = estimator.fit(self._rows, columns)
         return Classifier(self._features, self._label, list(self.class_sizes), PipelineModel([*self._encoders, model]))

@@ -43,7 +43,8 @@ def with_class_weights(df: DataFrame, label: str) -> DataFrame:
     """The labelled rows with a ``weight`` that gives every class the same total and averages 1."""
     classes = Lookup(df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("_members")), [label])
     rows = classes.table.agg(F.sum("_members")).first()[0] or 0
-    return classes.join(df).withColumn("weight", rows / (classes.row_count * F.col("_members"))).drop("_members")
+    weight = F.try_divide(F.lit(rows), classes.row_count * F.col("_members"))
+    return classes.join(df).withColumn("weight", weight).drop("_members")
 
 
 def audit_labels(df: DataFrame, label: str, minimum: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and spaces belong to the field.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_LINES_INSPECTED = 200
 
 
 def read_csv(
@@ -26,7 +27,24 @@ def read_csv(
     is read by one task and they should be delivered in parts.
     """
     reader = spark.read.options(**_CSV_DIALECT, recursiveFileLookup=True)
-    return reader.csv(path, schema, header=header, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
+    if multiline:
+        reader.options(multiLine=True, lineSep=_record_separator(spark, path))
+    return reader.csv(path, schema, header=header, mode="FAILFAST", enforceSchema=False)
+
+
+def _record_separator(spark: SparkSession, path: str) -> str:
+    """The line end of a delivery: the first one outside quotes.
+
+    Left to itself the parser takes the first line end that it meets, even inside a quoted field, and
+    then silently runs records together.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    quotes = 0
+    for (line,) in lines.head(_LINES_INSPECTED):
+        quotes += line.count('"')
+        if quotes % 2 == 0:
+            return "\r\n" if line.endswith("\r") else "\n"
+    return "\n"
 
 
 def write_csv(

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skerry.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from skerry.sources.literal import literal_table
 
 # Under these settings, small tables take the paths that are meant for very large ones.
 AS_IF_HUGE = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "60", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -33,6 +36,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def evaluate(spark: SparkSession, expression: Column, value_type: str, values: Iterable) -> list:
+    """An expression over the column ``value``, for each of some values."""
+    table = literal_table(spark, [(value,) for value in values], f"value {value_type}")
+    return [row[0] for row in table.select(expression).collect()]
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in the order of the frame."""
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
@@ -66,6 +75,11 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def largest_task(df: DataFrame) -> int:
+    """The most rows that one task of a frame's last stage produces."""
+    return max(Counter(column_of(df.select(F.spark_partition_id().alias("task")), "task")).values())
+
+
 def _same_value(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, (float, int)):
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-15) or (math.isnan(got) and math.isnan(want))
