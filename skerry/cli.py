@@ -191,7 +191,7 @@ def find_incidents(spark: SparkSession, args: Args) -> None:
 
 @_job(
     _required("--input", "text files"),
-    _required("--output", "folder for the counts; replaced if it exists"),
+    _required("--output", "new folder for the counts; CSV may replace earlier CSV"),
     _optional("--format", "unordered 'word: count' lines, or sorted CSV", choices=["lines", "csv"], default="lines"),
     _optional("--single-file", "write the CSV as one file", action="store_true"),
 )
@@ -212,7 +212,7 @@ def scan_files(spark: SparkSession, args: Args) -> None:
 @_job(
     *_connection(),
     _CONNECTIONS,
-    _required("--output", "folder for the report"),
+    _required("--output", "new folder for the report"),
     _optional("--as-of", "day for the managers' years in post; by default today", type=date.fromisoformat),
 )
 def workforce_report(spark: SparkSession, args: Args) -> None:
@@ -328,7 +328,12 @@ def train_species_model(spark: SparkSession, args: Args) -> None:
     _deliver(predictions, args.output)
 
 
-@_job(_required("--input", "rows to score, as Parquet"), *_MODEL, _optional("--version", "by default the highest", type=int), _RESULT)
+@_job(
+    _required("--input", "rows to score, as Parquet"),
+    *_MODEL,
+    _optional("--version", "by default the highest", type=int),
+    _RESULT,
+)
 def predict(spark: SparkSession, args: Args) -> None:
     """Score a table with a stored model."""
     model = ModelRegistry(spark, args.registry).load(args.name, args.version)
@@ -339,7 +344,8 @@ def predict(spark: SparkSession, args: Args) -> None:
 def stream_predictions(spark: SparkSession, args: Args) -> None:
     """Answer arriving requests, whose features come by position, with a stored model."""
     requests = read_stream(spark, args.input, "request_id bigint, instance array<double>", _pace(args))
-    answer_requests(requests, "instance", ModelRegistry(spark, args.registry), args.name, args.output, _pace(args))
+    registry = ModelRegistry(spark, args.registry)
+    answer_requests(requests, registry, args.name, args.output, _pace(args), positional="instance")
 
 
 @_job(_REGISTRY)

@@ -122,7 +122,7 @@ class TrainingSet:
         if len(self.class_sizes) == 1:
             # There is nothing to learn, and not every learner copes with that. A lone leaf does.
             estimator = DecisionTreeClassifier(maxDepth=0)
-        columns = {estimator.getParam(param): name for param, name in _MODEL_COLUMNS.items() if estimator.hasParam(param)}
+        columns = {param: _MODEL_COLUMNS[param.name] for param in estimator.params if param.name in _MODEL_COLUMNS}
         model = estimator.fit(self._rows, columns)
         return Classifier(self._features, self._label, list(self.class_sizes), PipelineModel([*self._encoders, model]))
 

@@ -8,14 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.concurrency import map_concurrently
+from skerry.concurrency import map_concurrently, run_concurrently
 from skerry.ml.classifier import COPIES, Classifier, distinct_examples
 from skerry.ml.metrics import SCORES, accuracy, binary_metrics, class_report, confusion_matrix, ranking_metrics
 from skerry.ml.registry import ModelRegistry
 from skerry.operators.relational import union_all
+from skerry.sources.literal import literal_table
 from skerry.workspace import pin
 
 _PAIR = ("actual", "predicted")
+_BINARY_SCHEMA = """
+    examples bigint, accuracy double, precision_score double, recall_score double, f1_score double,
+    roc_auc double, log_loss double
+"""
 
 
 @dataclass(frozen=True)
@@ -45,12 +50,14 @@ def evaluate_classes(classifier: Classifier, examples: DataFrame) -> ClassEvalua
 
 def evaluate_binary(classifier: Classifier, examples: DataFrame, positive: str) -> DataFrame:
     """One row: ``examples``, accuracy, precision, recall, F1, ``roc_auc`` and ``log_loss``."""
-    scored = pin(_outcomes(classifier, examples, positive))
-    examples_seen = (F.col("positives") + F.col("negatives")).alias("examples")
-    halves = binary_metrics(scored, *_PAIR, [positive], COPIES).unionByName(
-        _ranking(scored, positive).select(examples_seen, "roc_auc", "log_loss"), allowMissingColumns=True
+    spark, scored = examples.sparkSession, pin(_outcomes(classifier, examples, positive))
+    calls, ranking = run_concurrently(
+        spark,
+        lambda: binary_metrics(scored, *_PAIR, [positive], COPIES).select("accuracy", *SCORES).first(),
+        lambda: _ranking(scored, positive).first(),
     )
-    return halves.agg(*(F.max(name).alias(name) for name in ("examples", "accuracy", *SCORES, "roc_auc", "log_loss")))
+    row = (ranking.positives + ranking.negatives, *calls, ranking.roc_auc, ranking.log_loss)
+    return literal_table(spark, [row], _BINARY_SCHEMA)
 
 
 def accuracies(classifiers: Sequence[Classifier], examples: DataFrame) -> list[float | None]:

@@ -22,12 +22,11 @@ def model_weights(spark: SparkSession, classifier: Classifier) -> DataFrame:
     model = classifier.pipeline.stages[-1]
     if not isinstance(classifier.features, NamedNumbers) or not hasattr(model, "coefficientMatrix"):
         raise TypeError("only a logistic model of named numbers has named weights")
-    coefficients = model.coefficientMatrix.toArray().tolist()
-    rows = [
-        (label, feature, weight)
-        for label, slopes, intercept in zip(classifier.classes[-len(coefficients) :], coefficients, model.interceptVector)
-        for feature, weight in [*zip(classifier.features.names, slopes), (INTERCEPT, float(intercept))]
-    ]
+    coefficients, rows = model.coefficientMatrix.toArray().tolist(), []
+    labels = classifier.classes[-len(coefficients) :]
+    for label, slopes, intercept in zip(labels, coefficients, model.interceptVector.toArray().tolist()):
+        rows += [(label, feature, slope) for feature, slope in zip(classifier.features.names, slopes)]
+        rows.append((label, INTERCEPT, intercept))
     return literal_table(spark, rows, f"label string, {WEIGHTS_SCHEMA}")
 
 

@@ -72,10 +72,9 @@ def class_report(confusion: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(F.sum("members").alias("support"), *_scores(F.sum("right"), F.sum("called"), F.sum("members")))
     )
-    with_macro = per_class.rollup("label").agg(
-        F.grouping("label").alias("is_macro"), F.sum("support").alias("support"), *(F.avg(s).alias(s) for s in SCORES)
-    )
-    return with_macro.withColumn("label", F.when(F.col("is_macro") == 1, MACRO).otherwise(F.col("label"))).drop("is_macro")
+    title = F.when(F.grouping("label") == 1, MACRO).otherwise(F.col("label"))
+    with_macro = per_class.rollup("label").agg(title.alias("title"), F.sum("support"), *map(F.avg, SCORES))
+    return with_macro.drop("label").toDF("label", "support", *SCORES)
 
 
 def ranking_metrics(

@@ -48,23 +48,27 @@ def insert_checked(rows: DataFrame, table: str) -> None:
     spark = rows.sparkSession
     stored, key = spark.table(table), _primary_key(spark, table)
     too_long = [F.when(F.length(name) > limit, "too_long") for name, limit in _length_limits(spark, table).items()]
-    offered = pin(
-        rows.select([F.col(field.name).cast(field.dataType) for field in stored.schema]).withColumns(
-            {"reason": F.coalesce(F.when(_any_null(key), "null_key"), *too_long), "_row": F.monotonically_increasing_id()}
-        )
-    )
+    typed = rows.select([F.col(field.name).cast(field.dataType) for field in stored.schema])
+    screened = typed.withColumn("reason", F.coalesce(F.when(_any_null(key), "null_key"), *too_long))
+    judged = _refuse_taken_keys(screened, stored, key)
+    judged.where(F.col("reason").isNotNull()).write.saveAsTable(f"{table}_refused", format="parquet", mode="append")
+    judged.where(F.col("reason").isNull()).drop("reason").write.insertInto(table)
+
+
+def _refuse_taken_keys(screened: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Give a ``reason`` to the rows that lose their key to a stored row or to an earlier offered one."""
+    offered = pin(screened.withColumn("_row", F.monotonically_increasing_id()))
     claims = offered.where(F.col("reason").isNull()).select(*key, "_row")
     contested = (
         claims.unionByName(stored.select(*key, F.lit(_STORED_ROW).alias("_row")))
         .groupBy(*key)
-        .agg(F.min("_row").alias("_owner"), F.count("*").alias("_claims"))
-        .where(F.col("_claims") > 1)
+        .agg(F.min("_row").alias("_owner"), F.max("_row").alias("_last_claim"))
+        .where(F.col("_owner") != F.col("_last_claim"))
     )
     owner = F.col("_owner")
     lost = F.when(owner == _STORED_ROW, "key_exists").when(owner != F.col("_row"), "repeated_key")
-    judged = Lookup(contested, key).join(offered, "left").select(*stored.columns, F.coalesce("reason", lost).alias("reason"))
-    judged.where(F.col("reason").isNotNull()).write.saveAsTable(f"{table}_refused", format="parquet", mode="append")
-    judged.where(F.col("reason").isNull()).drop("reason").write.insertInto(table)
+    judged = Lookup(contested, key).join(offered, "left")
+    return judged.withColumn("reason", F.coalesce("reason", lost)).select(*screened.columns)
 
 
 def _any_null(names: Sequence[str]) -> Column:

@@ -50,14 +50,3 @@ def computed_once(df: DataFrame) -> DataFrame:
     parses every row several times over. It cannot move anything below the generator used here.
     """
     return df.select(F.inline(F.array(F.struct("*"))))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that has fewer splits than there are cores, ahead of heavy per-row work.
-
-    A large input has splits enough, and passes through without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores or df.rdd.getNumPartitions() > cores:
-        return df
-    return df.repartition(cores)

@@ -14,7 +14,8 @@ beforehand which chunks it inherits, so that is found by iteration:
 
 The first segment inherits nothing and is right at once, and a segment is right as soon as all before
 it are, so this ends, and ends with the result of one sequential pass. New chunks soon wash out a wrong
-inheritance, so it takes a few passes however many segments there are. These passes move no chunk data.
+inheritance, so a few passes are usual. An error can only spread to higher orders, so the passes are
+bounded by the length of the longest recording, not by the length of the log. They move no chunk data.
 """
 
 from __future__ import annotations
@@ -92,7 +93,8 @@ def replay(events: DataFrame, time_to_live: timedelta | None = None) -> Replay:
     ordinary = _as_one_segment(busy.join(events, "left_anti"))
     played = play_segments(union_all([ordinary, own.where(_within(horizon)), inherited]), time_to_live)
     out_of_reach = _latest(own.where(~_within(horizon)), ["user_id", "chunk_order"], time_to_live)
-    return Replay(played.unionByName(out_of_reach.withColumn("segment", F.lit(_LAST_SEGMENT)), allowMissingColumns=True))
+    still_waiting = out_of_reach.withColumn("segment", F.lit(_LAST_SEGMENT))
+    return Replay(played.unionByName(still_waiting, allowMissingColumns=True))
 
 
 def _within(horizon: int) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skerry.functions.text import ordered_concat, sentences, words
+from skerry.functions.text import sentences, words
 from skerry.operators.lookup import Lookup
 
 FREQUENCY_SCHEMA = "word string, documents bigint"

@@ -59,7 +59,7 @@ def as_events(routed: DataFrame) -> DataFrame:
 def _routed(messages: DataFrame, keep: list[str]) -> DataFrame:
     text, body, reason = utf8_text(F.col("payload")), F.col("body"), F.col("reason")
     audio = messages.where(F.col("topic") == AUDIO_TOPIC)
-    parsed = computed_once(audio.select(*keep, text.isNull().alias("unreadable"), json_object(text, _WIRE_FIELDS).alias("body")))
+    parsed = audio.select(*keep, text.isNull().alias("unreadable"), json_object(text, _WIRE_FIELDS).alias("body"))
 
     is_chunk = body["type"] == CHUNK_TYPE
     defect = (
@@ -70,7 +70,8 @@ def _routed(messages: DataFrame, keep: list[str]) -> DataFrame:
         .when(is_chunk & body["data"].isNull(), "no_data")
     )
     outcome = F.when(reason.isNotNull(), REJECTED).when(is_chunk, CHUNK).when(body["type"] == MARKER_TYPE, END)
-    return parsed.withColumn("reason", defect).select(
+    judged = computed_once(parsed).withColumn("reason", defect)
+    return judged.select(
         *keep,
         outcome.otherwise(IGNORED).alias("outcome"),
         reason,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.operators.ordering import with_position
@@ -21,12 +21,12 @@ def publish_recordings(pieces: DataFrame, folder: str, user: str, data: str, ord
     """
     first_seq = F.lit(next_seq(pieces.sparkSession, folder)).cast("bigint")
     user_id, number = F.col(user).cast("string"), F.col("_message_no")
-    seq = (first_seq + number).alias("seq")
+
+    def send(numbered: DataFrame, payload: Column) -> None:
+        append_messages(numbered.select(first_seq + number, payload).toDF("seq", "payload"), folder, AUDIO_TOPIC)
 
     known = pieces.select(user, *order_by, data).where(F.col(user).isNotNull())
     order = [*map(F.asc_nulls_last, order_by), data]
     chunks = with_position(known.where(F.col(data).isNotNull()), "_message_no", order, [user])
-    append_messages(chunks.select(seq, chunk_payload(user_id, F.col(data), number).alias("payload")), folder, AUDIO_TOPIC)
-
-    markers = known.groupBy(user).agg(F.count(data).alias("_message_no"))
-    append_messages(markers.select(seq, marker_payload(user_id).alias("payload")), folder, AUDIO_TOPIC)
+    send(chunks, chunk_payload(user_id, F.col(data), number))
+    send(known.groupBy(user).agg(F.count(data).alias("_message_no")), marker_payload(user_id))

@@ -1,7 +1,8 @@
 """Validation and reassembly of audio messages in DuckDB SQL over ``topic_messages``."""
 
 _WITH_MESSAGES = """
-WITH RECURSIVE texts AS (SELECT seq, received_at, try(decode(payload)) AS text FROM topic_messages WHERE topic = 'audio'),
+WITH RECURSIVE
+texts AS (SELECT seq, received_at, try(decode(payload)) AS text FROM topic_messages WHERE topic = 'audio'),
 bodies AS (
   SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS body FROM texts),
 judged AS (

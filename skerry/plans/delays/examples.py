@@ -37,4 +37,4 @@ def delay_band(minutes: Column) -> Column:
 def band_forecasts(flights: DataFrame) -> DataFrame:
     """The naive forecast that a completed flight arrives in the same band in which it left."""
     delays = computed_once(flights.where(is_completed()).select("arr_delay", "dep_delay")).dropna()
-    return delays.select(delay_band(F.col("arr_delay")).alias("actual"), delay_band(F.col("dep_delay")).alias("predicted"))
+    return delays.select(delay_band(F.col("arr_delay")), delay_band(F.col("dep_delay"))).toDF("actual", "predicted")

@@ -72,9 +72,8 @@ def backtest(flights: DataFrame, cutoff: date) -> DataFrame:
     """Train on the flights before ``cutoff`` and :func:`assess` the model on those from then on."""
     model, train_rows = fit_delay_model(training_set(flights.where(F.col("fl_date") < cutoff)))
     metrics = assess(model, training_set(flights.where(F.col("fl_date") >= cutoff)))
-    return metrics.select(F.lit(train_rows).cast("bigint").alias("train_rows"), "*").withColumnRenamed(
-        "examples", "test_rows"
-    )
+    metrics = metrics.withColumnRenamed("examples", "test_rows")
+    return metrics.select(F.lit(train_rows).cast("bigint").alias("train_rows"), "*")
 
 
 def holdout_study(flights: DataFrame, features: NamedNumbers, held_out: float = 0.2, seed: int = 0) -> DataFrame:
@@ -88,7 +87,9 @@ def holdout_study(flights: DataFrame, features: NamedNumbers, held_out: float =
     return metrics.select((test_rows + train_rows).alias("examples"), test_rows.alias("test_rows"), "*")
 
 
-def search_and_store(flights: DataFrame, registry: ModelRegistry, name: str, budget: int = 6, seed: int = 0) -> DataFrame:
+def search_and_store(
+    flights: DataFrame, registry: ModelRegistry, name: str, budget: int = 6, seed: int = 0
+) -> DataFrame:
     """Fit ``budget`` models on one 80/10/10 split and store the one with the best validation ROC AUC.
 
     Returns one row per candidate. Only the chosen one is measured on the test rows.

@@ -10,14 +10,14 @@ from skerry.sources.files import read_csv, write_csv
 
 
 def count_to_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Count the words of text files into ``word: count`` lines in unordered shards, and return those."""
+    """Count the words of text files into a new folder of unordered ``word: count`` lines, and return those."""
     counts = count_words(spark.read.text(source), "value")
-    counts.select(F.concat_ws(": ", "word", "count")).write.mode("overwrite").text(output)
+    counts.select(F.concat_ws(": ", "word", "count")).write.text(output)
     return spark.read.text(output).toDF("line")
 
 
 def count_to_csv(spark: SparkSession, source: str, output: str, *, single_file: bool = False) -> DataFrame:
-    """Count the words of text files into CSV, most frequent first, and return its rows.
+    """Count the words of text files into CSV, most frequent first, replacing earlier CSV; return its rows.
 
     Most words occur once. Sorting by the word as well keeps them from all landing in one file.
     """

@@ -58,7 +58,8 @@ def chart_figures(flights: DataFrame) -> DataFrame:
     """
     by_time = {"fl_date": F.col("fl_date"), "hour": clock_hour(F.col("dep_time")), "status": punctuality()}
     by_network = {name: F.nullif(F.col(name), F.lit("")) for name in ("unique_carrier", *ROUTE)}
-    grains = flights.withColumns(by_time | by_network).groupingSets([list(by_time), list(by_network)], *by_time, *by_network)
+    keyed = flights.withColumns(by_time | by_network)
+    grains = keyed.groupingSets([list(by_time), list(by_network)], *by_time, *by_network)
     tallies = tally(grains, (F.grouping("status") == 0).alias("is_by_time"))
 
     time_charts = F.array(

@@ -40,7 +40,10 @@ def add_up(groups: GroupedData, *more: Column) -> DataFrame:
 
 def with_rates(tallies: DataFrame) -> DataFrame:
     """Turn tallies into ``flights``, ``on_time``, ``on_time_rate`` and ``avg_arr_delay``."""
-    rates = {"on_time_rate": F.try_divide("on_time", "flights"), "avg_arr_delay": F.try_divide("delay_minutes", "arrivals")}
+    rates = {
+        "on_time_rate": F.try_divide("on_time", "flights"),
+        "avg_arr_delay": F.try_divide("delay_minutes", "arrivals"),
+    }
     return tallies.withColumns(rates).drop("arrivals", "delay_minutes")
 
 

@@ -97,7 +97,9 @@ def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_causes(load_table(spark, data_dir, "flights_raw"))
 
 
-def dashboard_filter(spark: SparkSession, data_dir: str, settings: Mapping[str, Controls] = SAVED_SETTINGS) -> DataFrame:
+def dashboard_filter(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, Controls] = SAVED_SETTINGS
+) -> DataFrame:
     """The headline figures under each saved setting of the dashboard's controls."""
     return compare_settings(standard_flights(spark, data_dir), settings)
 

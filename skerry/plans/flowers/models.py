@@ -38,7 +38,8 @@ def train_tree(
 ) -> DataFrame:
     """Grow an unpruned tree on part of the identified specimens, test it on the rest, and predict them all."""
     examples = with_split(identified(specimens), "flower_id", {"train": train_share, "test": 1 - train_share}, seed)
-    tree = train(examples.where(in_split("train")), MEASUREMENTS, LABEL, DecisionTreeClassifier(**_UNPRUNED_TREE, seed=seed))
+    learner = DecisionTreeClassifier(**_UNPRUNED_TREE, seed=seed)
+    tree = train(examples.where(in_split("train")), MEASUREMENTS, LABEL, learner)
     tested = evaluate_classes(tree, examples.where(in_split("test")))
     registry.save(tree, name, version=1, reports={"accuracy": tested.overall()})
     return registry.load(name, version=1).predict(examples).select("flower_id", LABEL, SPLIT, tree.prediction)
@@ -49,7 +50,8 @@ def train_logistic(specimens: DataFrame, registry: ModelRegistry, name: str) ->
     fitted = fit_logistic(specimens)
     registry.save(fitted, name, reports=evaluate_classes(fitted, specimens).reports())
     model = registry.load(name, version=1)
-    return model.predict(specimens).select("flower_id", LABEL, model.prediction, model.confidence().alias("predicted_prob"))
+    predicted = model.predict(specimens)
+    return predicted.select("flower_id", LABEL, model.prediction, model.confidence().alias("predicted_prob"))
 
 
 def train_photos(specimens: DataFrame, registry: ModelRegistry, name: str, budget: int = 3, seed: int = 0) -> DataFrame:
@@ -66,4 +68,5 @@ def train_photos(specimens: DataFrame, registry: ModelRegistry, name: str, budge
         budget=budget,
         minimum_per_label=MINIMUM_PHOTOS_PER_SPECIES,
     )
-    return model.predict(photos).select("flower_id", LABEL, F.when(is_example, F.col(SPLIT)).alias(SPLIT), model.prediction)
+    split = F.when(is_example, F.col(SPLIT)).alias(SPLIT)
+    return model.predict(photos).select("flower_id", LABEL, split, model.prediction)

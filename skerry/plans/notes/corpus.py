@@ -64,7 +64,7 @@ def categorize(df: DataFrame, key: str, text: str, model: Classifier) -> DataFra
     """The likeliest ``category`` of each text and its ``confidence``; both null for a text without words."""
     (content,) = model.features.columns
     worded = df.select(key, F.when(F.col(text).rlike(WORD), F.col(text)).alias(content))
-    return model.predict(worded).select(key, F.col(model.prediction).alias("category"), model.confidence().alias("confidence"))
+    return model.predict(worded).select(key, model.prediction, model.confidence()).toDF(key, "category", "confidence")
 
 
 def _cleaning_report(notes: DataFrame, examples: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def timed_trips(trips: DataFrame, leave_out: Sequence[str] = UNNEEDED_COLUMNS) -
 
 def durations_in_minutes(trips: DataFrame) -> DataFrame:
     """Each timed trip's bike, start and unrounded length in minutes."""
-    return timed_trips(trips, []).select("bikeid", "starttime", (F.col("tripduration") / 60).alias("duration_trip_minutes"))
+    minutes = F.col("tripduration") / 60
+    return timed_trips(trips, leave_out=[]).select("bikeid", "starttime", minutes.alias("duration_trip_minutes"))
 
 
 def preview_of_gender(trips: DataFrame, gender: str, rows: int = 200) -> DataFrame:
@@ -32,10 +33,10 @@ def preview_of_gender(trips: DataFrame, gender: str, rows: int = 200) -> DataFra
 
 def station_visits(trips: DataFrame) -> DataFrame:
     """Both ends of every trip as ``station_id``, ``station_name`` and ``visited_at``, from one scan."""
-    ends = F.stack(
-        F.lit(2), "start_station_id", "start_station_name", "starttime", "end_station_id", "end_station_name", "stoptime"
-    )
-    return trips.select(ends.alias("station_id", "station_name", "visited_at")).where(F.col("station_name").isNotNull())
+    start = ("start_station_id", "start_station_name", "starttime")
+    end = ("end_station_id", "end_station_name", "stoptime")
+    visits = trips.select(F.stack(F.lit(2), *start, *end).alias("station_id", "station_name", "visited_at"))
+    return visits.where(F.col("station_name").isNotNull())
 
 
 def station_words(trips: DataFrame) -> DataFrame:
@@ -54,4 +55,5 @@ def station_openings(trips: DataFrame) -> DataFrame:
 
 def riding_time_by_station(trips: DataFrame) -> DataFrame:
     """The total and the longest duration per start station, computed with plain Python rules."""
-    return reduce_by_key(trips, "start_station_id", "tripduration", {"total_seconds": operator.add, "longest_seconds": max})
+    rules = {"total_seconds": operator.add, "longest_seconds": max}
+    return reduce_by_key(trips, "start_station_id", "tripduration", rules)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skerry.sources.storage import find, is_file
+
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and spaces belong to the field.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _LINES_INSPECTED = 200
+_CSV_OUTPUT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
 def read_csv(
@@ -50,10 +54,12 @@ def _record_separator(spark: SparkSession, path: str) -> str:
 def write_csv(
     df: DataFrame, path: str, *, header: bool = True, single_file: bool = False, partition_by: Sequence[str] = ()
 ) -> None:
-    """Replace the CSV files at ``path``. File names sort in the order of ``df``.
+    """Write CSV files whose names sort in the order of ``df``, replacing an earlier output at ``path``.
 
+    Spark's overwrite would empty any folder, so one that holds anything but such an output is refused.
     ``single_file`` sends all rows through one task, so it is only for results known to be small.
     """
+    _require_replaceable(df.sparkSession, path, partition_by)
     writer = (df.coalesce(1) if single_file else df).write.partitionBy(*partition_by)
     writer.options(**_CSV_DIALECT).csv(path, mode="overwrite", header=header)
 
@@ -69,3 +75,11 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     The pattern is applied to the listing, so other files are never opened.
     """
     return spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+
+
+def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    partition_folders = tuple(f"{column}=" for column in partition_by)
+    names = (entry.rpartition("/")[2] for entry in find(spark, path, "*"))
+    foreign = [name for name in names if not _CSV_OUTPUT.fullmatch(name) and not name.startswith(partition_folders)]
+    if foreign or is_file(spark, path):
+        raise FileExistsError(f"{path} is not an earlier CSV output and will not be replaced")

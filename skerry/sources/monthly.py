@@ -15,7 +15,6 @@ from pyspark.sql.types import TimestampType
 
 from skerry.functions.dates import month_number, month_number_of, utc_date
 from skerry.functions.parsing import quoted
-from skerry.session import using_settings
 from skerry.sources.catalog import create_database_of, qualified
 
 PART_MONTH = "part_month"
@@ -44,8 +43,9 @@ def replace_months(df: DataFrame, table: str, cluster_by: Sequence[str] = ()) ->
     if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE TABLE {qualified(table)} ({df.schema.toDDL()}) USING parquet PARTITIONED BY ({PART_MONTH})")
     rows = _arranged(df.select(*map(quoted, spark.table(table).columns)), cluster_by)
-    with using_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.write.insertInto(table, overwrite=True)
+    # insertInto ignores this option and would empty the table, and a session setting is shared by threads.
+    target = f"{qualified(table)} WITH ('partitionOverwriteMode' = 'dynamic')"
+    spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=rows)
 
 
 def partition_stats(spark: SparkSession, table: str, time_column: str) -> DataFrame:

@@ -11,41 +11,48 @@ from skerry.concurrency import run_concurrently
 from skerry.operators.chunk_buffer import EVENT_SCHEMA
 from skerry.operators.lookup import Lookup
 from skerry.operators.replay import replay
-from skerry.plans.audio.messages import REJECTED, as_events, route
+from skerry.plans.audio.messages import CHUNK, END, IGNORED, REJECTED, as_events, route
 from skerry.sources.topics import MESSAGE_SCHEMA
-from skerry.streaming.runner import Pace, read_stream, run_stream
+from skerry.streaming.runner import Pace, consume_topic
 from skerry.streaming.tables import AppendTable, UpsertTable
 from skerry.workspace import pin
 
-_ACCEPTED_SCHEMA = "seq bigint, outcome string, user_id string, chunk_order bigint, chunk_data string"
+_IGNORED_SCHEMA = "seq bigint, outcome string, user_id string"
+_ACCEPTED_SCHEMA = f"{_IGNORED_SCHEMA}, chunk_order bigint, chunk_data string"
 _DEAD_LETTER_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
 _RECORDING_SCHEMA = "marker_seq bigint, user_id string, n_chunks bigint, recording string"
 _SLOT = ["user_id", "chunk_order"]
 
 
 class AudioRouter:
-    """Sorts messages into the tables ``accepted`` and ``dead_letters``, where payloads stay unchanged."""
+    """Sorts messages into three tables.
+
+    ``accepted`` has the chunks and markers, ``ignored`` notes the messages of other types, and
+    ``dead_letters`` keeps the rejected ones unchanged, with their reason.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark, self._output = spark, output
         self.accepted = AppendTable(spark, f"{output}/accepted", _ACCEPTED_SCHEMA)
+        self.ignored = AppendTable(spark, f"{output}/ignored", _IGNORED_SCHEMA)
         self.dead_letters = AppendTable(spark, f"{output}/dead_letters", _DEAD_LETTER_SCHEMA)
 
     def listen(self, topic: str, pace: Pace = Pace()) -> None:
         """Handle the messages that have not been handled yet."""
-        messages = read_stream(self._spark, topic, MESSAGE_SCHEMA, pace)
-        run_stream(messages.writeStream.foreachBatch(self._handle), self._output, pace)
+        consume_topic(self._spark, topic, self._output, self._handle, pace)
 
     def outcomes(self) -> DataFrame:
         """What became of every message so far."""
         rejected = self.dead_letters.read().select("seq", F.lit(REJECTED).alias("outcome"), "reason")
-        return rejected.unionByName(self.accepted.read(), allowMissingColumns=True)
+        sound = self.accepted.read().unionByName(self.ignored.read(), allowMissingColumns=True)
+        return rejected.unionByName(sound, allowMissingColumns=True)
 
     def _handle(self, messages: DataFrame, batch: int) -> None:
         routed = _route_once(messages)
         run_concurrently(
             messages.sparkSession,
-            lambda: self.accepted.write(routed.where(F.col("outcome") != REJECTED), batch),
+            lambda: self.accepted.write(routed.where(F.col("outcome").isin(CHUNK, END)), batch),
+            lambda: self.ignored.write(routed.where(F.col("outcome") == IGNORED), batch),
             lambda: self.dead_letters.write(routed.where(F.col("outcome") == REJECTED), batch),
         )
 
@@ -70,8 +77,7 @@ class AudioSubscriber:
 
     def listen(self, topic: str, pace: Pace = Pace()) -> None:
         """Handle the messages that have not been handled yet."""
-        messages = read_stream(self._spark, topic, MESSAGE_SCHEMA, pace)
-        run_stream(messages.writeStream.foreachBatch(self._handle), self._output, pace)
+        consume_topic(self._spark, topic, self._output, self._handle, pace)
 
     def _handle(self, messages: DataFrame, batch: int) -> None:
         routed = _route_once(messages)

@@ -30,7 +30,9 @@ def waiting_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _subscriber_after_topic(spark, data_dir).buffer.read().select("user_id", "chunk_order", "seq", "chunk_data")
 
 
-def recordings_with_expiry(spark: SparkSession, data_dir: str, time_to_live: timedelta = timedelta(hours=1)) -> DataFrame:
+def recordings_with_expiry(
+    spark: SparkSession, data_dir: str, time_to_live: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """The recordings of a subscriber that drops chunks which have waited too long."""
     return _subscriber_after_topic(spark, data_dir, time_to_live).recordings.read()
 
@@ -52,7 +54,9 @@ def daily_carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_punctuality(spark, table_path(data_dir, "flights_raw"), scratch_folder(spark, "live")).read()
 
 
-def _subscriber_after_topic(spark: SparkSession, data_dir: str, time_to_live: timedelta | None = None) -> AudioSubscriber:
+def _subscriber_after_topic(
+    spark: SparkSession, data_dir: str, time_to_live: timedelta | None = None
+) -> AudioSubscriber:
     subscriber = AudioSubscriber(spark, scratch_folder(spark, "subscriber"), time_to_live)
     subscriber.listen(table_path(data_dir, "topic_messages"))
     return subscriber

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skerry.sources.storage import escape_glob, is_file
+from skerry.sources.topics import MESSAGE_SCHEMA
 
 _POLL_SECONDS = 0.05
 
@@ -48,6 +50,13 @@ def run_stream(writer: DataStreamWriter, output: str, pace: Pace = Pace()) -> No
         query.stop()
 
 
+def consume_topic(
+    spark: SparkSession, topic: str, output: str, handle: Callable[[DataFrame, int], None], pace: Pace = Pace()
+) -> None:
+    """Pass each batch of a topic's new messages, with its number, to ``handle``."""
+    run_stream(read_stream(spark, topic, MESSAGE_SCHEMA, pace).writeStream.foreachBatch(handle), output, pace)
+
+
 def _finish_batch(query: StreamingQuery) -> None:
     def last_reported() -> str | None:
         progress = query.lastProgress

@@ -10,15 +10,25 @@ from skerry.streaming.runner import Pace, run_stream
 
 
 def answer_requests(
-    requests: DataFrame, instance: str, registry: ModelRegistry, name: str, output: str, pace: Pace = Pace()
+    requests: DataFrame,
+    registry: ModelRegistry,
+    name: str,
+    output: str,
+    pace: Pace = Pace(),
+    *,
+    positional: str | None = None,
 ) -> DataFrame:
-    """Score a stream whose column ``instance`` holds features by position, and return all answers so far.
+    """Score a stream of requests with a stored model, and return all answers so far.
 
-    An answer has the request's other columns, the prediction, and an ``outcome``: ``scored``, or
-    ``rejected`` for an array of the wrong length or with a missing or infinite element.
+    Requests have the model's own input columns, or else its features by position in the array column
+    ``positional``. An answer has the request's other columns, the prediction, and an ``outcome``:
+    ``scored``, or ``rejected`` for a missing or infinite feature or an array of the wrong length.
     """
-    model = registry.load(name).by_position(instance)
+    model = registry.load(name)
+    if positional:
+        model = model.by_position(positional)
     outcome = F.when(model.features.usable(), "scored").otherwise("rejected").alias("outcome")
-    answers = model.predict(requests).select(*requests.drop(instance).columns, outcome, model.prediction)
+    other_columns = requests.drop(*model.features.columns).columns
+    answers = model.predict(requests).select(*other_columns, outcome, model.prediction)
     run_stream(answers.writeStream.format("parquet").option("path", f"{output}/answers"), output, pace)
     return requests.sparkSession.read.schema(answers.schema).parquet(f"{output}/answers")

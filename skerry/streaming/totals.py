@@ -18,8 +18,9 @@ from skerry.session import using_settings
 from skerry.streaming.runner import Pace, read_stream, run_stream
 from skerry.streaming.tables import UpsertTable
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -35,7 +36,8 @@ def keep_current(totals: DataFrame, keys: Sequence[str], output: str, pace: Pace
 
 def running_word_counts(spark: SparkSession, notes: str, output: str, pace: Pace = Pace()) -> UpsertTable:
     """Count the words in the ``content`` of the Parquet files that arrive at ``notes``."""
-    return keep_current(count_words(read_stream(spark, notes, "content string", pace), "content"), ["word"], output, pace)
+    arriving = read_stream(spark, notes, "content string", pace)
+    return keep_current(count_words(arriving, "content"), ["word"], output, pace)
 
 
 def live_punctuality(spark: SparkSession, flights: str, output: str, pace: Pace = Pace()) -> UpsertTable:

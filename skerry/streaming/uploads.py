@@ -12,7 +12,7 @@ from skerry.operators.lookup import Lookup
 from skerry.operators.summaries import FREQUENCY_SCHEMA, document_frequencies
 from skerry.plans.documents.uploads import SUMMARIZED, answer_notices, decode_notices
 from skerry.sources.topics import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from skerry.streaming.runner import Pace, read_stream, run_stream
+from skerry.streaming.runner import Pace, consume_topic
 from skerry.streaming.tables import AppendTable
 from skerry.workspace import pin
 
@@ -36,7 +36,7 @@ class UploadSummarizer:
         if not self._frequencies.batches():
             self._frequencies.write(document_frequencies(self._spark.read.parquet(self._objects), "body"), batch=0)
         handle = partial(self._handle, Lookup(self._frequencies.read(), ["word"]))
-        run_stream(read_stream(self._spark, topic, MESSAGE_SCHEMA, pace).writeStream.foreachBatch(handle), self._output, pace)
+        consume_topic(self._spark, topic, self._output, handle, pace)
 
     def outcomes(self) -> DataFrame:
         """What became of every notice so far."""
@@ -44,7 +44,8 @@ class UploadSummarizer:
         return self.refused.read().select("seq", "outcome").unionByName(summarized, allowMissingColumns=True)
 
     def _handle(self, frequencies: Lookup, messages: DataFrame, batch: int) -> None:
-        notices, objects = pin(decode_notices(messages, MESSAGE_COLUMNS)), messages.sparkSession.read.parquet(self._objects)
+        notices = pin(decode_notices(messages, MESSAGE_COLUMNS))
+        objects = messages.sparkSession.read.parquet(self._objects)
         answered = answer_notices(notices, objects, frequencies, self._max_sentences)
         run_concurrently(
             messages.sparkSession,

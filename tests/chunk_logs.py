@@ -24,7 +24,8 @@ def random_log(seed: int, length: int) -> list[tuple]:
 def log_of(sent) -> list[tuple]:
     """Events from pairs of user and order, a minute apart. A marker has the order None."""
     return [
-        (user, seq, seq * MINUTE, order, None if order is None else f"<{seq}>") for seq, (user, order) in enumerate(sent)
+        (user, seq, seq * MINUTE, order, None if order is None else f"<{seq}>")
+        for seq, (user, order) in enumerate(sent)
     ]
 
 

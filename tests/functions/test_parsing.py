@@ -50,14 +50,15 @@ def test_date_text_pads_but_never_cuts_or_validates(spark):
 
 
 def test_years_since_counts_calendar_years_and_defaults_to_today(spark):
-    assert evaluate(spark, years_since(F.col("value"), date(2021, 1, 1)), "date", [date(2020, 12, 31), None]) == [1, None]
+    years = years_since(F.col("value"), date(2021, 1, 1))
+    assert evaluate(spark, years, "date", [date(2020, 12, 31), None]) == [1, None]
     assert spark.range(1).select(years_since(F.current_date())).first()[0] == 0
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
-    skipped_by_daylight_saving = datetime(2016, 3, 13, 2, 30, 0, 7)
-    expected = round(skipped_by_daylight_saving.replace(tzinfo=timezone.utc).timestamp() * 1e6)
-    assert evaluate(spark, epoch_microseconds(F.col("value")), "timestamp_ntz", [skipped_by_daylight_saving]) == [expected]
+    in_the_skipped_hour = datetime(2016, 3, 13, 2, 30, 0, 7)
+    expected = round(in_the_skipped_hour.replace(tzinfo=timezone.utc).timestamp() * 1e6)
+    assert evaluate(spark, epoch_microseconds(F.col("value")), "timestamp_ntz", [in_the_skipped_hour]) == [expected]
     midnight = datetime(2016, 3, 1, tzinfo=timezone.utc)
     assert evaluate(spark, utc_date(F.col("value")), "timestamp", [midnight]) == [date(2016, 3, 1)]
 

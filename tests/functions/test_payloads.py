@@ -28,5 +28,6 @@ def test_json_object_tells_missing_keys_from_broken_text(spark):
 
 
 def test_anything_but_one_standard_object_is_null(spark):
-    texts = ["", "null", "1", "[{}]", "{", "{'a': 1}", '{"a": NaN}', "{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":"0"}]', None]
+    texts = ["", "null", "1", "[{}]", "{", "{'a': 1}", '{"a": NaN}', None]
+    texts += ["{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":"0"}]']
     assert evaluate(spark, json_object(F.col("value"), "a: string"), "string", texts) == [None] * len(texts)

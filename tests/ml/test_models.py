@@ -17,7 +17,8 @@ BOTH = NamedNumbers(("width", "height"))
 
 @pytest.fixture(scope="module")
 def shapes(spark):
-    rows = [(9.0, 1.0, "flat")] * 6 + [(1.0, 9.0, "tall"), (2.0, 8.0, "tall"), (math.nan, 1.0, "tall"), (5.0, 5.0, None)]
+    rows = [(9.0, 1.0, "flat")] * 6 + [(1.0, 9.0, "tall"), (2.0, 8.0, "tall")]
+    rows += [(math.nan, 1.0, "tall"), (5.0, 5.0, None)]
     return literal_table(spark, rows, "width double, height double, shape string")
 
 
@@ -30,7 +31,8 @@ def test_features_are_matched_by_name(spark, model):
     rows = literal_table(spark, [(9, 1), (1, 9), (None, 1)], "height int, width int")
     tall, flat, unknown = model.predict(rows).collect()
     assert (tall.predicted_shape, flat.predicted_shape) == ("tall", "flat")
-    assert dict(tall.predicted_shape_probs)["tall"] > 0.5 and sum(dict(tall.predicted_shape_probs).values()) == pytest.approx(1)
+    probabilities = dict(tall.predicted_shape_probs)
+    assert probabilities["tall"] > 0.5 and sum(probabilities.values()) == pytest.approx(1)
     assert unknown.predicted_shape is None and unknown.predicted_shape_probs is None
     with pytest.raises(ValueError, match="missing columns: width"):
         model.predict(rows.drop("width"))
@@ -39,7 +41,8 @@ def test_features_are_matched_by_name(spark, model):
 def test_features_can_come_by_position(spark, model):
     arrays = [[1.0, 9.0], [9.0, 1.0], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.inf, 1.0], None]
     requests = literal_table(spark, [(array,) for array in arrays], "instance array<double>")
-    assert column_of(model.by_position("instance").predict(requests), "predicted_shape") == ["tall", "flat", *[None] * 5]
+    answers = model.by_position("instance").predict(requests)
+    assert column_of(answers, "predicted_shape") == ["tall", "flat", *[None] * 5]
 
 
 @pytest.mark.parametrize(("balanced", "intercept"), [(False, math.log(1 / 4)), (True, 0)])
@@ -47,7 +50,8 @@ def test_copies_count_and_balancing_evens_them_out(spark, balanced, intercept):
     rows = [(x, label) for x in (-1.0, 1.0) for label in "aaaab"]
     examples = literal_table(spark, rows, "x double, label string")
     fitted = train(examples, NamedNumbers(("x",)), "label", LogisticRegression(), balanced=balanced)
-    assert dict(rows_of(model_weights(spark, fitted), "feature", "weight"))["intercept"] == pytest.approx(intercept, abs=1e-6)
+    weights = dict(rows_of(model_weights(spark, fitted), "feature", "weight"))
+    assert weights["intercept"] == pytest.approx(intercept, abs=1e-6)
 
 
 @pytest.mark.parametrize("kind", [DecisionTreeClassifier, LogisticRegression])
@@ -98,8 +102,9 @@ def test_registry_replaces_lists_and_drops_from_storage_alone(spark, shapes, mod
 def test_a_save_that_fails_leaves_the_earlier_model(spark, model, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     registry.save(model, "shape", reports={"note": spark.range(1)})
+    failing = spark.range(1).select(F.raise_error("broken report").cast("int"))
     with pytest.raises(Exception, match="broken report"):
-        registry.save(model, "shape", reports={"other": spark.range(1).select(F.raise_error("broken report").cast("int"))})
+        registry.save(model, "shape", reports={"other": failing})
     assert list(registry.reports("shape")) == ["note"]
 
 

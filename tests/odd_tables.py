@@ -40,7 +40,8 @@ def _cycled(count: int, **columns: list) -> list[dict]:
 
 def _flights() -> list[dict]:
     numbers = ["-3.00", "14.99", "15", " 15.00 ", "+7.25", "0.00", "-0.00", "007.00", "1440.00", "62.50", "2.00"]
-    junk = [None, "", " ", "NA", "1e2", ".00", "-.00", "5.", "\t5.00", "5.00\n", "NaN", "٣", "1,5", "1.2.00", '"1"', "x.00"]
+    junk = [None, "", " ", "NA", "1e2", ".00", "-.00", "5.", "\t5.00", "5.00\n"]
+    junk += ["NaN", "٣", "1,5", "1.2.00", '"1"', "x.00"]
     days = [date(2015, 1, 1), date(2015, 3, 8), date(2015, 6, 1), date(2015, 8, 31), date(2015, 12, 15)]
     return _cycled(
         600,
@@ -139,7 +140,8 @@ def _messages() -> list[tuple]:
         *(notice("b", "a b/%+.pdf"), notice("b", "a b/%+.pdf"), notice("c", "a b/%+.pdf"), notice("b", "blank")),
         *(notice("b", "gone"), notice(None, "blank"), notice("b", "blank", "Application/PDF"), notice("b", "x", None)),
         *(envelope(b"[]"), envelope(b"\xff{}"), envelope(b"{}"), envelope(b"{} tail"), envelope(b""), None, b"{"),
-        *(b'{"message": "text"}', b'{"message": {"data": "?!*?"}}', b'{"message": {"data": "e30"}}', b'{"message": {}}'),
+        *(b'{"message": "text"}', b'{"message": {}}'),
+        *(b'{"message": {"data": "?!*?"}}', b'{"message": {"data": "e30"}}'),
     ]
     sent = [("audio", payload) for payload in audio] + [("documents", payload) for payload in uploads]
     return [

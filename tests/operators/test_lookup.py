@@ -15,7 +15,8 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark):
-    return literal_table(spark, [(0, "hot"), (1, "one"), (1, "again"), (None, "null"), (-5, "unused")], "key int, name string")
+    names = [(0, "hot"), (1, "one"), (1, "again"), (None, "null"), (-5, "unused")]
+    return literal_table(spark, names, "key int, name string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -44,6 +44,6 @@ def test_mentions_may_overlap_nest_and_be_of_any_length(spark, at_any_scale):
     long_name = " ".join(f"w{number}" for number in range(200))
     known = [("place", "Ash"), ("place", "ASH!"), ("place", "ash ash"), ("firm", "Ash-Ash"), ("firm", long_name)]
     names = literal_table(spark, [*known, ("firm", "--"), ("firm", None)], "entity_type string, name string")
-    mentions = find_mentions(texts_of(spark, "ash, ash.\nAsh", "ásh w0 w1", f"see {long_name}", None), "id", "text", names)
-    expected = [(0, "place", "ash", 3), (0, "place", "ash ash", 2), (0, "firm", "ash ash", 2), (2, "firm", long_name, 1)]
-    assert_same_rows(mentions, expected)
+    texts = texts_of(spark, "ash, ash.\nAsh", "ásh w0 w1", f"see {long_name}", None)
+    expected = [(0, "place", "ash", 3), (0, "place", "ash ash", 2), (0, "firm", "ash ash", 2)]
+    assert_same_rows(find_mentions(texts, "id", "text", names), [*expected, (2, "firm", long_name, 1)])

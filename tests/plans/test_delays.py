@@ -12,7 +12,7 @@ from skerry.ml.registry import ModelRegistry
 from skerry.plans.delays import queries, training
 from skerry.plans.flights.queries import standard_flights
 from skerry.plans.flights.sql import WITH_FLIGHTS
-from tests.support import column_of, duckdb_over, rows_of
+from tests.support import column_of, duckdb_over
 
 FEATURES = ["dep_delay", "taxi_out", "distance"]
 
@@ -48,7 +48,8 @@ def test_weights_are_the_maximum_likelihood_fit(spark, data_dir, completed):
 
 def test_the_stored_model_scores_one_day_and_keeps_its_reports(spark, data_dir, completed):
     flights, registry = standard_flights(spark, data_dir), ModelRegistry.in_scratch(spark)
-    scored = training.score_day(flights, training.train_and_store(flights, registry, "late"), date(2016, 1, 15)).toPandas()
+    model = training.train_and_store(flights, registry, "late")
+    scored = training.score_day(flights, model, date(2016, 1, 15)).toPandas()
 
     assert set(scored.flight_id) == set(completed[completed.fl_date == "2016-01-15"].flight_id)
     expected = chance_of_late(newton_fit(completed.dropna(subset=FEATURES)), scored)
@@ -84,7 +85,8 @@ def test_holdout_counts_are_those_of_a_fit_without_the_held_out_rows(spark, data
 
     study = queries.holdout_study(spark, data_dir).first()
     assert (study.examples, study.test_rows) == (len(examples), held_out.sum())
-    assert (study.tp, study.fp, study.fn) == (sum(~late & ~called_late), sum(late & ~called_late), sum(~late & called_late))
+    assert (study.tp, study.fp) == (sum(~late & ~called_late), sum(late & ~called_late))
+    assert (study.fn, study.tn) == (sum(~late & called_late), sum(late & called_late))
 
 
 def test_search_chooses_on_validation_rows_and_stores_the_winner(spark, data_dir):

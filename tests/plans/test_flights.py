@@ -50,7 +50,8 @@ def test_a_bad_line_fails_the_load_and_leaves_the_table_as_it_was(spark, deliver
 
 
 def test_trial_load_stores_the_detected_types(spark, deliver, tmp_path, database):
-    detected = dict(rows_of(trial_load(spark, f"{tmp_path}/201501.csv", f"{database}.trial"), "column_name", "detected_type"))
+    report = trial_load(spark, f"{tmp_path}/201501.csv", f"{database}.trial")
+    detected = dict(rows_of(report, "column_name", "detected_type"))
     columns = ["flight_date", "dep_time", "dep_delay", "origin"]
     assert [detected[name] for name in columns] == ["date", "integer", "float", "string"]
     assert rows_of(spark.table(f"{database}.trial"), *columns) == [(date(2015, 1, 31), 930, -3.0, None)]

@@ -24,7 +24,8 @@ def test_chunks_are_numbered_and_followed_by_a_marker(spark, tmp_path, at_any_sc
         body = json.loads(message.payload)
         by_user[body.pop("userId")].append(body)
 
-    chunks = [{"type": "audioChunk", "data": data, "order": n} for n, data in enumerate(["", 'a"\\\né', "b", "b", "last"])]
+    in_order = ["", 'a"\\\né', "b", "b", "last"]
+    chunks = [{"type": "audioChunk", "data": data, "order": number} for number, data in enumerate(in_order)]
     assert by_user == {"1": [*chunks, {"type": "endOfStream"}], "2": [{"type": "endOfStream"}]}
 
 

@@ -43,7 +43,8 @@ def test_photo_model_labels_unidentified_photos_too(spark, data_dir):
     registry = ModelRegistry.in_scratch(spark)
     predictions = models.train_photos(load_table(spark, data_dir, "flowers"), registry, "photo")
     assert accuracy_by(predictions, "split_name", "species")["test"] >= 0.84
-    assert all((row.species is None) == (row.split_name is None) and row.predicted_species for row in predictions.collect())
+    for row in predictions.collect():
+        assert row.predicted_species and (row.species is None) == (row.split_name is None)
     assert set(registry.reports("photo")) == {"labels", "trials", "accuracy", "class_report", "confusion"}
 
 
@@ -75,8 +76,8 @@ def test_text_model_learns_the_categories_and_accounts_for_every_row(spark, data
 
 
 def test_documents_get_the_categories_of_the_notes_that_share_their_words(spark, tmp_path):
-    subjects = F.when(F.col("id") % 2 == 0, F.array(F.lit("soup bread"), F.lit("meals"))).otherwise(F.lit(["train ticket", "journeys"]))
-    labelled = spark.range(60).select("id", F.concat_ws(" ", subjects[0], "id"), subjects[1])
+    pair = F.when(F.col("id") % 2 == 0, F.lit(["soup bread", "meals"])).otherwise(F.lit(["train ticket", "journeys"]))
+    labelled = spark.range(60).select("id", F.concat_ws(" ", pair[0], "id"), pair[1])
     labelled.toDF("text_id", "content", "label").write.parquet(f"{tmp_path}/labelled_texts.parquet")
     bodies = [(1, "Notes. " * 5000 + "Bread and SOUP."), (2, "A train."), (3, "..."), (4, None)]
     literal_table(spark, bodies, "object_id bigint, body string").write.parquet(f"{tmp_path}/bucket_objects.parquet")

@@ -3,6 +3,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from skerry.sources.catalog import create_database, describe_database, replace_table
@@ -22,7 +23,8 @@ def test_describing_a_database_leaves_out_temporary_views(spark, tmp_path):
     assert describe_database(spark, database).isEmpty()
     spark.range(1).createOrReplaceTempView("passing")
     replace_table(literal_table(spark, [(1, None)] * 2, "Id bigint, day date"), f"{database}.Days")
-    assert_same_rows(describe_database(spark, database), [("days", "id", 1, "bigint", 2), ("days", "day", 2, "date", 2)])
+    expected = [("days", "id", 1, "bigint", 2), ("days", "day", 2, "date", 2)]
+    assert_same_rows(describe_database(spark, database), expected)
 
 
 def test_a_reload_replaces_only_its_months_and_can_be_repeated(spark, database):
@@ -42,13 +44,15 @@ def test_writing_a_table_again_replaces_it_whole(spark, database):
     write_monthly(by_month(spark, [(date(2015, 2, 9), 2)]), f"{database}.t")
     (file,) = spark.table(f"{database}.t").inputFiles()
     size = Path(urlparse(file).path).stat().st_size
-    assert rows_of(partition_stats(spark, f"{database}.t", "day")) == [(201502, 1, date(2015, 2, 9), date(2015, 2, 9), 1, size)]
+    partitions = partition_stats(spark, f"{database}.t", "day")
+    assert rows_of(partitions) == [(201502, 1, date(2015, 2, 9), date(2015, 2, 9), 1, size)]
 
 
-def test_clustering_sorts_each_file_and_divides_a_dominant_value(spark, database, as_if_huge):
+@pytest.mark.parametrize("write", [write_monthly, replace_months])
+def test_clustering_sorts_each_file_and_divides_a_dominant_value(spark, database, as_if_huge, write):
     kind = F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") * 37 % 100)
     rows = spark.range(4000, numPartitions=8).select(F.lit(date(2015, 1, 1)).alias("day"), kind.alias("kind"))
-    write_monthly(with_part_month(rows, "day"), f"{database}.t", ["kind"])
+    write(with_part_month(rows, "day"), f"{database}.t", ["kind"])
 
     files = spark.table(f"{database}.t").inputFiles()
     contents = [pq.ParquetFile(urlparse(file).path).read()["kind"].to_pylist() for file in files]

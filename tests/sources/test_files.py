@@ -25,6 +25,17 @@ def test_csv_with_crlf_records_and_a_plain_line_feed_in_its_first_field(spark, t
     assert_same_rows(read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True), [("a\nb", "x"), ("c", None)])
 
 
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
+    for size in (3, 1):
+        write_csv(spark.range(size), str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path))) == [("0",)]
+    (tmp_path / "precious.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "precious.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "precious.txt").read_text() == "keep me"
+
+
 def test_type_detection_looks_at_every_value(spark):
     columns = {
         "whole": ["007", "-1", ""],
@@ -41,7 +52,8 @@ def test_type_detection_looks_at_every_value(spark):
         *[(2, "integer"), (2, "integer"), (3, "float"), (2, "date")],
         *[(2, "string"), (3, "string"), (0, "string")],
     ]
-    assert cast_to_detected(table, detected).first() == (7, Decimal("9" * 25), 3.0, date(2015, 1, 31), "2015-01-31", "1", None)
+    typed = cast_to_detected(table, detected)
+    assert typed.first() == (7, Decimal("9" * 25), 3.0, date(2015, 1, 31), "2015-01-31", "1", None)
 
 
 def test_files_are_read_whole_and_only_if_they_fit_the_pattern(spark, tmp_path):
@@ -50,7 +62,8 @@ def test_files_are_read_whole_and_only_if_they_fit_the_pattern(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     digest = hashlib.sha256(b"\xff\r\n").hexdigest()
-    assert_same_rows(checksum_files(spark, str(tmp_path), "*.pdf"), [("a b%20+.pdf", 3, digest), ("copy.pdf", 3, digest)])
+    listed = checksum_files(spark, str(tmp_path), "*.pdf")
+    assert_same_rows(listed, [("a b%20+.pdf", 3, digest), ("copy.pdf", 3, digest)])
 
 
 def test_a_document_is_created_once_even_in_a_folder_that_looks_like_a_pattern(spark, tmp_path):

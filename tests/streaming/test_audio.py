@@ -30,7 +30,8 @@ def as_messages(events):
 
 def assert_state(subscriber, recordings, waiting):
     assert_same_rows(subscriber.recordings.read(), [recording[:4] for recording in recordings])
-    assert_same_rows(subscriber.buffer.read().drop("received_us"), [(user, seq, *rest) for user, seq, _, *rest in waiting])
+    buffered = subscriber.buffer.read().drop("received_us")
+    assert_same_rows(buffered, [(user, seq, *rest) for user, seq, _, *rest in waiting])
 
 
 def test_batch_boundaries_and_crashes_change_nothing(spark, tmp_path):

@@ -3,11 +3,15 @@ import time
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import NaiveBayes
 
+from skerry.ml.classifier import train
+from skerry.ml.features import WordsOf
 from skerry.ml.registry import ModelRegistry
 from skerry.plans.documents.sql import ANSWERED_NOTICES
 from skerry.plans.flowers.models import fit_logistic
 from skerry.sources.datasets import load_table
+from skerry.sources.literal import literal_table
 from skerry.streaming import sql
 from skerry.streaming.runner import Pace, read_stream
 from skerry.streaming.scoring import answer_requests
@@ -66,7 +70,10 @@ def test_summaries_survive_a_crash_and_do_not_drift_as_the_corpus_grows(spark, o
     with crash_after_writing("summaries", 0):
         UploadSummarizer(spark, objects, str(tmp_path / "out")).listen(topic)
 
-    common = [{"object_id": 100 + n, "bucket_name": "new", "object_name": str(n), "body": "rare one two"} for n in range(50)]
+    common = [
+        {"object_id": number, "bucket_name": "new", "object_name": str(number), "body": "rare one two"}
+        for number in range(100, 150)
+    ]
     arrive(tmp_path / "objects", pa.Table.from_pylist(common, stored.schema))
     summarizer = UploadSummarizer(spark, objects, str(tmp_path / "out"))
     summarizer.listen(topic)
@@ -79,5 +86,15 @@ def test_requests_are_answered_once_and_bad_ones_do_not_stop_the_stream(spark, o
     for requests in ({1: [1.0, 1.0, 1.0, 0.5], 2: [1.0], 3: None}, {4: [9.0, 1.0, 9.0, 0.5], 5: [math.nan] * 4}):
         folder = arrive(tmp_path / "in", pa.table({"id": list(requests), "instance": list(requests.values())}))
         stream = read_stream(spark, folder, "id bigint, instance array<double>")
-        answers = answer_requests(stream, "instance", registry, "species", str(tmp_path / "out"))
+        answers = answer_requests(stream, registry, "species", str(tmp_path / "out"), positional="instance")
     assert_same_rows(answers, [(1, "scored", "a"), (4, "scored", "A"), *((n, "rejected", None) for n in (2, 3, 5))])
+
+
+def test_requests_can_be_raw_text(spark, tmp_path):
+    notes = literal_table(spark, [("soup", "meals"), ("train", "journeys")], "content string, label string")
+    registry = ModelRegistry.in_scratch(spark)
+    registry.save(train(notes, WordsOf("content"), "label", NaiveBayes()), "subjects")
+    folder = arrive(tmp_path / "in", pa.table({"id": [1, 2], "content": ["Hot SOUP!", None]}))
+    stream = read_stream(spark, folder, "id bigint, content string")
+    answers = answer_requests(stream, registry, "subjects", str(tmp_path / "out"))
+    assert_same_rows(answers, [(1, "scored", "meals"), (2, "rejected", None)])

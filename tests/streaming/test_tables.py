@@ -19,7 +19,8 @@ def test_upserts_and_deletes_hold_across_a_snapshot(spark, tmp_path):
     states = [{}]
     for batch in range(10):
         changed, removed = keys[batch % 4], keys[(batch + 1) % 4]
-        table.write(literal_table(spark, [(changed, batch)], SCHEMA), batch, literal_table(spark, [(removed,)], "key string"))
+        deletes = literal_table(spark, [(removed,)], "key string")
+        table.write(literal_table(spark, [(changed, batch)], SCHEMA), batch, deletes)
         states.append({key: value for key, value in (states[-1] | {changed: batch}).items() if key != removed})
 
     assert_same_rows(table.read(), states[-1].items())

@@ -14,7 +14,8 @@ def session_without_checkpoints(master, settings):
 
 
 def test_the_folder_named_by_the_cluster_is_used():
-    assert shared_folder(session_without_checkpoints("yarn", {"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
+    session = session_without_checkpoints("yarn", {"spark.checkpoint.dir": "hdfs:///work"})
+    assert shared_folder(session) == "hdfs:///work"
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
