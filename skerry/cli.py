@@ -94,7 +94,7 @@ def _database(url: str, schema: str | None, properties: Path | None, connections
 
 
 def _pace(args: Args) -> Pace:
-    return Pace(args.seconds, args.files_per_batch)
+    return Pace(args.seconds, args.files_per_batch, args.bytes_per_batch)
 
 
 def _show(tables: Mapping[str, DataFrame]) -> None:
@@ -119,6 +119,7 @@ _STREAM = (
     _required("--output", "folder for the tables and the progress; use it again to resume"),
     _optional("--seconds", "how long to listen; by default until nothing is waiting", type=float),
     _optional("--files-per-batch", "the most files to take at once", type=int),
+    _optional("--bytes-per-batch", "or else the most bytes to take at once", type=int),
 )
 _REGISTRY = _required("--registry", "folder of the stored models")
 _MODEL = (_REGISTRY, _required("--name", "model name"))

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from skerry.ml.classifier import Classifier
+from skerry.ml.classifier import Classifier, distinct_examples
 from skerry.ml.evaluation import evaluate_classes
-from skerry.ml.examples import audit_labels, in_split
+from skerry.ml.examples import SPLIT, audit_labels, in_split
 from skerry.ml.features import Features
 from skerry.ml.registry import ModelRegistry
 from skerry.ml.search import Candidate, best_trial, search
@@ -34,14 +34,15 @@ def auto_train(
     Stored with it are ``labels`` (the class balance), ``trials``, the winner's ``accuracy``,
     ``class_report`` and ``confusion`` on the test rows, and any ``reports`` of the caller's.
     """
-    trials = search(examples, features, label, candidates, budget)
+    distinct = distinct_examples(examples, features, label, keep=[SPLIT])
+    trials = search(distinct, features, label, candidates, budget)
     winner = best_trial(trials)
     outcomes = [(trial.number, trial.settings, trial.score, trial is winner) for trial in trials]
     all_reports = {
         **(reports or {}),
         "labels": audit_labels(examples, label, minimum_per_label),
         "trials": literal_table(examples.sparkSession, outcomes, _TRIALS_SCHEMA),
-        **evaluate_classes(winner.classifier, examples.where(in_split("test"))).reports(),
+        **evaluate_classes(winner.classifier, distinct.where(in_split("test"))).reports(),
     }
     registry.save(winner.classifier, name, reports=all_reports)
     return registry.load(name, version=1)

@@ -85,11 +85,10 @@ def distinct_examples(examples: DataFrame, features: Features, label: str, keep:
     such as minutes and miles, shrink to their distinct combinations however large the table is, and only
     this step has to read it. The result is stored, and passing it in again costs nothing.
     """
-    if COPIES in examples.columns:
-        return examples
     require_columns(examples, [*features.columns, label])
-    merged = pin(examples.groupBy(*keep, *features.columns, label).agg(F.count("*").alias(COPIES)))
-    return merged.where(features.usable() & F.col(label).isNotNull())
+    if COPIES not in examples.columns:
+        examples = pin(examples.groupBy(*keep, *features.columns, label).agg(F.count("*").alias(COPIES)))
+    return examples.where(features.usable() & F.col(label).isNotNull())
 
 
 class TrainingSet:

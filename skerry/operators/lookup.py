@@ -21,7 +21,7 @@ class Lookup:
     """A table with few rows per key, computed once and measured so that it can be joined safely.
 
     If it fits ``spark.skerry.broadcastBytes`` it is broadcast, and the other side is not shuffled.
-    Otherwise both sides are shuffled, with the other side's hot keys salted over several tasks.
+    Otherwise the other side's keys are counted, and both sides are shuffled with the hot keys salted.
     Adaptive execution cannot be left to do that: it splits a skewed join only if neither side comes
     straight from an aggregation, and lookup tables mostly do.
     """

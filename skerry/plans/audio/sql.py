@@ -1,6 +1,6 @@
 """Validation and reassembly of audio messages in DuckDB SQL over ``topic_messages``."""
 
-_WITH_MESSAGES = """
+WITH_MESSAGES = """
 WITH RECURSIVE
 texts AS (SELECT seq, received_at, try(decode(payload)) AS text FROM topic_messages WHERE topic = 'audio'),
 bodies AS (
@@ -22,22 +22,12 @@ markers AS MATERIALIZED (
   SELECT user_id, seq AS marker_seq, received_at AS marked_at FROM judged WHERE reason IS NULL AND kind = 'endOfStream')
 """
 
-ROUTED_MESSAGES = f"""{_WITH_MESSAGES}
-SELECT seq,
-       CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN kind = 'audioChunk' THEN 'chunk'
-            WHEN kind = 'endOfStream' THEN 'end' ELSE 'ignored' END AS outcome,
-       reason, CASE WHEN reason IS NULL THEN user_id END AS user_id,
-       CASE WHEN outcome = 'chunk' THEN try_cast(order_text AS BIGINT) END AS chunk_order,
-       CASE WHEN outcome = 'chunk' THEN chunk_data END AS chunk_data
-FROM judged
-"""
-
-LATEST_CHUNKS = f"""{_WITH_MESSAGES}
+LATEST_CHUNKS = f"""{WITH_MESSAGES}
 SELECT user_id, chunk_order, max(seq) AS seq, arg_max(chunk_data, seq) AS chunk_data, count(*) AS copies
 FROM chunks GROUP BY 1, 2
 """
 
-_WITH_FIRST_RECORDINGS = f"""{_WITH_MESSAGES},
+_WITH_FIRST_RECORDINGS = f"""{WITH_MESSAGES},
 first_markers AS (SELECT user_id, min(marker_seq) AS marker_seq FROM markers GROUP BY 1),
 early AS (
   SELECT user_id, chunk_order, max(seq) AS seq, arg_max(chunk_data, seq) AS chunk_data
@@ -62,7 +52,7 @@ WHERE seq NOT IN (SELECT seq FROM used)
 
 def _with_takes(marker_place: str, chunk_place: str, still_fresh: str) -> str:
     """Order by order: a chunk meets the next marker that has taken all lower orders, and the latest wins."""
-    return f"""{_WITH_MESSAGES},
+    return f"""{WITH_MESSAGES},
 takes(user_id, marker_seq, marked_at, chunk_order, seq, chunk_data) AS (
   SELECT *, CAST(-1 AS BIGINT), CAST(NULL AS BIGINT), '' FROM markers
   UNION ALL
@@ -77,25 +67,16 @@ takes(user_id, marker_seq, marked_at, chunk_order, seq, chunk_data) AS (
 """
 
 
-_WITH_TAKES = _with_takes("marker.marker_seq", "chunk.seq", "true")
-_WITH_EXPIRING_TAKES = _with_takes(
+WITH_TAKES = _with_takes("marker.marker_seq", "chunk.seq", "true")
+WITH_EXPIRING_TAKES = _with_takes(
     "row(marker.marked_at, marker.marker_seq)",
     "row(chunk.received_at, chunk.seq)",
     "received_at >= marked_at - INTERVAL 1 HOUR",
 )
-_RECORDING = "marker_seq, user_id, count(seq) AS n_chunks, string_agg(chunk_data, '' ORDER BY chunk_order) AS recording"
-
-RECORDINGS = f"{_WITH_TAKES} SELECT {_RECORDING} FROM takes GROUP BY 1, 2"
+RECORDING = "marker_seq, user_id, count(seq) AS n_chunks, string_agg(chunk_data, '' ORDER BY chunk_order) AS recording"
 
-RECORDINGS_WITH_CARRY_OVER = f"""{_WITH_TAKES},
+RECORDINGS_WITH_CARRY_OVER = f"""{WITH_TAKES},
 previous AS (SELECT marker_seq, lag(marker_seq) OVER (PARTITION BY user_id ORDER BY marker_seq) AS earlier FROM markers)
-SELECT {_RECORDING}, count(*) FILTER (seq < earlier) AS carried_over
+SELECT {RECORDING}, count(*) FILTER (seq < earlier) AS carried_over
 FROM takes JOIN previous USING (marker_seq) GROUP BY 1, 2
 """
-
-RECORDINGS_WITHIN_AN_HOUR = f"{_WITH_EXPIRING_TAKES} SELECT {_RECORDING} FROM takes GROUP BY 1, 2"
-
-WAITING_CHUNKS = f"""{_WITH_TAKES}
-SELECT user_id, chunk_order, max(seq) AS seq, arg_max(chunk_data, seq) AS chunk_data
-FROM chunks GROUP BY 1, 2 HAVING max(chunks.seq) NOT IN (SELECT seq FROM takes WHERE seq IS NOT NULL)
-"""

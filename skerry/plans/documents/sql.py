@@ -42,17 +42,6 @@ SELECT object_id, count(place) AS n_sentences,
 FROM bucket_objects LEFT JOIN ranked USING (object_id) GROUP BY 1
 """
 
-ANSWERED_NOTICES = f"""
-SELECT seq,
-       CASE WHEN NOT decoded THEN 'malformed' WHEN NOT is_pdf THEN 'not_pdf'
-            WHEN stored.object_id IS NULL THEN 'not_found' ELSE 'summarized' END AS outcome,
-       CASE WHEN is_pdf THEN stored.object_id END AS object_id, CASE WHEN is_pdf THEN summary END AS summary
-FROM ({UPLOAD_NOTICES})
-LEFT JOIN (SELECT bucket_name, object_name, min(object_id) AS object_id FROM bucket_objects GROUP BY 1, 2) stored
-  USING (bucket_name, object_name)
-LEFT JOIN ({SUMMARIES}) USING (object_id)
-"""
-
 MENTIONS = f"""
 WITH names(entity_type, parts) AS (
   SELECT 'person', {words_of("first_name")} || {words_of("last_name")} FROM employees

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.operators.words import count_words
-from skerry.sources.files import read_csv, write_csv
+from skerry.sources.csv_files import read_csv, write_csv
 
 
 def count_to_lines(spark: SparkSession, source: str, output: str) -> DataFrame:

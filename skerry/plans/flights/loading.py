@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.sources.catalog import replace_table
+from skerry.sources.csv_files import read_csv
 from skerry.sources.detection import cast_to_detected, detect_types
-from skerry.sources.files import read_csv
 from skerry.sources.monthly import replace_months, with_part_month
-from skerry.sources.storage import escape_glob
+from skerry.sources.storage import find
 from skerry.workspace import pin
 
 # All but the id and the date stay text, so a load never loses a leading zero or fails on an "NA".
@@ -30,11 +30,12 @@ def load_monthly_files(
 
     A month is a file or a folder of files with ``yyyyMM`` in its name; ``year`` loads only that year's.
     A line that does not fit the schema fails the load before the table is changed. See
-    :func:`~skerry.sources.files.read_csv` for ``multiline``.
+    :func:`~skerry.sources.csv_files.read_csv` for ``multiline``.
     """
-    months = "*" if year is None else f"*{year}[01][0-9]*"
-    delivery = read_csv(spark, f"{escape_glob(folder)}/{months}", RAW_FLIGHTS_SCHEMA, multiline=multiline)
-    return load_delivery(delivery, table)
+    paths = [folder] if year is None else find(spark, folder, f"*{year}[01][0-9]*")
+    if not paths:
+        raise FileNotFoundError(f"{folder} has no flight files for {year}")
+    return load_delivery(read_csv(spark, paths, RAW_FLIGHTS_SCHEMA, multiline=multiline), table)
 
 
 def load_delivery(raw: DataFrame, table: str) -> DataFrame:

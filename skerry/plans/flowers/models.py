@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.ml.auto import auto_train
-from skerry.ml.classifier import Classifier, train
+from skerry.ml.classifier import Classifier, distinct_examples, train
 from skerry.ml.evaluation import evaluate_classes
 from skerry.ml.examples import SPLIT, in_split, with_split
 from skerry.ml.features import NamedNumbers, NumberArray
@@ -38,17 +38,19 @@ def train_tree(
 ) -> DataFrame:
     """Grow an unpruned tree on part of the identified specimens, test it on the rest, and predict them all."""
     examples = with_split(identified(specimens), "flower_id", {"train": train_share, "test": 1 - train_share}, seed)
+    distinct = distinct_examples(examples, MEASUREMENTS, LABEL, keep=[SPLIT])
     learner = DecisionTreeClassifier(**_UNPRUNED_TREE, seed=seed)
-    tree = train(examples.where(in_split("train")), MEASUREMENTS, LABEL, learner)
-    tested = evaluate_classes(tree, examples.where(in_split("test")))
+    tree = train(distinct.where(in_split("train")), MEASUREMENTS, LABEL, learner)
+    tested = evaluate_classes(tree, distinct.where(in_split("test")))
     registry.save(tree, name, version=1, reports={"accuracy": tested.overall()})
     return registry.load(name, version=1).predict(examples).select("flower_id", LABEL, SPLIT, tree.prediction)
 
 
 def train_logistic(specimens: DataFrame, registry: ModelRegistry, name: str) -> DataFrame:
     """Fit the balanced logistic model on all identified specimens, and predict every specimen."""
-    fitted = fit_logistic(specimens)
-    registry.save(fitted, name, reports=evaluate_classes(fitted, specimens).reports())
+    examples = distinct_examples(specimens, MEASUREMENTS, LABEL)
+    fitted = fit_logistic(examples)
+    registry.save(fitted, name, reports=evaluate_classes(fitted, examples).reports())
     model = registry.load(name, version=1)
     predicted = model.predict(specimens)
     return predicted.select("flower_id", LABEL, model.prediction, model.confidence().alias("predicted_prob"))

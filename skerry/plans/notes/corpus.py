@@ -13,7 +13,7 @@ from skerry.ml.features import WordsOf
 from skerry.ml.registry import ModelRegistry
 from skerry.ml.search import TEXT_CANDIDATES
 from skerry.sources.catalog import replace_table
-from skerry.sources.files import read_csv
+from skerry.sources.csv_files import read_csv
 from skerry.workspace import pin
 
 MINIMUM_TEXTS_PER_LABEL = 1000

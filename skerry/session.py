@@ -1,4 +1,4 @@
-"""Building a Spark session, and the two settings that decide how work is split."""
+"""Building a Spark session, and the settings that decide how work is split."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.skerry.broadcastBytes"
 HOT_KEY_ROWS = "spark.skerry.hotKeyRows"
+WHOLE_FILE_BYTES = "spark.skerry.wholeFileBytes"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -39,6 +40,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "500000"))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest CSV file with multi-line records that is still left to a single task."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(2**30)))
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier values back after it."""

@@ -1,68 +1,10 @@
-"""CSV, JSON and whole-file access, with the options that keep values exactly as they were."""
+"""JSON records and whole files."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skerry.sources.storage import find, is_file
-
-# RFC 4180: quotes are doubled, a backslash is an ordinary character, and spaces belong to the field.
-_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_LINES_INSPECTED = 200
-_CSV_OUTPUT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
-
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    *,
-    header: bool = True,
-    multiline: bool = False,
-) -> DataFrame:
-    """The records of all CSV files at or below ``path``. Empty fields are null.
-
-    A record or header that does not fit ``schema`` fails the job; without a schema every column is
-    text. Set ``multiline`` if quoted fields hold line breaks. Such files cannot be split, so each
-    is read by one task and they should be delivered in parts.
-    """
-    reader = spark.read.options(**_CSV_DIALECT, recursiveFileLookup=True)
-    if multiline:
-        reader.options(multiLine=True, lineSep=_record_separator(spark, path))
-    return reader.csv(path, schema, header=header, mode="FAILFAST", enforceSchema=False)
-
-
-def _record_separator(spark: SparkSession, path: str) -> str:
-    """The line end of a delivery: the first one outside quotes.
-
-    Left to itself the parser takes the first line end that it meets, even inside a quoted field, and
-    then silently runs records together.
-    """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    quotes = 0
-    for (line,) in lines.head(_LINES_INSPECTED):
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            return "\r\n" if line.endswith("\r") else "\n"
-    return "\n"
-
-
-def write_csv(
-    df: DataFrame, path: str, *, header: bool = True, single_file: bool = False, partition_by: Sequence[str] = ()
-) -> None:
-    """Write CSV files whose names sort in the order of ``df``, replacing an earlier output at ``path``.
-
-    Spark's overwrite would empty any folder, so one that holds anything but such an output is refused.
-    ``single_file`` sends all rows through one task, so it is only for results known to be small.
-    """
-    _require_replaceable(df.sparkSession, path, partition_by)
-    writer = (df.coalesce(1) if single_file else df).write.partitionBy(*partition_by)
-    writer.options(**_CSV_DIALECT).csv(path, mode="overwrite", header=header)
-
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """JSON records, one per line; a record that does not fit ``schema`` fails the job."""
@@ -72,14 +14,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``path``, ``length`` and ``content`` of every file below ``folder`` whose name fits ``pattern``.
 
-    The pattern is applied to the listing, so other files are never opened.
+    The pattern is applied to the listing, so other files are never opened. As everywhere in Spark,
+    empty files and names that start with a dot or an underscore are passed over.
     """
     return spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-
-
-def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
-    partition_folders = tuple(f"{column}=" for column in partition_by)
-    names = (entry.rpartition("/")[2] for entry in find(spark, path, "*"))
-    foreign = [name for name in names if not _CSV_OUTPUT.fullmatch(name) and not name.startswith(partition_folders)]
-    if foreign or is_file(spark, path):
-        raise FileExistsError(f"{path} is not an earlier CSV output and will not be replaced")

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skerry.sources.datasets import table_path
 from skerry.streaming.audio import AudioRouter, AudioSubscriber
+from skerry.streaming.runner import Pace
 from skerry.streaming.totals import live_punctuality, running_word_counts
 from skerry.streaming.uploads import UploadSummarizer
 from skerry.workspace import scratch_folder
 
+# A large backlog is taken in steps, so that a failure costs one step and not the whole run.
+_IN_STEPS = Pace(bytes_per_batch=256 * 2**30)
+
 
 def routed_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every audio message sorted into chunk, end marker, ignored or rejected."""
     router = AudioRouter(spark, scratch_folder(spark, "routed"))
-    router.listen(table_path(data_dir, "topic_messages"))
+    router.listen(table_path(data_dir, "topic_messages"), _IN_STEPS)
     return router.outcomes()
 
 
@@ -40,23 +44,26 @@ def recordings_with_expiry(
 def upload_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary for every upload notice, or the reason why there is none."""
     summarizer = UploadSummarizer(spark, table_path(data_dir, "bucket_objects"), scratch_folder(spark, "uploads"))
-    summarizer.listen(table_path(data_dir, "topic_messages"))
+    summarizer.listen(table_path(data_dir, "topic_messages"), _IN_STEPS)
     return summarizer.outcomes()
 
 
 def note_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of every word in the notes."""
-    return running_word_counts(spark, table_path(data_dir, "labelled_texts"), scratch_folder(spark, "words")).read()
+    notes = table_path(data_dir, "labelled_texts")
+    return running_word_counts(spark, notes, scratch_folder(spark, "words"), _IN_STEPS).read()
 
 
 def daily_carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live punctuality figures per day and airline."""
-    return live_punctuality(spark, table_path(data_dir, "flights_raw"), scratch_folder(spark, "live")).read()
+    flights = table_path(data_dir, "flights_raw")
+    return live_punctuality(spark, flights, scratch_folder(spark, "live"), _IN_STEPS).read()
 
 
 def _subscriber_after_topic(
     spark: SparkSession, data_dir: str, time_to_live: timedelta | None = None
 ) -> AudioSubscriber:
+    """A stored table's file times say nothing about arrival order, so all its files go into one batch."""
     subscriber = AudioSubscriber(spark, scratch_folder(spark, "subscriber"), time_to_live)
     subscriber.listen(table_path(data_dir, "topic_messages"))
     return subscriber

@@ -1,8 +1,39 @@
-"""What the running totals must come to, in DuckDB SQL over the whole tables."""
+"""What the streams must come to, in DuckDB SQL over the whole tables."""
 
-from skerry.plans.documents.sql import words_of
+from skerry.plans.audio.sql import RECORDING, WITH_EXPIRING_TAKES, WITH_MESSAGES, WITH_TAKES
+from skerry.plans.documents.sql import SUMMARIES, UPLOAD_NOTICES, words_of
 from skerry.plans.flights.sql import COUNTS, MEAN_DELAY, RATE, WITH_FLIGHTS
 
+ROUTED_MESSAGES = f"""{WITH_MESSAGES}
+SELECT seq,
+       CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN kind = 'audioChunk' THEN 'chunk'
+            WHEN kind = 'endOfStream' THEN 'end' ELSE 'ignored' END AS outcome,
+       reason, CASE WHEN reason IS NULL THEN user_id END AS user_id,
+       CASE WHEN outcome = 'chunk' THEN try_cast(order_text AS BIGINT) END AS chunk_order,
+       CASE WHEN outcome = 'chunk' THEN chunk_data END AS chunk_data
+FROM judged
+"""
+
+RECORDINGS = f"{WITH_TAKES} SELECT {RECORDING} FROM takes GROUP BY 1, 2"
+
+RECORDINGS_WITHIN_AN_HOUR = f"{WITH_EXPIRING_TAKES} SELECT {RECORDING} FROM takes GROUP BY 1, 2"
+
+WAITING_CHUNKS = f"""{WITH_TAKES}
+SELECT user_id, chunk_order, max(seq) AS seq, arg_max(chunk_data, seq) AS chunk_data
+FROM chunks GROUP BY 1, 2 HAVING max(chunks.seq) NOT IN (SELECT seq FROM takes WHERE seq IS NOT NULL)
+"""
+
+ANSWERED_NOTICES = f"""
+SELECT seq,
+       CASE WHEN NOT decoded THEN 'malformed' WHEN NOT is_pdf THEN 'not_pdf'
+            WHEN stored.object_id IS NULL THEN 'not_found' ELSE 'summarized' END AS outcome,
+       CASE WHEN is_pdf THEN stored.object_id END AS object_id, CASE WHEN is_pdf THEN summary END AS summary
+FROM ({UPLOAD_NOTICES})
+LEFT JOIN (SELECT bucket_name, object_name, min(object_id) AS object_id FROM bucket_objects GROUP BY 1, 2) stored
+  USING (bucket_name, object_name)
+LEFT JOIN ({SUMMARIES}) USING (object_id)
+"""
+
 NOTE_WORD_COUNTS = f"""
 SELECT word, count(*) AS count FROM (SELECT unnest({words_of("content")}) AS word FROM labelled_texts) GROUP BY 1
 """

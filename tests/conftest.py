@@ -7,7 +7,7 @@ import pytest
 from skerry.session import build_session, using_settings
 from skerry.workspace import scratch_database
 from tests import odd_tables
-from tests.support import AS_IF_HUGE, MANY_SLICES, data_folder
+from tests.support import AS_IF_HUGE, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -48,7 +49,7 @@ def database(spark):
 
 @pytest.fixture
 def as_if_huge(spark):
-    with using_settings(spark, AS_IF_HUGE | MANY_SLICES):
+    with using_settings(spark, AS_IF_HUGE):
         yield
 
 

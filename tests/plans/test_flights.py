@@ -11,8 +11,8 @@ from skerry.plans.flights.dashboard import Controls, build_dashboard, compare_se
 from skerry.plans.flights.loading import load_delivery, load_monthly_files, trial_load
 from skerry.plans.flights.standard import publish_standard_view
 from skerry.plans.flights.summary import refresh_monthly_summary, store_monthly_summary
+from skerry.sources.csv_files import write_csv
 from skerry.sources.datasets import load_table
-from skerry.sources.files import write_csv
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, physical_plan, rows_of
 
 
@@ -38,6 +38,8 @@ def test_load_takes_one_year_or_all_and_never_doubles(spark, deliver, tmp_path,
     loaded = load_monthly_files(spark, str(tmp_path), table)
     expected = [(1, "0930", " -3.00 ", 201501), (2, None, "NA", 201601)]
     assert_same_rows(loaded.select("flight_id", "dep_time", "dep_delay", "part_month"), expected)
+    with pytest.raises(FileNotFoundError, match="no flight files for 2014"):
+        load_monthly_files(spark, str(tmp_path), table, year=2014)
 
 
 @pytest.mark.parametrize("bad_line", ["3,2015-01-02\n", "3,soon" + "," * 25 + "\n", "3" + "," * 27 + "\n"])

@@ -8,8 +8,8 @@ from skerry.plans.flowers import models
 from skerry.plans.flowers import queries as flowers
 from skerry.plans.notes import queries as notes
 from skerry.plans.notes.corpus import import_notes, read_notes, train_categories
+from skerry.sources.csv_files import write_csv
 from skerry.sources.datasets import load_table
-from skerry.sources.files import write_csv
 from skerry.sources.literal import literal_table
 from tests.support import assert_same_rows, column_of, rows_of
 

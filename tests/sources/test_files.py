@@ -1,30 +1,57 @@
+import csv
 import hashlib
+import random
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from skerry.plans.documents.inventory import checksum_files
+from skerry.session import using_settings
+from skerry.sources.csv_files import read_csv, write_csv
 from skerry.sources.detection import cast_to_detected, detect_types
-from skerry.sources.files import read_csv, write_csv
 from skerry.sources.literal import literal_table
 from skerry.sources.storage import create_document, find, read_document
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_task, rows_of
 
 PAIR = "a string, b string"
 
 
-def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
+def test_csv_keeps_every_value_but_empty_text(spark, tmp_path, at_any_scale):
     rows = [("a\r\nb", "y\r"), (' "x", ', "\\"), ("#c", None), (None, None), ("007", "null")]
     write_csv(literal_table(spark, [*rows, ("", "")], PAIR), str(tmp_path), header=False, single_file=True)
     assert_same_rows(read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True), [*rows, (None, None)])
 
 
-def test_csv_with_crlf_records_and_a_plain_line_feed_in_its_first_field(spark, tmp_path):
+def test_csv_with_crlf_records_and_a_plain_line_feed_in_its_first_field(spark, tmp_path, at_any_scale):
     (tmp_path / "notes.csv").write_bytes(b'"a\nb",x\r\nc,\r\n')
     assert_same_rows(read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True), [("a\nb", "x"), ("c", None)])
 
 
+def test_one_large_multi_line_file_is_read_by_many_tasks(spark, tmp_path, as_if_huge):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices('ab é,"\n\r\\', k=draw.choice([1, 2, 5, 40]))) for _ in range(800)]
+    rows = [*zip(texts[::2], texts[1::2]), ("longer than a split\n" * 200, "end")]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_csv(spark, str(tmp_path), PAIR, multiline=True)
+        assert_same_rows(records, rows)
+        assert largest_task(records) < len(rows) / 4
+
+
+def test_a_multi_line_record_that_does_not_fit_fails_the_job(spark, tmp_path, at_any_scale):
+    (tmp_path / "notes.csv").write_text('a,b\n"c\nd",e,f\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True).collect()
+
+
+def test_a_header_in_another_order_fails_the_job(spark, tmp_path, at_any_scale):
+    (tmp_path / "notes.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(Exception, match="does not conform to the schema"):
+        read_csv(spark, str(tmp_path), PAIR, multiline=True).collect()
+
+
 def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
     for size in (3, 1):
         write_csv(spark.range(size), str(tmp_path))

@@ -8,7 +8,6 @@ from pyspark.ml.classification import NaiveBayes
 from skerry.ml.classifier import train
 from skerry.ml.features import WordsOf
 from skerry.ml.registry import ModelRegistry
-from skerry.plans.documents.sql import ANSWERED_NOTICES
 from skerry.plans.flowers.models import fit_logistic
 from skerry.sources.datasets import load_table
 from skerry.sources.literal import literal_table
@@ -77,7 +76,7 @@ def test_summaries_survive_a_crash_and_do_not_drift_as_the_corpus_grows(spark, o
     arrive(tmp_path / "objects", pa.Table.from_pylist(common, stored.schema))
     summarizer = UploadSummarizer(spark, objects, str(tmp_path / "out"))
     summarizer.listen(topic)
-    assert_matches_sql(summarizer.outcomes(), duckdb_over(odd_dir), ANSWERED_NOTICES)
+    assert_matches_sql(summarizer.outcomes(), duckdb_over(odd_dir), sql.ANSWERED_NOTICES)
 
 
 def test_requests_are_answered_once_and_bad_ones_do_not_stop_the_stream(spark, odd_dir, tmp_path):

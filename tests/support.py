@@ -12,12 +12,17 @@ import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from skerry.session import BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES
 from skerry.sources.literal import literal_table
 
 # Under these settings, small tables take the paths that are meant for very large ones.
-AS_IF_HUGE = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "60", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_HUGE = {
+    BROADCAST_BYTES: "-1",
+    HOT_KEY_ROWS: "60",
+    WHOLE_FILE_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
 

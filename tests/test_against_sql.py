@@ -80,11 +80,11 @@ STATEMENTS = {
     audio.first_recording_per_user: audio_sql.FIRST_RECORDINGS,
     audio.stranded_chunks: audio_sql.STRANDED_CHUNKS,
     audio.all_recordings: audio_sql.RECORDINGS_WITH_CARRY_OVER,
-    streams.routed_audio: audio_sql.ROUTED_MESSAGES,
-    streams.recordings: audio_sql.RECORDINGS,
-    streams.waiting_chunks: audio_sql.WAITING_CHUNKS,
-    streams.recordings_with_expiry: audio_sql.RECORDINGS_WITHIN_AN_HOUR,
-    streams.upload_summaries: documents_sql.ANSWERED_NOTICES,
+    streams.routed_audio: streams_sql.ROUTED_MESSAGES,
+    streams.recordings: streams_sql.RECORDINGS,
+    streams.waiting_chunks: streams_sql.WAITING_CHUNKS,
+    streams.recordings_with_expiry: streams_sql.RECORDINGS_WITHIN_AN_HOUR,
+    streams.upload_summaries: streams_sql.ANSWERED_NOTICES,
     streams.note_word_counts: streams_sql.NOTE_WORD_COUNTS,
     streams.daily_carrier_punctuality: streams_sql.DAILY_CARRIER_PUNCTUALITY,
 }
