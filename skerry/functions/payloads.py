@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BASE64_TEXT = r"\A[A-Za-z0-9+/]*={0,2}\z"
 _SEAL = "_seal"
+_SEAL_TOKEN = secrets.token_hex(8)
 
 
 def utf8_text(payload: Column) -> Column:
@@ -26,10 +29,9 @@ def json_object(text: Column, fields: str) -> Column:
 
     ``from_json`` alone stops after the first value, so it overlooks trailing bytes, and it reports
     broken JSON the same way as missing keys. The text is therefore parsed as the first element of a
-    list whose second element holds the text's own hash. The parser reaches that seal only if exactly
-    one complete object stands before it.
+    list whose second element holds a token that no sender knows. The parser reaches that seal only if
+    exactly one complete object stands before it.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"{_SEAL_TOKEN}"}}]'))
     parsed = F.from_json(sealed, f"array<struct<{fields}, {_SEAL}: string>>", _STANDARD_JSON)
-    return F.get(parsed, F.when(F.get(parsed, 1)[_SEAL] == seal, 0)).dropFields(_SEAL)
+    return F.get(parsed, F.when(F.get(parsed, 1)[_SEAL] == _SEAL_TOKEN, 0)).dropFields(_SEAL)

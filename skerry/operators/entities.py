@@ -25,10 +25,11 @@ def find_mentions(df: DataFrame, key: str, text: str, names: DataFrame) -> DataF
     parts = F.split("entity", " ")
     openings = Lookup(entities.table.select(parts[0].alias("word"), F.size(parts).alias("length")).distinct(), ["word"])
 
-    texts = df.select(key, words(F.col(text)).alias("words"))
-    places = openings.join(texts.select(key, F.posexplode_outer("words").alias("start", "word")))
+    text_words = words(F.col(text))
+    places = openings.join(df.select(key, F.posexplode(text_words).alias("start", "word")))
     spans = places.groupBy(key).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    phrases = texts.join(spans, key).select(key, F.explode(_phrases(F.col("words"), F.col("spans"))).alias("entity"))
+    promising = df.select(key, text).join(spans, key).withColumn("words", text_words)
+    phrases = promising.select(key, F.explode(_phrases(F.col("words"), F.col("spans"))).alias("entity"))
     counted = phrases.groupBy(key, "entity").agg(F.count("*").alias("mentions"))
     return entities.join(counted).select(key, "entity_type", "entity", "mentions")
 

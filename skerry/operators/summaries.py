@@ -33,7 +33,8 @@ def summarize(
 
     A word weighs its occurrences in the text times ``floor(log2(corpus size / documents with it))``.
     A sentence scores the mean weight of its words, and ties go to the earlier one. ``frequencies``
-    holds the :func:`document_frequencies` of the corpus, which by default is ``df`` itself.
+    holds the :func:`document_frequencies` of the corpus, which by default is ``df`` itself. ``key`` has
+    to be unique and not null.
     """
     if max_sentences < 1:
         raise ValueError("a summary needs at least one sentence")
@@ -43,7 +44,7 @@ def summarize(
 
     # Every group below lies within one text, so one shuffle by key serves them all. Texts are smaller
     # than their words, so it comes first unless the join has to shuffle the words anyway.
-    texts = df.select(key, text).repartition(key)
+    texts = df.select(key, text).where(F.col(key).isNotNull()).repartition(key)
     if frequencies.is_broadcast:
         uses = frequencies.join(_words_by_sentence(texts, key, text), "left")
     else:

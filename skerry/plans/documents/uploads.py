@@ -30,10 +30,10 @@ def decode_notices(messages: DataFrame, keep: Sequence[str] = ("seq",), scheme:
     """
     envelope = json_object(utf8_text(F.col("payload")), _ENVELOPE_FIELDS)
     uploads = messages.where(F.col("topic") == UPLOADS_TOPIC)
-    opened = computed_once(uploads.select(*keep, envelope["message"]["data"].alias("encoded")))
-    unpacked = json_object(utf8_text(base64_bytes(F.col("encoded"))), _NOTICE_FIELDS)
+    opened = uploads.select(*keep, utf8_text(base64_bytes(envelope["message"]["data"])).alias("content"))
+    parsed = computed_once(opened).select(*keep, json_object(F.col("content"), _NOTICE_FIELDS).alias("notice"))
     notice = F.col("notice")
-    return computed_once(opened.select(*keep, unpacked.alias("notice"))).select(
+    return computed_once(parsed).select(
         *keep,
         notice.isNotNull().alias("decoded"),
         notice["bucket"].alias("bucket_name"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.concurrency import map_concurrently
-from skerry.ml.evaluation import verify_registry
+from skerry.ml.classifier import distinct_examples
+from skerry.ml.evaluation import evaluate_classes, verify_registry
 from skerry.ml.examples import with_class_weights
 from skerry.ml.features import NamedNumbers
 from skerry.ml.registry import ModelRegistry
@@ -30,6 +31,12 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.train_logistic(_specimens(spark, data_dir), ModelRegistry.in_scratch(spark), "species")
 
 
+def logistic_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the class-balanced logistic model per species, on its own examples."""
+    examples = distinct_examples(_specimens(spark, data_dir), MEASUREMENTS, LABEL)
+    return evaluate_classes(models.fit_logistic(examples), examples).per_class().withColumnRenamed("label", LABEL)
+
+
 def photo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every photo's species, by the best of several candidate models."""
     return models.train_photos(_specimens(spark, data_dir), ModelRegistry.in_scratch(spark), "species_photo")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.text import WORD
 from skerry.ml.auto import auto_train
-from skerry.ml.classifier import Classifier
+from skerry.ml.classifier import COPIES, Classifier
 from skerry.ml.examples import SPLIT, clean_texts, with_split
 from skerry.ml.features import WordsOf
 from skerry.ml.registry import ModelRegistry
@@ -39,15 +39,18 @@ def import_notes(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def train_categories(notes: DataFrame, registry: ModelRegistry, name: str, budget: int = 3, seed: int = 0) -> DataFrame:
-    """Clean and split the notes, choose and store a text classifier, and categorise the examples with it.
+def train_text_model(
+    notes: DataFrame, registry: ModelRegistry, name: str, budget: int = 3, seed: int = 0
+) -> tuple[Classifier, DataFrame]:
+    """Clean and split the notes, then choose and store a text classifier. Returns it and the examples.
 
     Duplicates go before the split, so no test text was also trained on under the same label. How many
     rows went is stored with the model as the report ``cleaning``.
     """
     examples = pin(with_split(clean_texts(notes, "text_id", "content", "label"), "text_id", seed=seed))
+    each_counted_once = examples.withColumn(COPIES, F.lit(1))
     model = auto_train(
-        examples,
+        each_counted_once,
         WordsOf("content"),
         "label",
         registry,
@@ -57,6 +60,12 @@ def train_categories(notes: DataFrame, registry: ModelRegistry, name: str, budge
         minimum_per_label=MINIMUM_TEXTS_PER_LABEL,
         reports={"cleaning": _cleaning_report(notes, examples)},
     )
+    return model, examples
+
+
+def train_categories(notes: DataFrame, registry: ModelRegistry, name: str, budget: int = 3, seed: int = 0) -> DataFrame:
+    """Run :func:`train_text_model`, and give every example's label and split beside the model's prediction."""
+    model, examples = train_text_model(notes, registry, name, budget, seed)
     return model.predict(examples).select("text_id", "label", SPLIT, model.prediction)
 
 

@@ -13,7 +13,7 @@ from skerry.operators.custom import flat_map_values, map_values
 from skerry.operators.relational import union_all
 from skerry.operators.words import rate_sentiment
 from skerry.plans.flowers.models import MINIMUM_PHOTOS_PER_SPECIES
-from skerry.plans.notes.corpus import MINIMUM_TEXTS_PER_LABEL, categorize, train_categories
+from skerry.plans.notes.corpus import MINIMUM_TEXTS_PER_LABEL, categorize, train_text_model
 from skerry.sources.datasets import load_table
 from skerry.sources.literal import literal_table
 
@@ -65,9 +65,8 @@ def words_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the stored documents, which nobody has labelled, into the categories learnt from the notes."""
-    registry = ModelRegistry.in_scratch(spark)
-    train_categories(_notes(spark, data_dir), registry, "subjects", budget=1)
-    return categorize(load_table(spark, data_dir, "bucket_objects"), "object_id", "body", registry.load("subjects"))
+    model, _ = train_text_model(_notes(spark, data_dir), ModelRegistry.in_scratch(spark), "subjects", budget=1)
+    return categorize(load_table(spark, data_dir, "bucket_objects"), "object_id", "body", model)
 
 
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skerry.concurrency import run_concurrently
 from skerry.operators.chunk_buffer import EVENT_SCHEMA
 from skerry.operators.lookup import Lookup
-from skerry.operators.replay import replay
+from skerry.operators.replay import is_marker, replay
 from skerry.plans.audio.messages import CHUNK, END, IGNORED, REJECTED, as_events, route
 from skerry.sources.topics import MESSAGE_SCHEMA
 from skerry.streaming.runner import Pace, consume_topic
@@ -82,8 +82,9 @@ class AudioSubscriber:
     def _handle(self, messages: DataFrame, batch: int) -> None:
         routed = _route_once(messages)
         arrivals = as_events(routed)
-        senders = Lookup(arrivals.select("user_id").distinct(), ["user_id"])
-        held = pin(self.buffer.read(before=batch, matching=senders))
+        # Only a marker looks at stored chunks. Everyone else's new chunks simply replace the old ones.
+        finishing = Lookup(arrivals.where(is_marker()).select("user_id").distinct(), ["user_id"])
+        held = pin(self.buffer.read(before=batch, matching=finishing))
         outcome = replay(held.unionByName(arrivals), self._time_to_live).pinned()
         run_concurrently(
             messages.sparkSession,
@@ -93,7 +94,7 @@ class AudioSubscriber:
         )
 
     def _update_buffer(self, held: DataFrame, waiting: DataFrame, arrivals: DataFrame, batch: int) -> None:
-        """Store the difference between what the batch's senders ``held`` and what is ``waiting`` now."""
+        """Store the difference between the chunks that were ``held`` and those that are ``waiting`` now."""
         released = held.select(*_SLOT)
         now = arrivals.agg(F.max("received_us")).first()[0] if self._time_to_live is not None else None
         if now is not None:

@@ -6,9 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skerry.sources.datasets import table_path
+from skerry.ml.registry import ModelRegistry
+from skerry.plans.notes.corpus import train_text_model
+from skerry.sources.datasets import load_table, table_path
 from skerry.streaming.audio import AudioRouter, AudioSubscriber
-from skerry.streaming.runner import Pace
+from skerry.streaming.runner import Pace, read_stream
+from skerry.streaming.scoring import answer_requests
 from skerry.streaming.totals import live_punctuality, running_word_counts
 from skerry.streaming.uploads import UploadSummarizer
 from skerry.workspace import scratch_folder
@@ -60,6 +63,14 @@ def daily_carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_punctuality(spark, flights, scratch_folder(spark, "live"), _IN_STEPS).read()
 
 
+def note_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a text classifier, then answer every note, taken as a request in raw text, with its category."""
+    registry = ModelRegistry.in_scratch(spark)
+    train_text_model(load_table(spark, data_dir, "labelled_texts"), registry, "subjects", budget=1)
+    requests = read_stream(spark, table_path(data_dir, "labelled_texts"), "text_id bigint, content string", _IN_STEPS)
+    return answer_requests(requests, registry, "subjects", scratch_folder(spark, "answers"))
+
+
 def _subscriber_after_topic(
     spark: SparkSession, data_dir: str, time_to_live: timedelta | None = None
 ) -> AudioSubscriber:

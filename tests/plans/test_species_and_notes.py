@@ -1,5 +1,7 @@
 """The species and text models, by their accuracy on rows that they were not trained on."""
 
+from statistics import mean
+
 from pyspark.sql import functions as F
 
 from skerry.ml.metrics import accuracy
@@ -33,6 +35,15 @@ def test_balanced_logistic_model_is_good_on_every_species(spark, data_dir):
     assert all(1 / 3 <= probability <= 1 for probability in column_of(predictions, "predicted_prob"))
 
 
+def test_class_report_describes_the_logistic_predictions(spark, data_dir):
+    predictions = flowers.logistic_predictions(spark, data_dir).dropna()
+    precision, recall = (accuracy_by(predictions, group, "species") for group in ("predicted_species", "species"))
+    expected = [(species, precision[species], recall[species]) for species in recall]
+    expected.append(("macro", mean(precision.values()), mean(recall.values())))
+    report = flowers.logistic_class_report(spark, data_dir)
+    assert_same_rows(report.select("species", "precision_score", "recall_score"), expected)
+
+
 def test_specimens_with_unusable_measurements_stay_but_get_no_prediction(spark, odd_dir):
     predictions = flowers.logistic_predictions(spark, odd_dir).collect()
     assert len(predictions) == 90

@@ -6,12 +6,14 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 
 from skerry.ml.classifier import train
+from skerry.ml.examples import in_split, with_split
 from skerry.ml.features import WordsOf
+from skerry.ml.metrics import accuracy
 from skerry.ml.registry import ModelRegistry
 from skerry.plans.flowers.models import fit_logistic
 from skerry.sources.datasets import load_table
 from skerry.sources.literal import literal_table
-from skerry.streaming import sql
+from skerry.streaming import queries, sql
 from skerry.streaming.runner import Pace, read_stream
 from skerry.streaming.scoring import answer_requests
 from skerry.streaming.subscriptions import Subscription, delivery_totals, payload_fingerprints
@@ -97,3 +99,10 @@ def test_requests_can_be_raw_text(spark, tmp_path):
     stream = read_stream(spark, folder, "id bigint, content string")
     answers = answer_requests(stream, registry, "subjects", str(tmp_path / "out"))
     assert_same_rows(answers, [(1, "scored", "meals"), (2, "rejected", None)])
+
+
+def test_every_note_is_answered_and_held_out_ones_mostly_right(spark, data_dir):
+    notes = with_split(load_table(spark, data_dir, "labelled_texts"), "text_id")
+    answered = queries.note_categories(spark, data_dir).join(notes, "text_id")
+    assert answered.count() == notes.count()
+    assert answered.where(in_split("test")).dropna().agg(accuracy("label", "predicted_label")).first()[0] >= 0.8
