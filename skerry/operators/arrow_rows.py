@@ -29,14 +29,14 @@ def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]],
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = step(row for batch in batches for row in zip(*map(_python_values, batch.columns)))
+        results = step(row for batch in batches for row in zip(*map(python_values, batch.columns)))
         while rows := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 
 
-def _python_values(column: pa.Array) -> list:
+def python_values(column: pa.Array) -> list:
     """``to_pylist``, which wraps every value on the way, avoided for the types that NumPy converts exactly."""
     if pa.types.is_string(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()

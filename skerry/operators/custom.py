@@ -12,11 +12,13 @@ from itertools import groupby
 from operator import itemgetter
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
-from skerry.operators.arrow_rows import map_rows, ship_with_tasks
+from skerry.operators.arrow_rows import map_rows, python_values, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -27,7 +29,12 @@ def map_values(
     df: DataFrame, column: str, rule: Callable[[Any], Any], result_type: DataType | str, output: str
 ) -> DataFrame:
     """Add column ``output``: the rule's result for each value of ``column``, null for null."""
-    apply = F.udf(lambda value: None if value is None else rule(value), result_type, useArrow=True)
+    arrow_type = to_arrow_type(_data_type(result_type))
+
+    @F.arrow_udf(result_type)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([None if value is None else rule(value) for value in python_values(values)], arrow_type)
+
     return df.withColumn(output, apply(column))
 
 
@@ -40,8 +47,7 @@ def flat_map_values(
     position: str = "position",
 ) -> DataFrame:
     """Replace ``column`` by one row per value that the rule yields for it, numbered from 0."""
-    element = DataType.fromDDL(element_type) if isinstance(element_type, str) else element_type
-    listed = map_values(df, column, lambda value: list(rule(value)), ArrayType(element), "_values")
+    listed = map_values(df, column, lambda value: list(rule(value)), ArrayType(_data_type(element_type)), "_values")
     return listed.select(*df.drop(column).columns, F.posexplode("_values").alias(position, output))
 
 
@@ -71,3 +77,7 @@ def reduce_by_key(df: DataFrame, key: str, column: str, rules: Mapping[str, Call
     values = df.where(F.col(column).isNotNull()).select(key, *(F.col(column).alias(name) for name in rules))
     partial = map_rows(values, combine_unsorted, values.schema)
     return map_rows(partial.repartition(key).sortWithinPartitions(key), combine_sorted, values.schema)
+
+
+def _data_type(declared: DataType | str) -> DataType:
+    return DataType.fromDDL(declared) if isinstance(declared, str) else declared

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.text import words
 from skerry.operators.lookup import Lookup
+from skerry.workspace import pin
 
 
 def find_mentions(df: DataFrame, key: str, text: str, names: DataFrame) -> DataFrame:
@@ -31,6 +32,8 @@ def find_mentions(df: DataFrame, key: str, text: str, names: DataFrame) -> DataF
     promising = df.select(key, text).join(spans, key).withColumn("words", text_words)
     phrases = promising.select(key, F.explode(_phrases(F.col("words"), F.col("spans"))).alias("entity"))
     counted = phrases.groupBy(key, "entity").agg(F.count("*").alias("mentions"))
+    if not entities.is_broadcast:
+        counted = pin(counted)
     return entities.join(counted).select(key, "entity_type", "entity", "mentions")
 
 

@@ -33,7 +33,10 @@ class Lookup:
         self.is_broadcast = (size or 0) <= broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)``, for the join types that never add unmatched table rows."""
+        """``rows.join(table, keys, how)``, for the join types that never add unmatched table rows.
+
+        Unless the table is broadcast, ``rows`` is read twice, so pin it first if it is costly to compute.
+        """
         if how not in _JOIN_TYPES:
             raise ValueError(f"a lookup join is one of {', '.join(_JOIN_TYPES)}, not {how!r}")
         if self.is_broadcast:

@@ -6,14 +6,17 @@ weights. Weights are whole numbers, so ties fall the same way on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.text import sentences, words
 from skerry.operators.lookup import Lookup
+from skerry.workspace import pin
 
 FREQUENCY_SCHEMA = "word string, documents bigint"
 
+_MOST_COMMON_WORDS = 500_000
+
 
 def document_frequencies(df: DataFrame, text: str) -> DataFrame:
     """Per ``word``, the number of ``documents`` that hold it.
@@ -21,11 +24,18 @@ def document_frequencies(df: DataFrame, text: str) -> DataFrame:
     Words of a single document, most of any vocabulary, are implied and not listed. Every non-null
     text holds the empty word, so the greatest count is the size of the corpus.
     """
-    vocabulary = F.array_append(F.array_distinct(words(F.col(text))), "")
-    counts = df.select(F.explode(vocabulary).alias("word")).groupBy("word").agg(F.count("*").alias("documents"))
+    counts = _vocabularies(df, text).groupBy("word").agg(F.count("*").alias("documents"))
     return counts.where(F.col("documents") > 1)
 
 
+def frequencies_for(df: DataFrame, text: str, frequencies: Lookup) -> Lookup:
+    """The part of a corpus's frequencies that a few texts need, so that the rest is never shuffled."""
+    if frequencies.is_broadcast:
+        return frequencies
+    needed = Lookup(_vocabularies(df, text).distinct(), ["word"])
+    return Lookup(needed.join(frequencies.table, "left_semi"), ["word"])
+
+
 def summarize(
     df: DataFrame, key: str, text: str, max_sentences: int = 3, frequencies: Lookup | None = None
 ) -> DataFrame:
@@ -39,20 +49,10 @@ def summarize(
     if max_sentences < 1:
         raise ValueError("a summary needs at least one sentence")
     frequencies = frequencies or Lookup(document_frequencies(df, text), ["word"])
-    corpus_size = frequencies.table.agg(F.max("documents")).first()[0] or 1
-    rarity = _floor_log2(F.call_function("div", F.lit(corpus_size), F.coalesce("documents", F.lit(1))))
 
-    # Every group below lies within one text, so one shuffle by key serves them all. Texts are smaller
-    # than their words, so it comes first unless the join has to shuffle the words anyway.
+    # Every group below lies within one text, so this one shuffle of the texts serves them all.
     texts = df.select(key, text).where(F.col(key).isNotNull()).repartition(key)
-    if frequencies.is_broadcast:
-        uses = frequencies.join(_words_by_sentence(texts, key, text), "left")
-    else:
-        uses = frequencies.join(_words_by_sentence(df, key, text), "left").repartition(key)
-
-    # The commonest words weigh nothing and need not be sorted. A first word stays for its sentence's sake.
-    telling = uses.withColumn("rarity", rarity).where((F.col("rarity") > 0) | (F.col("word_no") == 0))
-    weighted = telling.withColumn("weight", F.sum("rarity").over(Window.partitionBy(key, "word")))
+    weighted = _with_weights(_words_by_sentence(texts, key, text), key, frequencies)
     scored = weighted.groupBy(key, "sentence_no", "length").agg((F.sum("weight") / F.col("length")).alias("score"))
     by_merit = F.sort_array(F.collect_list(F.struct(-F.col("score"), "sentence_no")))["sentence_no"]
     best = scored.groupBy(key).agg(F.count("*").alias("n_sentences"), F.slice(by_merit, 1, max_sentences).alias("best"))
@@ -63,12 +63,37 @@ def summarize(
     )
 
 
+def _vocabularies(df: DataFrame, text: str) -> DataFrame:
+    return df.select(F.explode(F.array_append(F.array_distinct(words(F.col(text))), "")).alias("word"))
+
+
 def _words_by_sentence(texts: DataFrame, key: str, text: str) -> DataFrame:
     """One row per word, with its ``word_no`` in the sentence and that sentence's number and ``length``."""
     numbered = texts.select(key, F.posexplode(sentences(F.col(text))).alias("sentence_no", "sentence"))
     worded = numbered.withColumn("words", words(F.col("sentence"))).withColumn("length", F.size("words"))
+    # No sentence is wordless. The outer form only keeps Spark from splitting each once more to check that.
     return worded.select(key, "sentence_no", "length", F.posexplode_outer("words").alias("word_no", "word"))
 
 
-def _floor_log2(whole_number: Column) -> Column:
-    return F.length(F.bin(whole_number)) - 1
+def _with_weights(uses: DataFrame, key: str, frequencies: Lookup) -> DataFrame:
+    """Give each use of a word its ``weight``. Weightless uses are left out, unless they open a sentence.
+
+    Of a vocabulary that is too large to broadcast, the common words still are, and they make up nearly
+    all of any text. Only the uses of the rare ones travel to the table and back.
+    """
+    totals = frequencies.table.agg(F.max("documents").alias("corpus"), F.sum("documents").alias("entries"))
+    corpus_size, entries = totals.fillna(1).first()
+    odds = F.call_function("div", F.lit(corpus_size), F.coalesce("documents", F.lit(1)))
+    rarity = F.length(F.bin(odds)) - 1
+
+    def weigh(joined: DataFrame) -> DataFrame:
+        telling = joined.withColumn("rarity", rarity).where((odds > 1) | (F.col("word_no") == 0))
+        return telling.withColumn("weight", F.sum("rarity").over(Window.partitionBy(key, "word")))
+
+    if frequencies.is_broadcast:
+        return weigh(frequencies.join(uses, "left"))
+    common = Lookup(frequencies.table.where(F.col("documents") >= entries / _MOST_COMMON_WORDS), ["word"])
+    rare_uses = pin(common.join(uses, "left_anti"))
+    # Do not partition the rare uses by key as well: Spark 4.1 can plan on the shared partitioning of a
+    # union's two sides and then lose it at run time.
+    return weigh(common.join(uses)).unionByName(weigh(frequencies.join(rare_uses, "left")))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from skerry.functions.payloads import base64_bytes, json_object, utf8_text
 from skerry.operators.lookup import Lookup
 from skerry.operators.relational import computed_once
-from skerry.operators.summaries import summarize
+from skerry.operators.summaries import frequencies_for, summarize
+from skerry.workspace import pin
 
 UPLOADS_TOPIC = "documents"
 PDF = "application/pdf"
@@ -52,7 +53,9 @@ def answer_notices(notices: DataFrame, objects: DataFrame, frequencies: Lookup,
     """
     announced = Lookup(notices.where("is_pdf").select(*_OBJECT_KEY).distinct(), _OBJECT_KEY)
     wanted = announced.join(objects, "left_semi").select(F.struct(*_OBJECT_KEY, "object_id").alias("object"), "body")
-    summaries = summarize(wanted, "object", "body", max_sentences, frequencies).select("object.*", "summary")
+    fetched = pin(wanted)
+    needed = frequencies_for(fetched, "body", frequencies)
+    summaries = summarize(fetched, "object", "body", max_sentences, needed).select("object.*", "summary")
     one_per_name = summaries.groupBy(*_OBJECT_KEY).agg(
         F.min("object_id").alias("object_id"), F.min_by("summary", "object_id").alias("summary")
     )

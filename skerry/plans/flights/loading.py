@@ -35,12 +35,15 @@ def load_monthly_files(
     paths = [folder] if year is None else find(spark, folder, f"*{year}[01][0-9]*")
     if not paths:
         raise FileNotFoundError(f"{folder} has no flight files for {year}")
-    return load_delivery(read_csv(spark, paths, RAW_FLIGHTS_SCHEMA, multiline=multiline), table)
+    return load_delivery(read_csv(spark, paths, RAW_FLIGHTS_SCHEMA, multiline=multiline), table, by_month=True)
 
 
-def load_delivery(raw: DataFrame, table: str) -> DataFrame:
-    """Store flight records, replacing the months that they hold and no others, and return the table."""
-    replace_months(with_part_month(raw, "flight_date"), table)
+def load_delivery(raw: DataFrame, table: str, *, by_month: bool = False) -> DataFrame:
+    """Store flight records, replacing the months that they hold and no others, and return the table.
+
+    Records that come grouped ``by_month`` need no shuffle to end up in few files.
+    """
+    replace_months(with_part_month(raw, "flight_date"), table, arranged=by_month)
     return raw.sparkSession.table(table)
 
 

@@ -32,17 +32,20 @@ def write_monthly(df: DataFrame, table: str, cluster_by: Sequence[str] = ()) ->
     _arranged(df, cluster_by).write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=PART_MONTH)
 
 
-def replace_months(df: DataFrame, table: str, cluster_by: Sequence[str] = ()) -> None:
+def replace_months(df: DataFrame, table: str, cluster_by: Sequence[str] = (), *, arranged: bool = False) -> None:
     """Replace the months that occur in ``df`` and leave the files of all other months untouched.
 
     The table is created if it is missing. New files are swapped in only once all are written, and a
-    run that stopped midway is repaired by running it again.
+    run that stopped midway is repaired by running it again. Rows that are ``arranged`` already, such as
+    those from monthly files, are written without a shuffle.
     """
     spark = df.sparkSession
     create_database_of(spark, table)
     if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE TABLE {qualified(table)} ({df.schema.toDDL()}) USING parquet PARTITIONED BY ({PART_MONTH})")
-    rows = _arranged(df.select(*map(quoted, spark.table(table).columns)), cluster_by)
+    rows = df.select(*map(quoted, spark.table(table).columns))
+    if not arranged:
+        rows = _arranged(rows, cluster_by)
     # insertInto ignores this option and would empty the table, and a session setting is shared by threads.
     target = f"{qualified(table)} WITH ('partitionOverwriteMode' = 'dynamic')"
     spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=rows)

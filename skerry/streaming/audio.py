@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skerry.concurrency import run_concurrently
 from skerry.operators.chunk_buffer import EVENT_SCHEMA
 from skerry.operators.lookup import Lookup
+from skerry.operators.relational import union_all
 from skerry.operators.replay import is_marker, replay
 from skerry.plans.audio.messages import CHUNK, END, IGNORED, REJECTED, as_events, route
 from skerry.sources.topics import MESSAGE_SCHEMA
@@ -95,14 +96,15 @@ class AudioSubscriber:
 
     def _update_buffer(self, held: DataFrame, waiting: DataFrame, arrivals: DataFrame, batch: int) -> None:
         """Store the difference between the chunks that were ``held`` and those that are ``waiting`` now."""
-        released = held.select(*_SLOT)
+        released = [held]
         now = arrivals.agg(F.max("received_us")).first()[0] if self._time_to_live is not None else None
         if now is not None:
             expired = F.col("received_us") < now - self._time_to_live // timedelta(microseconds=1)
             waiting = waiting.where(~expired)
-            released = released.union(self.buffer.read(before=batch).where(expired).select(*_SLOT)).distinct()
+            released.append(self.buffer.read(before=batch).where(expired))
         upserts = waiting.join(held, [*_SLOT, "seq"], "left_anti")
-        self.buffer.write(upserts, batch, deletes=released.join(waiting, _SLOT, "left_anti"))
+        deletes = union_all(chunks.join(waiting, _SLOT, "left_anti") for chunks in released)
+        self.buffer.write(upserts, batch, deletes)
 
 
 def _route_once(messages: DataFrame) -> DataFrame:

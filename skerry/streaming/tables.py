@@ -72,7 +72,7 @@ class UpsertTable:
         self._snapshots = AppendTable(spark, f"{folder}/snapshots", f"{schema}, deleted boolean")
 
     def write(self, upserts: DataFrame, batch: int, deletes: DataFrame | None = None) -> None:
-        """Store all that ``batch`` changes. A key may occur once, in ``upserts`` or in ``deletes``."""
+        """Store all that ``batch`` changes. A key in ``upserts`` occurs there once, and not in ``deletes``."""
         changes = upserts.withColumn("deleted", F.lit(False))
         if deletes is not None:
             removals = deletes.select(*self._keys, F.lit(True).alias("deleted"))

@@ -1,10 +1,13 @@
 import pytest
 
+from skerry.operators import summaries
 from skerry.operators.entities import find_mentions
 from skerry.operators.summaries import summarize
 from skerry.operators.words import count_words, rate_sentiment
+from skerry.session import BROADCAST_BYTES, using_settings
+from skerry.sources.datasets import load_table
 from skerry.sources.literal import literal_table
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def texts_of(spark, *texts):
@@ -35,6 +38,17 @@ def test_summary_reads_to_the_end_of_a_long_text(spark):
     assert summarize(corpus, "id", "text", 1).where("id = 0").first() == (0, 20_001, "Heron.")
 
 
+def test_summaries_are_the_same_if_only_the_common_words_can_be_broadcast(spark, data_dir, monkeypatch):
+    objects = load_table(spark, data_dir, "bucket_objects")
+    expected = rows_of(summarize(objects, "object_id", "body"))
+    monkeypatch.setattr(summaries, "_MOST_COMMON_WORDS", 1000)
+    with using_settings(spark, {BROADCAST_BYTES: "30000"}):
+        in_two_parts = summarize(objects, "object_id", "body")
+    assert_same_rows(in_two_parts, expected)
+    plan = physical_plan(in_two_parts)
+    assert "BroadcastHashJoin [word" in plan and "SortMergeJoin [word" in plan
+
+
 def test_summary_needs_a_sentence(spark):
     with pytest.raises(ValueError):
         summarize(texts_of(spark), "id", "text", 0)
