@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import json
+import logging
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -12,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skerry import plans
 from skerry.ml.registry import ModelRegistry
 from skerry.plans.audio.publishing import publish_recordings
 from skerry.plans.crimes import warehouse
@@ -45,6 +49,8 @@ _SPECIES_TRAINERS = {"tree": models.train_tree, "logistic": models.train_logisti
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("skerry").setLevel(logging.INFO)
     settings = {"spark.sql.catalogImplementation": "hive"} if args.uses_catalog else {}
     settings.update(setting.split("=", 1) for setting in args.conf)
     args.job(SparkSession.getActiveSession() or build_session(f"skerry {args.command}", args.master, settings), args)
@@ -110,6 +116,18 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(_ROWS_SHOWN, truncate=80)
 
 
+def _find_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every subject's ``queries`` module, as ``subject.name``."""
+    reports = {}
+    for subject in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"{plans.__name__}.{subject.name}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                reports[f"{subject.name}.{name}"] = function
+    return reports
+
+
+_REPORTS = _find_reports()
 _TABLE = _required("--table", "catalog table, as database.table")
 _MULTILINE = _optional("--multiline", "quoted fields may hold line breaks", action="store_true")
 _RESULT = _optional("--output", "new folder for the result as Parquet; without it the first rows are printed")
@@ -127,14 +145,13 @@ _RAW_FLIGHTS = _required("--input", "raw flights as Parquet")
 
 
 @_job(
-    ("name", {"help": "subject and report, such as flights.carrier_on_time"}),
+    ("name", {"help": "one of: %(choices)s", "choices": list(_REPORTS), "metavar": "SUBJECT.REPORT"}),
     _required("--data", "folder with one <table>.parquet per table"),
     _RESULT,
 )
 def report(spark: SparkSession, args: Args) -> None:
-    """Run any function of skerry.plans.<subject>.queries."""
-    subject, _, name = args.name.partition(".")
-    _deliver(getattr(importlib.import_module(f"skerry.plans.{subject}.queries"), name)(spark, args.data), args.output)
+    """Run a report over the tables of a data folder."""
+    _deliver(_REPORTS[args.name](spark, args.data), args.output)
 
 
 @_job(

@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _BASE64_TEXT = r"\A[A-Za-z0-9+/]*={0,2}\z"
 _SEAL = "_seal"
 _SEAL_TOKEN = secrets.token_hex(8)

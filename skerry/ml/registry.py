@@ -7,6 +7,7 @@ leaves the earlier model in place, and a job that is loading a model never has i
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping
@@ -21,6 +22,8 @@ from skerry.ml.features import features_from_document
 from skerry.sources.storage import create_document, find, read_document
 from skerry.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _MANIFEST = "manifest.json"
 _MODEL_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -55,6 +58,7 @@ class ModelRegistry:
             "reports": list(reports),
         }
         create_document(self.spark, f"{folder}/{_MANIFEST}", manifest)
+        logger.info("stored model %s version %d in %s", name, version, folder)
 
     def load(self, name: str, version: int | None = None) -> Classifier:
         """A stored model; by default its highest version."""

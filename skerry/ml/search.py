@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from skerry.ml.evaluation import accuracies
 from skerry.ml.examples import in_split
 from skerry.ml.features import Features
 
+logger = logging.getLogger(__name__)
+
 Measure = Callable[[Sequence[Classifier], DataFrame], Sequence[float | None]]
 
 
@@ -83,6 +86,8 @@ def search(
     with TrainingSet(examples.where(in_split("train")), features, label, classes=classes) as training:
         fitted = map_concurrently(examples.sparkSession, lambda entry: training.fit(entry.estimator()), affordable)
     scores = measure(fitted, distinct_examples(examples.where(in_split("validation")), features, label))
+    for candidate, score in zip(affordable, scores):
+        logger.info("%s scores %s on the validation rows", candidate, score)
     return [
         Trial(number, str(candidate), classifier, score)
         for number, (candidate, classifier, score) in enumerate(zip(affordable, fitted, scores), start=1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,14 +24,26 @@ ship_with_tasks(__name__)
 
 
 def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: StructType) -> DataFrame:
-    """Stream each partition through ``step`` as tuples. Only one Arrow batch is held at a time."""
+    """Stream each partition through ``step`` as tuples.
+
+    Results are passed on whenever an input batch is used up. Spark limits those batches in bytes, so
+    memory stays bounded even if single values are large.
+    """
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = step(row for batch in batches for row in zip(*map(python_values, batch.columns)))
-        while rows := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
+        batches_read = 0
+
+        def inputs() -> Iterator[tuple]:
+            nonlocal batches_read
+            for batch in batches:
+                batches_read += 1
+                yield from zip(*map(python_values, batch.columns))
+
+        for _, results in groupby(step(inputs()), lambda _: batches_read):
+            for rows in batched(results, _ROWS_PER_BATCH):
+                yield from pa.table([list(column) for column in zip(*rows)], schema=arrow_schema).to_batches()
 
     return df.mapInArrow(run, schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from skerry.functions.parsing import quoted
 from skerry.session import broadcast_bytes, hot_key_rows
 from skerry.workspace import pin
 
+logger = logging.getLogger(__name__)
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _FIELD_BYTES = 16
 _MOST_SALTED_KEYS = 100_000
@@ -31,6 +34,8 @@ class Lookup:
         self.keys = list(keys)
         self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
         self.is_broadcast = (size or 0) <= broadcast_bytes(table.sparkSession)
+        if not self.is_broadcast:
+            logger.info("the lookup table on %s has %s bytes and is shuffled, not broadcast", self.keys, size)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)``, for the join types that never add unmatched table rows.

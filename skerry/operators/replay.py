@@ -20,6 +20,7 @@ bounded by the length of the longest recording, not by the length of the log. Th
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import timedelta
@@ -34,6 +35,8 @@ from skerry.operators.relational import union_all
 from skerry.session import hot_key_rows
 from skerry.workspace import pin
 
+logger = logging.getLogger(__name__)
+
 # Segments are numbered up to 0, so that every user's final buffer is that of segment 0.
 _LAST_SEGMENT = 0
 _FIRST_HORIZON = 4096
@@ -82,6 +85,7 @@ def replay(events: DataFrame, time_to_live: timedelta | None = None) -> Replay:
         return Replay(play_segments(_as_one_segment(events), time_to_live))
 
     segments = math.ceil(busy.table.agg(F.sum("count")).first()[0] / segment_rows)
+    logger.info("cutting the events of %d busy users into %d segments", busy.row_count, segments)
     own = _cut_into_segments(busy.join(events, "left_semi"), segments, time_to_live)
 
     # High orders never affect lower ones, so chunks beyond the longest recording need not be handed
@@ -149,6 +153,7 @@ def _settle_inheritance(own: DataFrame, horizon: int, time_to_live: timedelta |
         stale = Lookup(_segments_affected(spans), SEGMENT_KEY)
         if not stale.row_count:
             return _inheritance(spans) if leftovers.where(is_marker()).isEmpty() else None
+        logger.info("playing %d segments again with a changed inheritance", stale.row_count)
         replayed = leftovers_of(stale.join(own.unionByName(_inheritance(spans)), "left_semi"))
         leftovers = pin(stale.join(leftovers, "left_anti").unionByName(replayed))
 

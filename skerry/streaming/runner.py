@@ -41,8 +41,17 @@ def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace = Pace()
 
 def run_stream(writer: DataStreamWriter, output: str, pace: Pace = Pace()) -> None:
     """Run a stream from the progress recorded in ``output``, and stop it between two batches."""
+    await_stream(start_stream(writer, output, pace), pace)
+
+
+def start_stream(writer: DataStreamWriter, output: str, pace: Pace = Pace()) -> StreamingQuery:
+    """The first half of :func:`run_stream`. The stream keeps the session settings of this moment."""
     writer = writer.option("checkpointLocation", f"{output}/_progress")
-    query = (writer.trigger(availableNow=True) if pace.seconds is None else writer).start()
+    return (writer.trigger(availableNow=True) if pace.seconds is None else writer).start()
+
+
+def await_stream(query: StreamingQuery, pace: Pace = Pace()) -> None:
+    """The second half of :func:`run_stream`. A failure of the stream is raised here."""
     try:
         query.awaitTermination(pace.seconds)
         _finish_batch(query)

@@ -15,7 +15,7 @@ from skerry.plans.flights.loading import RAW_FLIGHTS_SCHEMA
 from skerry.plans.flights.punctuality import punctuality_by
 from skerry.plans.flights.standard import standardize
 from skerry.session import using_settings
-from skerry.streaming.runner import Pace, read_stream, run_stream
+from skerry.streaming.runner import Pace, await_stream, read_stream, start_stream
 from skerry.streaming.tables import UpsertTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +30,8 @@ def keep_current(totals: DataFrame, keys: Sequence[str], output: str, pace: Pace
     spark = totals.sparkSession
     table = UpsertTable(spark, f"{output}/totals", totals.schema.toNullable().toDDL(), keys)
     with using_settings(spark, {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}):
-        run_stream(totals.writeStream.outputMode("update").foreachBatch(table.write), output, pace)
+        query = start_stream(totals.writeStream.outputMode("update").foreachBatch(table.write), output, pace)
+    await_stream(query, pace)
     return table
 
 

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.sources.catalog import create_database
+from skerry.sources.storage import absolute
 
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 
@@ -19,13 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-process session may go without that setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root is None:
-            if not _SINGLE_PROCESS_MASTER.fullmatch(context.master):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            root = tempfile.mkdtemp(prefix="skerry-")
-        context.setCheckpointDir(root)
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and not (in_use and in_use.startswith(absolute(spark, named).rstrip("/") + "/")):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not _SINGLE_PROCESS_MASTER.fullmatch(context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skerry-"))
     return context.getCheckpointDir()
 
 

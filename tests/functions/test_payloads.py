@@ -31,3 +31,8 @@ def test_anything_but_one_standard_object_is_null(spark):
     texts = ["", "null", "1", "[{}]", "{", "{'a': 1}", '{"a": NaN}', None]
     texts += ["{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":"0"}]']
     assert evaluate(spark, json_object(F.col("value"), "a: string"), "string", texts) == [None] * len(texts)
+
+
+def test_a_very_long_value_is_read_whole(spark):
+    text = F.concat(F.lit('{"a": "'), F.repeat(F.lit("x"), F.col("value")), F.lit('"}'))
+    assert evaluate(spark, F.length(json_object(text, "a: string")["a"]), "int", [25_000_000]) == [25_000_000]

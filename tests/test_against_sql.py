@@ -2,6 +2,7 @@
 
 import pytest
 
+from skerry.concurrency import map_concurrently
 from skerry.plans.audio import queries as audio
 from skerry.plans.audio import sql as audio_sql
 from skerry.plans.crimes import queries as crimes
@@ -100,11 +101,12 @@ SORTED_BY = {
 }
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result_equals_sql(spark, request, query, folder):
-    tables = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, tables), duckdb_over(tables), STATEMENTS[query])
+def test_result_equals_sql(spark, data_dir, odd_dir, empty_dir, query):
+    def compare(folder):
+        assert_matches_sql(query(spark, folder), duckdb_over(folder), STATEMENTS[query])
+
+    map_concurrently(spark, compare, [data_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize("query", SORTED_BY, ids=lambda query: query.__name__)
