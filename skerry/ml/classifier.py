@@ -58,7 +58,7 @@ class Classifier:
         classes = F.lit(list(self.classes))
         pairs = F.arrays_zip(classes.alias("label"), vector_to_array(F.col("_probabilities")).alias("prob"))
         return scored.select(
-            *df.columns,
+            *df.drop(self.prediction, f"{self.prediction}_probs").columns,
             F.when(usable, F.get(classes, F.col("_predicted").cast("int"))).alias(self.prediction),
             F.when(usable, F.slice(pairs, 1, len(self.classes))).alias(f"{self.prediction}_probs"),
         )

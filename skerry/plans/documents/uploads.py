@@ -22,6 +22,7 @@ _ENVELOPE_FIELDS = "message: struct<data: string>"
 _NOTICE_FIELDS = "bucket: string, name: string, contentType: string"
 
 _OBJECT_KEY = ("bucket_name", "object_name")
+_MOST_FILES_NAMED = 5_000
 
 
 def decode_notices(messages: DataFrame, keep: Sequence[str] = ("seq",), scheme: str = "gs") -> DataFrame:
@@ -48,22 +49,36 @@ def decode_notices(messages: DataFrame, keep: Sequence[str] = ("seq",), scheme:
 def answer_notices(notices: DataFrame, objects: DataFrame, frequencies: Lookup, max_sentences: int = 3) -> DataFrame:
     """Add ``outcome``, ``object_id`` and ``summary`` to decoded notices.
 
-    The outcome is ``malformed``, ``not_pdf``, ``not_found`` or ``summarized``. ``objects`` holds each
-    stored file's extracted text as ``body``. An object is summarised once, however often it is announced.
+    The outcome is ``malformed``, ``not_pdf``, ``not_found`` or ``summarized``. ``objects`` is a table in
+    files that holds each stored file's extracted text as ``body``. An object is summarised once, however
+    often it is announced.
     """
-    announced = Lookup(notices.where("is_pdf").select(*_OBJECT_KEY).distinct(), _OBJECT_KEY)
-    wanted = announced.join(objects, "left_semi").select(F.struct(*_OBJECT_KEY, "object_id").alias("object"), "body")
-    fetched = pin(wanted)
-    needed = frequencies_for(fetched, "body", frequencies)
-    summaries = summarize(fetched, "object", "body", max_sentences, needed).select("object.*", "summary")
-    one_per_name = summaries.groupBy(*_OBJECT_KEY).agg(
-        F.min("object_id").alias("object_id"), F.min_by("summary", "object_id").alias("summary")
-    )
+    located = _locate(notices, objects)
+    bodies = pin(_fetch(objects, located))
+    summaries = summarize(bodies, "object_id", "body", max_sentences, frequencies_for(bodies, "body", frequencies))
+    answers = located.join(summaries).select(*_OBJECT_KEY, F.lit(True).alias("is_pdf"), "object_id", "summary")
     outcome = (
         F.when(~F.col("decoded"), "malformed")
         .when(~F.col("is_pdf"), "not_pdf")
         .when(F.col("object_id").isNull(), "not_found")
         .otherwise(SUMMARIZED)
     )
-    answers = Lookup(one_per_name.withColumn("is_pdf", F.lit(True)), [*_OBJECT_KEY, "is_pdf"])
-    return answers.join(notices, "left").withColumn("outcome", outcome)
+    return Lookup(answers, [*_OBJECT_KEY, "is_pdf"]).join(notices, "left").withColumn("outcome", outcome)
+
+
+def _locate(notices: DataFrame, objects: DataFrame) -> Lookup:
+    """The id of each announced PDF and the table ``file`` that it lies in, found without reading any text."""
+    announced = Lookup(notices.where("is_pdf").select(*_OBJECT_KEY).distinct(), _OBJECT_KEY)
+    found = announced.join(objects.select(*_OBJECT_KEY, "object_id", "_metadata.file_path"), "left_semi")
+    first_of_each_name = found.groupBy(*_OBJECT_KEY).agg(
+        F.min("object_id").alias("object_id"), F.min_by("file_path", "object_id").alias("file")
+    )
+    return Lookup(first_of_each_name, ["object_id"])
+
+
+def _fetch(objects: DataFrame, located: Lookup) -> DataFrame:
+    """The texts of the located objects. A few notices open only their own files; very many scan the table."""
+    files = [file for (file,) in located.table.select("file").distinct().head(_MOST_FILES_NAMED + 1)]
+    if len(files) <= _MOST_FILES_NAMED:
+        objects = objects.where(F.col("_metadata.file_path").isin(files))
+    return located.join(objects.select("object_id", "body"), "left_semi")

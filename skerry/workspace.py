@@ -50,4 +50,5 @@ def unique_name(purpose: str) -> str:
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, fixing its rows and cutting its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # A checkpoint keeps the identities of its columns. New ones let it be joined back to its own source.
+    return df.toDF(*df.columns).checkpoint()

@@ -38,6 +38,10 @@ def test_features_are_matched_by_name(spark, model):
         model.predict(rows.drop("width"))
 
 
+def test_predicting_again_replaces_the_earlier_prediction(shapes, model):
+    assert model.predict(model.predict(shapes)).columns == model.predict(shapes).columns
+
+
 def test_features_can_come_by_position(spark, model):
     arrays = [[1.0, 9.0], [9.0, 1.0], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.inf, 1.0], None]
     requests = literal_table(spark, [(array,) for array in arrays], "instance array<double>")

@@ -19,6 +19,7 @@ from skerry.streaming.scoring import answer_requests
 from skerry.streaming.subscriptions import Subscription, delivery_totals, payload_fingerprints
 from skerry.streaming.totals import live_punctuality, running_word_counts
 from skerry.streaming.uploads import UploadSummarizer
+from tests.odd_tables import notice
 from tests.streaming.arrivals import arrive, crash_after_writing, read_table
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
@@ -81,6 +82,18 @@ def test_summaries_survive_a_crash_and_do_not_drift_as_the_corpus_grows(spark, o
     assert_matches_sql(summarizer.outcomes(), duckdb_over(odd_dir), sql.ANSWERED_NOTICES)
 
 
+def test_an_object_that_was_stored_later_in_another_file_is_found(spark, odd_dir, tmp_path):
+    stored, messages = read_table(odd_dir, "bucket_objects"), read_table(odd_dir, "topic_messages")
+    folder = tmp_path / "my objects 100%"
+    summarizer = UploadSummarizer(spark, arrive(folder, stored, files=3), str(tmp_path / "out"))
+    late = {"object_id": 99, "bucket_name": "b", "object_name": "late", "body": "Here at last."}
+    for seq in (1, 2):
+        message = {"seq": seq, "topic": "documents", "payload": notice("b", "late")}
+        summarizer.listen(arrive(tmp_path / "topic", pa.Table.from_pylist([message], messages.schema)))
+        arrive(folder, pa.Table.from_pylist([late], stored.schema))
+    assert_same_rows(summarizer.outcomes(), [(1, "not_found", None, None), (2, "summarized", 99, "Here at last.")])
+
+
 def test_requests_are_answered_once_and_bad_ones_do_not_stop_the_stream(spark, odd_dir, tmp_path):
     registry = ModelRegistry.in_scratch(spark)
     registry.save(fit_logistic(load_table(spark, odd_dir, "flowers")), "species")
