@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from skerry.functions.parsing import quoted
+from skerry.operators.relational import unused_name
 from skerry.session import broadcast_bytes, hot_key_rows
 from skerry.workspace import pin
 
@@ -58,18 +59,18 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, keys))
+    key, salts, salt = (unused_name(stem, rows, table) for stem in ("key", "salts", "salt"))
+    hot = F.broadcast(_hot_keys(rows, keys).toDF(key, salts))
 
-    def with_salt_count(df: DataFrame) -> DataFrame:
-        return df.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").fillna({"_salts": 1})
+    def with_salt(df: DataFrame, value: Column) -> DataFrame:
+        counted = df.withColumn(key, F.xxhash64(*keys)).join(hot, key, "left")
+        return counted.withColumn(salt, value).drop(key, salts)
 
+    salt_count = F.coalesce(salts, F.lit(1))
     same_key_types = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in keys}
-    salted = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    copied = with_salt_count(table.withColumns(same_key_types)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    joined = salted.drop("_key", "_salts").join(copied.drop("_key", "_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    salted = with_salt(rows, F.spark_partition_id() % salt_count)
+    copied = with_salt(table.withColumns(same_key_types), F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return salted.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -17,6 +17,15 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"missing columns: {', '.join(missing)} (the table has: {', '.join(df.columns)})")
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of ``frames`` has, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def except_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Every column but those named. Unlike ``drop``, a misspelt name is an error."""
     require_columns(df, names)

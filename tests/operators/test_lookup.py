@@ -39,3 +39,8 @@ def test_the_decision_to_broadcast_goes_by_bytes_not_rows(spark, table):
 def test_joins_that_would_repeat_salted_table_rows_are_refused(rows, table):
     with pytest.raises(ValueError, match="full"):
         Lookup(table, ["key"]).join(rows, "full")
+
+
+def test_columns_named_like_the_salt_are_left_alone(rows, table, as_if_huge):
+    named = rows.withColumns({name: F.lit(name) for name in ("_key", "_SALT", "_salts", "_salts_")})
+    assert_same_rows(Lookup(table, ["key"]).join(named), rows_of(named.join(table, "key")))
