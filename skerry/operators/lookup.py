@@ -47,18 +47,14 @@ class Lookup:
             raise ValueError(f"a lookup join is one of {', '.join(_JOIN_TYPES)}, not {how!r}")
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table, self.keys, how)
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    size = F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
-    return size
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffled join in which no key gives a task much more than ``spark.skerry.hotKeyRows`` of ``rows``.
 
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    ``rows`` is read twice, and nothing of ``table`` is ever broadcast.
+    """
     key, salts, salt = (unused_name(stem, rows, table) for stem in ("key", "salts", "salt"))
     hot = F.broadcast(_hot_keys(rows, keys).toDF(key, salts))
 
@@ -73,6 +69,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return salted.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    size = F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
+            size += F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
+    return size
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Hashes of the most frequent keys, with the number of tasks that each one needs.
 
