@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence, Sized
+from collections.abc import Iterator, Sequence, Sized
 
 import numpy as np
 
@@ -38,3 +38,9 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = N
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), dtype or values.dtype)
     sums[filled] = np.add.reduceat(values, offsets[filled], dtype=dtype)
     return sums
+
+
+def blocks_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices, each of which weighs less than ``limit`` apart from its first item."""
+    starts = run_starts(np.cumsum(weights, dtype=np.int64) // limit).tolist()
+    return map(slice, starts, [*starts[1:], len(weights)])

@@ -153,7 +153,7 @@ def _margins(rows: SparseRows, weights: np.ndarray, intercepts: np.ndarray) -> n
 
 
 def _sample_rows(usable: DataFrame, settings: LanguageSettings) -> pa.Table:
-    shares = max(1, len(few_distinct(usable, "language", _MOST_LANGUAGES)))
+    shares = max(1, len(few_distinct(usable.select("language"), _MOST_LANGUAGES)))
     max_rows, max_bytes = math.ceil(settings.sample_rows / shares), math.ceil(settings.sample_bytes / shares)
     size = F.least(F.octet_length("text"), F.lit(max_bytes // 10))
     sample = bounded_sample(usable, F.col("text"), size, max_rows, max_bytes, stratum=F.col("language"))

@@ -5,14 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skerry.llm.decontamination import with_benchmark_matches
 from skerry.llm.language_id import identify_language, train_language_model
+from skerry.llm.line_dedup import remove_repeated_runs
+from skerry.llm.mixing import Mixture, plan_mixture, repeating_weights
+from skerry.llm.quality import judge_quality
+from skerry.llm.simhash import near_duplicate_groups
+from skerry.llm.tables import constant_table, word_count
 from skerry.llm.token_counts import count_tokens
 from skerry.llm.token_store import write_token_store
 from skerry.llm.toxicity import score_toxicity, train_toxicity
+from skerry.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls, mentions_any
 from skerry.sources.datasets import load_table, load_tables
-from skerry.workspace import scratch_folder
+from skerry.workspace import pin, scratch_folder
 
 CONTEXT_TOKENS = 512
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
+URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+# Words typical of gambling, drug-selling, adult and link-farm pages.
+SPAM_TERMS = ("casino", "bets", "betting", "jackpot", "pills", "viagra", "adult", "porn", "xxx", "spam", "backlinks")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +41,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _fold(4).eqNullSafe(2).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and which items where."""
+    matched = with_benchmark_matches(*load_tables(spark, data_dir, "documents", "benchmark"))
+    return matched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and give the place, length and checksum of each as read back."""
     return store_and_verify(load_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
@@ -41,6 +59,11 @@ def store_and_verify(docs: DataFrame, folder: str) -> DataFrame:
     return fetched.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of each document, and the group of near copies that it belongs to."""
+    return near_duplicate_groups(load_table(spark, data_dir, "documents"), MAX_BIT_DISTANCE, SHINGLE_WORDS)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in bytes and in tokens, and whether it overflows the context."""
     return count_tokens(load_table(spark, data_dir, "documents")).select(
@@ -51,6 +74,38 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mixture takes of each document."""
+    sized = pin(load_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
+    planned = plan_mixture(sized, standard_mixture(sized), F.col("size"))
+    taken = F.col("size") * F.col("copies")
+    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "rate", "copies")
+
+
+def standard_mixture(docs: DataFrame) -> Mixture:
+    """Half as many words again as there are, from sources that weigh 3, 1 and 2 in turn, in two copies at most."""
+    return Mixture(repeating_weights(docs, (3, 1, 2)), budget=1.5, max_copies=2)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and the perplexity of each document, and whether the quality rules keep it."""
+    return judge_quality(load_table(spark, data_dir, "documents"))
+
+
+def texts_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that came before in the corpus, and which lines those were."""
+    cleaned = remove_repeated_runs(load_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", F.size("removed_lines").alias("n_removed_lines"), "removed_lines")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed. Pages come without labels, so templates are learned from spam terms."""
+    pages = load_table(spark, data_dir, "pages")
+    labelled = pin(pages.select("page_id", "url", mentions_any(F.col("html"), SPAM_TERMS).alias("bad")))
+    judged = judge_urls(labelled, constant_table(spark, URL_RULES, RULE_SCHEMA))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
 def _fold(folds: int) -> Column:
     """A stable number below ``folds`` for each id. A row without an id is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

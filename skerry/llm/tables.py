@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from skerry.functions.parsing import quoted
 from skerry.operators.lookup import Lookup
 from skerry.operators.relational import unused_name
 
@@ -23,6 +26,18 @@ def row_identity(key: str, *contents: str) -> Column:
     return F.struct(F.col(key).alias("key"), F.xxhash64(*contents).alias("digest"))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, where an array function would compute it per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A small table of strings and numbers that travels in the plan as a single SQL literal."""
+    fields = StructType.fromDDL(schema)
+    document = json.dumps([dict(zip(fields.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(document), ArrayType(fields))))
+
+
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     name = unused_name("fields", df)
@@ -43,12 +58,12 @@ def without_keys(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return Lookup(keys.toDF(on).distinct(), [on]).join(df.withColumn(on, key), "left_anti").drop(on)
 
 
-def few_distinct(df: DataFrame, column: str, most: int) -> list:
-    """The distinct values of a column in ascending order, null last. More than ``most`` raise ``ValueError``."""
-    distinct = df.select(F.col(quoted(column)).alias("value")).distinct()
+def few_distinct(column: DataFrame, most: int) -> list:
+    """The distinct values of a one-column table, ascending with null last. More than ``most`` are refused."""
+    distinct = column.toDF("value").distinct()
     values = [row.value for row in distinct.orderBy(F.asc_nulls_last("value")).take(most + 1)]
     if len(values) > most:
-        raise ValueError(f"column {column} has more than {most:,} distinct values")
+        raise ValueError(f"{column.columns[0]} has more than {most:,} distinct values")
     return values
 
 

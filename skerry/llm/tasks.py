@@ -84,6 +84,21 @@ def map_texts(
     return F.arrow_udf(apply, spark_type).asNondeterministic()(utf8(text), *others)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Batches that are sorted by ``key``, regrouped into tables of about ``rows`` rows that split no key."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if count >= rows and last_group:
+            yield pa.Table.from_batches([*held[:-1], batch.slice(0, last_group)])
+            held, count = [batch.slice(last_group)], len(batch) - last_group
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def struct_array(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     """Columns of equal length as one column of structs."""
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))

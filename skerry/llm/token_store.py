@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from skerry.llm import token_files
-from skerry.llm.arrays import run_starts
+from skerry.llm.arrays import blocks_by_weight
 from skerry.llm.pretokens import PIECE_SLICE_BYTES, PieceEncoder, read_tokenizer
 from skerry.llm.tables import shuffle_partitions
 from skerry.llm.tasks import PerWorker, text_slices, utf8
@@ -178,8 +178,7 @@ def _after_key(df: DataFrame, columns: str) -> str:
 
 
 def _by_token_budget(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    starts = run_starts(np.cumsum(batch["n_tokens"].to_numpy()) // _TOKENS_PER_BATCH)
-    return map(batch.slice, starts, np.diff(starts, append=len(batch)))
+    return (batch[block] for block in blocks_by_weight(batch["n_tokens"].to_numpy(), _TOKENS_PER_BATCH))
 
 
 def _one_value_per_document(ids: np.ndarray, lengths: np.ndarray, packed: bool) -> pa.Array:
