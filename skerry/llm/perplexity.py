@@ -44,7 +44,8 @@ class SortedHashArrays:
         order, bits = np.argsort(hashes), len(keys).bit_length() + 1
         self._hashes, self._values = np.append(hashes[order], ~np.uint64(0)), np.append(values[order], np.int32(0))
         self._shift = np.uint64(64 - bits)
-        self._starts = np.searchsorted(self._hashes, np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+        prefixes = np.arange(2**bits, dtype=np.uint64) << self._shift
+        self._starts = np.searchsorted(self._hashes, prefixes).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each key or 0, and the positions of the keys that are absent."""

@@ -122,5 +122,5 @@ def _safe_cuts(description: dict) -> np.ndarray:
 def _splits_into_pre_tokens(description: dict) -> bool:
     splitter = description["pre_tokenizer"] or {}
     plain_split = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    reach_out = any(token[flag] for token in description["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
+    reach_out = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in description["added_tokens"])
     return plain_split and not (splitter["add_prefix_space"] or description["normalizer"] or reach_out)

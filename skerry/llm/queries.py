@@ -22,7 +22,12 @@ from skerry.workspace import pin, scratch_folder
 CONTEXT_TOKENS = 512
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 # Words typical of gambling, drug-selling, adult and link-farm pages.
 SPAM_TERMS = ("casino", "bets", "betting", "jackpot", "pills", "viagra", "adult", "porn", "xxx", "spam", "backlinks")
 

@@ -85,7 +85,9 @@ def _encoded_lengths(encoder: PieceEncoder, pieces: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(encoder.encode_pieces(pieces))) // encoder.id_type.itemsize
 
 
-def _frequent_pieces(texts: DataFrame, encoder: PerWorker[PieceEncoder], entries: int, sample_bytes: int) -> LengthTable:
+def _frequent_pieces(
+    texts: DataFrame, encoder: PerWorker[PieceEncoder], entries: int, sample_bytes: int
+) -> LengthTable:
     """Each of a few tasks sums up its part of the sample, and the summaries are merged without a shuffle."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +96,8 @@ def _frequent_pieces(texts: DataFrame, encoder: PerWorker[PieceEncoder], entries
             for some in text_slices(batch["text"], PIECE_SLICE_BYTES):
                 cut = encoder.value.cut(some)
                 uses.update(dict(zip(cut.distinct, np.bincount(cut.uses).tolist())))
-        common = {piece: n for piece, n in uses.most_common(entries) if n > 1 and len(piece) <= LONGEST_REMEMBERED_PIECE}
+        repeated = ((piece, times) for piece, times in uses.most_common(entries) if times > 1)
+        common = {piece: times for piece, times in repeated if len(piece) <= LONGEST_REMEMBERED_PIECE}
         if common:
             pieces = np.array(list(common), object)
             hashes, lengths = _hashes(pieces).view(np.int64), _encoded_lengths(encoder.value, pieces)

@@ -59,7 +59,8 @@ class TokenStore:
             for batch in chain.from_iterable(map(_by_token_budget, batches)):
                 offsets, lengths = batch["offset"].to_numpy(), batch["n_tokens"].to_numpy()
                 with StoreFiles(folder).open(shard_name(shard)) as file:
-                    ids = _one_value_per_document(token_files.read_ids(file, id_type, offsets, lengths), lengths, packed)
+                    joined = token_files.read_ids(file, id_type, offsets, lengths)
+                ids = _one_value_per_document(joined, lengths, packed)
                 found = {"start": offsets + shard_starts.value[shard], "n_tokens": lengths, "ids": ids}
                 yield pa.record_batch({"key": batch["key"], "copy": batch["copy"], **found})
 
@@ -78,7 +79,8 @@ class TokenStore:
                         index = pa.BufferReader(file.read())
                 found, records = token_files.look_up(index, batch["name"].to_numpy(zero_copy_only=False))
                 stored = batch.filter(found)
-                place = {"shard": records["shard"], "offset": records["offset"], "n_tokens": records["n_tokens"].astype(int)}
+                lengths = records["n_tokens"].astype(np.int64)
+                place = {"shard": records["shard"], "offset": records["offset"], "n_tokens": lengths}
                 yield pa.record_batch({"key": stored["key"], "copy": stored["copy"], **place})
 
         wanted = _by_index_part(keys.select("key", F.col("copy").cast("bigint")), self.files.index_parts)
@@ -149,7 +151,8 @@ def _write_shards(
     order = [F.asc_nulls_last("key"), F.col("digest")]
     ranged = texts.withColumns({"digest": F.xxhash64("text"), "split": F.spark_partition_id()})
     ranged = ranged.repartitionByRange(shards, *order, "split").sortWithinPartitions(*order)
-    return ranged.select("key", "text").mapInArrow(write, _after_key(texts, "shard int, offset bigint, n_tokens bigint"))
+    columns = _after_key(texts, "shard int, offset bigint, n_tokens bigint")
+    return ranged.select("key", "text").mapInArrow(write, columns)
 
 
 def _write_index(numbered: DataFrame, folder: str, parts: int) -> None:

@@ -79,7 +79,8 @@ def judge_urls(
     rule = F.get(F.filter(candidates, lambda rule: F.startswith(F.col("path"), rule["path"])), 0)
     learned = F.when(F.col(leaf)["purity"] >= settings.block_purity, BLOCK).otherwise(ALLOW)
     results = {"rule": F.concat(rule["domain"], rule["path"]), "verdict": F.coalesce(rule["verdict"], learned)}
-    return judged.withColumns(results | {name: F.col(leaf)[name] for name in ("template", "purity")}).drop(candidates, leaf)
+    results |= {name: F.col(leaf)[name] for name in ("template", "purity")}
+    return judged.withColumns(results).drop(candidates, leaf)
 
 
 def mentions_any(content: Column, terms: Sequence[str]) -> Column:
@@ -101,7 +102,8 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each host that any rule covers, with those rules in order of precedence."""
     known = rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     domain = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
-    by_domain = Lookup(known.select(domain.alias("domain"), F.nvl("path", F.lit("")).alias("path"), "verdict"), ["domain"])
+    path = F.coalesce("path", F.lit(""))
+    by_domain = Lookup(known.select(domain.alias("domain"), path.alias("path"), "verdict"), ["domain"])
     most_labels = by_domain.table.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
     fitting = by_domain.join(hosts.withColumn("domain", F.explode(domains)))

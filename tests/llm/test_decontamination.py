@@ -75,9 +75,13 @@ def test_the_filter_spares_unrelated_text_the_alignment():
 def test_spans_point_into_the_original_text(spark):
     shouted = ITEMS[1].upper().replace(" ", " --\n")
     excerpt = ITEMS[2][150:420]
-    texts = [f"İß🙂 ... {ITEMS[0]}! {prose(1)} ({ITEMS[0]})", shouted, f"{prose(2)} {excerpt}", ITEMS[1][:60], ITEMS[1][60:150]]
+    twice = f"İß🙂 ... {ITEMS[0]}! {prose(1)} ({ITEMS[0]})"
+    texts = [twice, shouted, f"{prose(2)} {excerpt}", ITEMS[1][:60], ITEMS[1][60:150]]
     matched = with_benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, enumerate(ITEMS)))
-    quotes = [[(m.item_id, row.text[m.start : m.end], m.edits) for m in row.matches] for row in sorted(matched.collect())]
+    quotes = [
+        [(match.item_id, row.text[match.start : match.end], match.edits) for match in row.matches]
+        for row in sorted(matched.collect())
+    ]
     assert quotes[:2] == [[(0, ITEMS[0], 0)] * 2, [(1, shouted, 0)]] and quotes[3:] == [[], []]
     assert [item for item, _, _ in quotes[2]] == [2]
     assert "Exchange" not in physical_plan(matched)

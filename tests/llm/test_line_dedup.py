@@ -29,14 +29,16 @@ def test_winnowing_finds_every_repeated_run(spark, min_lines, min_chars):
     stock = [*"abcd" * 4, "", " \t", " a\r", "medium line", "another one", "a line that is long enough"]
     texts = ["\n".join(chance.choices(stock, k=chance.randint(1, 25))) for _ in range(60)]
     cleaned = remove_repeated_runs(documents(spark, enumerate(texts)), min_lines, min_chars)
-    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), without_any_repeated_run(texts, min_lines, min_chars))
+    expected = without_any_repeated_run(texts, min_lines, min_chars)
+    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
     assert "Python" not in physical_plan(cleaned)
 
 
 def test_a_passage_in_most_documents_stays_in_the_first_only(spark, as_if_huge):
     texts = [(key, f"Home\n{key}\n{prose('shared', 60)}\nend {key}") for key in range(300)]
     cleaned = remove_repeated_runs(documents(spark, texts))
-    assert_same_rows(cleaned.select("doc_id", "text"), [texts[0], *((key, f"Home\n{key}\nend {key}") for key in range(1, 300))])
+    later = [(key, f"Home\n{key}\nend {key}") for key in range(1, 300)]
+    assert_same_rows(cleaned.select("doc_id", "text"), [texts[0], *later])
 
 
 def test_a_very_long_text_loses_its_repeated_end(spark):

@@ -78,7 +78,8 @@ def test_sorted_hash_arrays_work_like_a_dictionary(stored, others):
 
 def test_probabilities_after_seen_and_unseen_contexts_add_up_to_one(spark):
     counted = [(0, int.from_bytes(gram), 1, 0) for gram in grams_of(prose(1, 400).encode(), 3)]
-    asked = [(model, int.from_bytes(pair) * 256 + byte, 0, 1) for model in (0, 1) for pair in (b"ka", b"!a", b"??") for byte in range(256)]
+    contexts = [(model, int.from_bytes(pair)) for model in (0, 1) for pair in (b"ka", b"!a", b"??")]
+    asked = [(model, context * 256 + byte, 0, 1) for model, context in contexts for byte in range(256)]
     grams = literal_table(spark, counted + asked, "model bigint, gram bigint, count bigint, uses bigint")
     found = gram_probabilities(grams, 3).where("uses > 0")
     totals = found.groupBy("model", F.shiftright("gram", 8)).sum("probability").collect()

@@ -117,7 +117,8 @@ def test_links_connect_what_all_pairs_would_without_listing_them(spark, distance
 
 
 def test_groups_are_those_of_comparing_all_pairs(spark, at_any_scale):
-    near = [(100 * seed + edit, f"{prose(seed, 600)} {prose(edit, edit)}".title()) for seed in range(5) for edit in range(8)]
+    edits = product(range(5), range(8))
+    near = [(100 * seed + edit, f"{prose(seed, 600)} {prose(edit, edit)}".title()) for seed, edit in edits]
     rows = [*near, *awkward_rows(), (None, prose(0, 600))]
     prints = [plain_fingerprint(row[1]) for row in rows]
     roots = smallest_reachable(prints, close_pairs(set(prints), 2))
