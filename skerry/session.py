@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.skerry.broadcastBytes"
 HOT_KEY_ROWS = "spark.skerry.hotKeyRows"
-WHOLE_FILE_BYTES = "spark.skerry.wholeFileBytes"
+MESSAGES_PER_STEP = "spark.skerry.messagesPerStep"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -40,9 +40,9 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "500000"))
 
 
-def whole_file_bytes(spark: SparkSession) -> int:
-    """The largest CSV file with multi-line records that is still left to a single task."""
-    return int(spark.conf.get(WHOLE_FILE_BYTES, str(2**30)))
+def messages_per_step(spark: SparkSession) -> int:
+    """The number of messages above which a stream's backlog is handled, and stored, in several steps."""
+    return int(spark.conf.get(MESSAGES_PER_STEP, "500000000"))
 
 
 @contextmanager

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skerry.functions.text import ordered_concat
-from skerry.operators.lookup import Lookup
-from skerry.operators.ordering import with_total_before
-from skerry.operators.relational import computed_once
-from skerry.session import whole_file_bytes
-from skerry.sources.storage import find, is_file
+from skerry.operators.relational import union_all
+from skerry.sources.storage import escape_glob, find, is_file
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and spaces belong to the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_STRICT = {**_DIALECT, "mode": "FAILFAST"}
-_LINES_INSPECTED = 200
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 _OUTPUT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
@@ -35,83 +32,78 @@ def read_csv(
 
     A record or header that does not fit ``schema`` fails the job; without a schema every column is text.
 
-    Set ``multiline`` if quoted fields hold line breaks. Spark reads each such file in a single task.
-    If one is larger than ``spark.skerry.wholeFileBytes`` and there is a schema, the files are split
-    into lines instead, and the records are put together again, at the price of a shuffle.
+    Set ``multiline`` if quoted fields may hold line breaks. A record then ends at a line end outside
+    quotes, and a quote opens a field only as its first character. Each file may use LF or CRLF. A file
+    in which a record does span lines has to keep to one of the two, and Spark reads it in a single
+    task. All other files are split as usual. Telling them apart takes one more pass over the lines.
     """
-    reader = spark.read.options(**_STRICT, recursiveFileLookup=True)
-    if multiline:
-        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        if schema and not lines.where(F.col("_metadata.file_size") > whole_file_bytes(spark)).isEmpty():
-            return _read_in_splits(lines, schema, header)
-        reader.options(multiLine=True, lineSep=_record_separator(lines))
-    return reader.csv(paths, schema, header=header, enforceSchema=False)
+
+    def read(some: str | list[str], record_end: str | None) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, mode="FAILFAST", recursiveFileLookup=True, enforceSchema=False)
+        return reader.csv(some, schema, header=header, multiLine=record_end is not None, lineSep=record_end)
+
+    groups = _files_by_record_end(spark, paths) if multiline else {}
+    if len(groups) <= 1:
+        return read(paths, next(iter(groups), None))
+    return union_all(read(files, record_end) for record_end, files in groups.items())
 
 
 def write_csv(
-    df: DataFrame, path: str, *, header: bool = True, single_file: bool = False, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    *,
+    header: bool = True,
+    single_file: bool = False,
+    partition_by: Sequence[str] = (),
+    quote_all: bool = False,
 ) -> None:
     """Write CSV files whose names sort in the order of ``df``, replacing an earlier output at ``path``.
 
     Spark's overwrite would empty any folder, so one that holds anything but such an output is refused.
     ``single_file`` sends all rows through one task, so it is only for results known to be small.
+    ``quote_all`` keeps a U+FEFF at the start of a headerless file from passing for a byte order mark.
     """
     _require_replaceable(df.sparkSession, path, partition_by)
     writer = (df.coalesce(1) if single_file else df).write.partitionBy(*partition_by)
-    writer.options(**_DIALECT).csv(path, mode="overwrite", header=header)
+    writer.options(**_DIALECT).csv(path, mode="overwrite", header=header, quoteAll=quote_all)
 
 
-def _record_separator(lines: DataFrame) -> str:
-    """The line end of a delivery: the first one outside quotes.
+def _files_by_record_end(spark: SparkSession, paths: str | list[str]) -> dict[str | None, list[str]]:
+    """The files by the line end of their first record; under None, those whose every line is a record.
 
     Left to itself the parser takes the first line end that it meets, even inside a quoted field, and
     then silently runs records together.
     """
-    quotes = 0
-    for (line,) in lines.where(F.col("_metadata.file_block_start") == 0).head(_LINES_INSPECTED):
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            return "\r\n" if line.endswith("\r") else "\n"
-    return "\n"
-
-
-def _read_in_splits(lines: DataFrame, schema: str, header: bool) -> DataFrame:
-    """Parse multi-line records from lines that were read in independent splits.
-
-    A line with an odd number of quotes is an *edge*: it opens a record of several lines, and the next
-    edge closes it. Counting the edges through a file therefore tells which record each line belongs to.
-    """
-    line, edges_before = F.col("value"), F.col("edges_before")
-    marked = lines.select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).alias("edge"),
-    )
-    counted = with_total_before(marked, "edges_before", F.col("edge"), ["place"], ["file"])
-    if header:
-        counted = _without_headers(counted, StructType.fromDDL(schema).names)
-
-    is_whole_record = (F.col("edge") == 0) & (edges_before % 2 == 0)
-    fragments = counted.where(~is_whole_record).groupBy("file", F.shiftright(edges_before, 1))
-    joined = fragments.agg(ordered_concat(F.col("place"), line, "\n").alias("value"))
-    records, text = counted.where(is_whole_record).select(line).union(joined.select(line)), _without_line_end(line)
-    parsed = records.where(text != "").select(F.from_csv(text, schema, _STRICT).alias("record"))
-    return computed_once(parsed).select("record.*")
-
-
-def _without_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    openings = lines.where(F.col("place.file_block_start") == 0).groupBy("file")
-    first_lines = openings.agg(F.min("place").alias("place"), F.min_by("value", "place").alias("header"))
-    headers = Lookup(first_lines, ["file", "place"])
-    plain_header = F.lower(F.replace(_without_line_end(F.col("header")), F.lit('"')))
-    if wrong := headers.table.where(plain_header != ",".join(names).lower()).first():
-        raise ValueError(f"the header of {wrong.file} does not conform to the schema: {wrong.header}")
-    return headers.join(lines, "left_anti")
-
-
-def _without_line_end(text: Column) -> Column:
-    return F.rtrim(text, F.lit("\r"))
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    whole = ~line.contains('"') | line.rlike(_WHOLE_RECORD)
+    plain = whole & F.instr(line, "\r").isin(0, F.length(line)) & ~line.rlike(r"\A(?!\r\z)[\x00- ]+\z")
+    crlf = line.endswith("\r")
+    surveyed = lines.groupBy(file).agg(F.bool_and(plain), F.bool_and(crlf), F.bool_or(crlf)).collect()
+
+    mixed = [name for name, by_lines, always, ever in surveyed if ever and not always and not by_lines]
+    with_crlf = _first_record_ends_in_crlf(lines.where(file.isin(mixed))) if mixed else set()
+    groups = defaultdict(list)
+    for name, by_lines, always, _ in sorted(surveyed):
+        record_end = "\r\n" if always or name in with_crlf else "\n"
+        groups[None if by_lines else record_end].append(escape_glob(unquote(name)))
+    return groups
+
+
+def _first_record_ends_in_crlf(lines: DataFrame) -> set[str]:
+    """A file's first record ends with its first line if that is whole, or else with the next that closes a quote."""
+    line = F.col("value")
+    placed = lines.select(line, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    placed = placed.toDF("value", "file", "split", "row")
+
+    def earliest(some: DataFrame, count: int) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("file").orderBy("split", "row"))
+        return some.withColumn("number", number).where(F.col("number") <= count)
+
+    closing = placed.where(F.concat(F.lit('"'), line).rlike(_WHOLE_RECORD))
+    candidates = earliest(earliest(placed, 1).union(earliest(closing, 2)).drop("number").distinct(), 2)
+    ends = earliest(candidates.where((F.col("number") == 2) | line.rlike(_WHOLE_RECORD)), 1)
+    return {file for (file,) in ends.where(line.endswith("\r")).select("file").collect()}
 
 
 def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:

@@ -12,41 +12,78 @@ from skerry.sources.csv_files import read_csv, write_csv
 from skerry.sources.detection import cast_to_detected, detect_types
 from skerry.sources.literal import literal_table
 from skerry.sources.storage import create_document, find, read_document
-from tests.support import assert_same_rows, largest_task, rows_of
+from tests.support import assert_same_rows, largest_task, physical_plan, rows_of
 
 PAIR = "a string, b string"
 
 
-def test_csv_keeps_every_value_but_empty_text(spark, tmp_path, at_any_scale):
+def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
     rows = [("a\r\nb", "y\r"), (' "x", ', "\\"), ("#c", None), (None, None), ("007", "null")]
     write_csv(literal_table(spark, [*rows, ("", "")], PAIR), str(tmp_path), header=False, single_file=True)
     assert_same_rows(read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True), [*rows, (None, None)])
 
 
-def test_csv_with_crlf_records_and_a_plain_line_feed_in_its_first_field(spark, tmp_path, at_any_scale):
+def test_csv_with_crlf_records_and_a_plain_line_feed_in_its_first_field(spark, tmp_path):
     (tmp_path / "notes.csv").write_bytes(b'"a\nb",x\r\nc,\r\n')
     assert_same_rows(read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True), [("a\nb", "x"), ("c", None)])
 
 
-def test_one_large_multi_line_file_is_read_by_many_tasks(spark, tmp_path, as_if_huge):
+def test_a_multi_line_file_of_many_splits_keeps_every_value(spark, tmp_path):
     draw = random.Random(8)
     texts = ["".join(draw.choices('ab é,"\n\r\\', k=draw.choice([1, 2, 5, 40]))) for _ in range(800)]
     rows = [*zip(texts[::2], texts[1::2]), ("longer than a split\n" * 200, "end")]
     with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("a", "b"), *rows])
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        records = read_csv(spark, str(tmp_path), PAIR, multiline=True)
+        assert_same_rows(read_csv(spark, str(tmp_path), PAIR, multiline=True), rows)
+
+
+@pytest.mark.parametrize("schema", [PAIR, None])
+def test_a_large_file_in_which_no_record_spans_lines_is_read_by_many_tasks(spark, tmp_path, schema):
+    rows = [(f'"{number}", quoted', str(number)) for number in range(400)]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_csv(spark, str(tmp_path), schema, multiline=True)
         assert_same_rows(records, rows)
-        assert largest_task(records) < len(rows) / 4
+        assert largest_task(records) < len(rows) / 4 and "Exchange" not in physical_plan(records)
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "1m"])
+@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_each_file_has_its_own_line_end_whatever_its_first_record(spark, tmp_path, line_ends, split_bytes):
+    openings = ["plain", "line\n" * 300, "line\r\n" * 300, "\nboth\r\nends\n", "\r\nboth\nends\r\n", "a\rb", '"\n"\n']
+    files = [([(opening, "home"), ("next", "meals")], line_end) for opening in openings for line_end in line_ends]
+    for number, (rows, line_end) in enumerate(files):
+        fields = [",".join(v if v.isalpha() else '"' + v.replace('"', '""') + '"' for v in row) for row in rows]
+        (tmp_path / f"{number:02d} [a] 100%.csv").write_bytes("".join(row + line_end for row in fields).encode())
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True)
+        assert_same_rows(records, [row for rows, _ in files for row in rows])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_stray_quotes_and_blank_lines_read_the_same_whether_or_not_a_record_spans_lines(spark, tmp_path, line_end):
+    lines = ['\ufeffa 5" disk,home', "", 'c 3" nail,garden', "#d, e "]
+    (tmp_path / "plain.csv").write_bytes(line_end.join(lines).encode())
+    (tmp_path / "spanning.csv").write_bytes(line_end.join([*lines, '"x\ny\r\nz",']).encode())
+    rows = [('a 5" disk', "home"), ('c 3" nail', "garden"), ("#d", " e ")]
+    records = read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True)
+    assert_same_rows(records, [*rows, *rows, ("x\ny\r\nz", None)])
+
+
+def test_a_leading_byte_order_mark_survives_in_a_quoted_value(spark, tmp_path):
+    write_csv(literal_table(spark, [("\ufeffa", None)], PAIR), str(tmp_path), header=False, quote_all=True)
+    assert rows_of(read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True)) == [("\ufeffa", None)]
 
 
-def test_a_multi_line_record_that_does_not_fit_fails_the_job(spark, tmp_path, at_any_scale):
+def test_a_multi_line_record_that_does_not_fit_fails_the_job(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('a,b\n"c\nd",e,f\n')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv(spark, str(tmp_path), PAIR, header=False, multiline=True).collect()
 
 
-def test_a_header_in_another_order_fails_the_job(spark, tmp_path, at_any_scale):
+def test_a_header_in_another_order_fails_the_job(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="does not conform to the schema"):
         read_csv(spark, str(tmp_path), PAIR, multiline=True).collect()

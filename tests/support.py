@@ -12,14 +12,13 @@ import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.session import BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES
+from skerry.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from skerry.sources.literal import literal_table
 
 # Under these settings, small tables take the paths that are meant for very large ones.
 AS_IF_HUGE = {
     BROADCAST_BYTES: "-1",
     HOT_KEY_ROWS: "60",
-    WHOLE_FILE_BYTES: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -29,6 +28,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 
 def data_folder(name: str) -> str:
     """One of the data folders below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
