@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 
 from pyspark.sql import Column
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _BASE64_TEXT = r"\A[A-Za-z0-9+/]*={0,2}\z"
+# The tokens of JSON, as RFC 8259 has them.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[ \t\r\n,}])"
+_COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
 _SEAL = "_seal"
 _SEAL_TOKEN = secrets.token_hex(8)
 
@@ -27,11 +32,23 @@ def base64_bytes(text: Column) -> Column:
 def json_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` (``"a: string, b: string"``), or null unless the text is one JSON object.
 
+    A bare number is read as the very text that was sent.
+
     ``from_json`` alone stops after the first value, so it overlooks trailing bytes, and it reports
     broken JSON the same way as missing keys. The text is therefore parsed as the first element of a
     list whose second element holds a token that no sender knows. The parser reaches that seal only if
     exactly one complete object stands before it.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"{_SEAL_TOKEN}"}}]'))
+    sealed = F.concat(F.lit("["), _with_numbers_quoted(text, fields), F.lit(f',{{"{_SEAL}":"{_SEAL_TOKEN}"}}]'))
     parsed = F.from_json(sealed, f"array<struct<{fields}, {_SEAL}: string>>", _STANDARD_JSON)
     return F.get(parsed, F.when(F.get(parsed, 1)[_SEAL] == _SEAL_TOKEN, 0)).dropFields(_SEAL)
+
+
+def _with_numbers_quoted(text: Column, fields: str) -> Column:
+    """Quote the bare numbers that text fields would be read from. The parser would turn ``1.50`` into ``1.5``.
+
+    The pattern steps over whole strings, and takes only valid numbers, so broken JSON stays broken.
+    """
+    names = "|".join(re.findall(r"(\w+): string", fields))
+    key = rf'(?:"(?:{names})"|(?="\w*+\\u){_STRING}){_COLON}'
+    return F.regexp_replace(text, rf'\G((?:[^"]++|(?!{key}{_NUMBER}){_STRING})*+{key})({_NUMBER})', '$1"$2"')

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from skerry.functions.payloads import base64_bytes, json_object, utf8_text
-from tests.support import evaluate
+from skerry.plans.audio.messages import route
+from skerry.sources.literal import literal_table
+from tests.support import evaluate, physical_plan, rows_of
 
 
 def test_utf8_text(spark):
@@ -33,6 +35,26 @@ def test_anything_but_one_standard_object_is_null(spark):
     assert evaluate(spark, json_object(F.col("value"), "a: string"), "string", texts) == [None] * len(texts)
 
 
+def test_bare_numbers_are_read_as_they_were_sent(spark):
+    numbers = ["1.50", "1e2", "-0", "-0.0", "1E+02", "0.12345678901234567890123", "1e999", "9" * 2000]
+    objects = {f'{{"b": 1.0, "a" :\n{number} }}': (number,) for number in numbers}
+    objects[r'{"\u0061":1.50}'] = ("1.50",)
+    objects[r'{"b": "\\", "a": 2.0, "a": "\"a\": 1.50,"}'] = ('"a": 1.50,',)
+    objects |= dict.fromkeys(f'{{"a": {number}}}' for number in ("01", "1.", "+1", "1e", "1.5x", "1 2", "-"))
+    assert evaluate(spark, json_object(F.col("value"), "a: string"), "string", objects) == list(objects.values())
+
+
+def test_routing_keeps_numeric_users_apart_and_rejects_a_signed_order(spark):
+    sent = [("1.50", "0", "1e2"), ("1.5", "7", "0.10"), ('"u"', "-0", '"x"'), ('"u"', "1e0", '"x"')]
+    payloads = ['{"userId":%s,"type":"audioChunk","order":%s,"data":%s}' % fields for fields in sent]
+    messages = literal_table(spark, [("audio", text.encode()) for text in payloads], "topic string, payload binary")
+    routed = route(messages)
+    rejected = ("bad_order", None, None, None)
+    found = rows_of(routed, "reason", "user_id", "chunk_order", "chunk_data")
+    assert found == [(None, "1.50", 0, "1e2"), (None, "1.5", 7, "0.10"), rejected, rejected]
+    assert "Python" not in physical_plan(routed)
+
+
 def test_a_very_long_value_is_read_whole(spark):
     text = F.concat(F.lit('{"a": "'), F.repeat(F.lit("x"), F.col("value")), F.lit('"}'))
     assert evaluate(spark, F.length(json_object(text, "a: string")["a"]), "int", [25_000_000]) == [25_000_000]
