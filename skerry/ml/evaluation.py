@@ -48,6 +48,22 @@ def evaluate_classes(classifier: Classifier, examples: DataFrame) -> ClassEvalua
     return ClassEvaluation(pin(confusion_matrix(_outcomes(classifier, examples), *_PAIR, copies=COPIES)))
 
 
+def evaluate_stored(
+    registry: ModelRegistry, name: str, examples: DataFrame, output: str, version: int | None = None
+) -> ClassEvaluation:
+    """Measure a stored model on any labelled table, and write its three reports below the new folder ``output``.
+
+    Features and label are found by name. A label that the model never saw is a wrong prediction, and a
+    class that it knows is reported even if the table has none of it.
+    """
+    model = registry.load(name, version)
+    outcomes = _outcomes(model, examples)
+    evaluation = ClassEvaluation(pin(confusion_matrix(outcomes, *_PAIR, model.classes, COPIES)))
+    reports = evaluation.reports()
+    map_concurrently(registry.spark, lambda title: reports[title].write.parquet(f"{output}/{title}"), reports)
+    return evaluation
+
+
 def evaluate_binary(classifier: Classifier, examples: DataFrame, positive: str) -> DataFrame:
     """One row: ``examples``, accuracy, precision, recall, F1, ``roc_auc`` and ``log_loss``."""
     spark, scored = examples.sparkSession, pin(_outcomes(classifier, examples, positive))

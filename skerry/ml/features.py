@@ -86,13 +86,12 @@ class NumberArray(Features):
 class WordsOf(Features):
     """Which words a whole text holds.
 
-    The vocabulary is part of the model and must not grow with the corpus. It has the words found in at
-    least ``least_share`` of the training texts, and of those at most the ``vocabulary_size`` commonest.
+    Every word counts, however rare. Words are hashed into ``buckets``, which bounds the model at any
+    size of corpus, and the model has a weight for each bucket that a training text has filled.
     """
 
     name: str
-    vocabulary_size: int = 2**18
-    least_share: float = 1e-4
+    buckets: int = 2**20
 
     @property
     def columns(self) -> list[str]:
@@ -102,11 +101,12 @@ class WordsOf(Features):
         return F.col(self.name).isNotNull()
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(_WORDS, F.array_distinct(words(F.coalesce(self.name, F.lit("")))))
+        text_words = words(F.coalesce(self.name, F.lit("")))
+        buckets = F.transform(text_words, lambda word: F.pmod(F.xxhash64(word), F.lit(self.buckets)))
+        return df.withColumn(_WORDS, F.array_distinct(buckets).cast("array<string>"))
 
     def fit_encoders(self, prepared: DataFrame) -> list[Transformer]:
-        limits = {"vocabSize": self.vocabulary_size, "minDF": self.least_share}
-        return [CountVectorizer(inputCol=_WORDS, outputCol=VECTOR, **limits).fit(prepared)]
+        return [CountVectorizer(inputCol=_WORDS, outputCol=VECTOR, vocabSize=self.buckets).fit(prepared)]
 
 
 def features_from_document(document: dict[str, Any]) -> Features:

@@ -59,19 +59,22 @@ def confusion_matrix(
     return outcomes.unionByName(empty_cells).groupBy("actual", "predicted").agg(F.sum("rows").alias("rows"))
 
 
+def class_scores(confusion: DataFrame) -> DataFrame:
+    """From a :func:`confusion_matrix`, per ``label``: ``support``, ``predicted``, ``correct`` and the three scores."""
+    rows, nothing = F.col("rows"), F.lit(0).cast("bigint")
+    right = F.when(F.col("actual") == F.col("predicted"), rows).otherwise(nothing)
+    sides = F.stack(F.lit(2), "actual", rows, nothing, right, "predicted", nothing, rows, nothing)
+    counts = ("support", "predicted", "correct")
+    totals = confusion.select(sides.alias("label", *counts)).groupBy("label").sum(*counts).toDF("label", *counts)
+    return totals.select("*", *_scores(F.col("correct"), F.col("predicted"), F.col("support")))
+
+
 def class_report(confusion: DataFrame) -> DataFrame:
     """From a :func:`confusion_matrix`: ``support``, precision, recall and F1 per ``label``.
 
     One more row, labelled ``macro``, has the total support and the plain mean of each score.
     """
-    rows, nothing = F.col("rows"), F.lit(0).cast("bigint")
-    right = F.when(F.col("actual") == F.col("predicted"), rows).otherwise(nothing)
-    sides = F.stack(F.lit(2), "actual", rows, nothing, right, "predicted", nothing, rows, nothing)
-    per_class = (
-        confusion.select(sides.alias("label", "members", "called", "right"))
-        .groupBy("label")
-        .agg(F.sum("members").alias("support"), *_scores(F.sum("right"), F.sum("called"), F.sum("members")))
-    )
+    per_class = class_scores(confusion)
     title = F.when(F.grouping("label") == 1, MACRO).otherwise(F.col("label"))
     with_macro = per_class.rollup("label").agg(title.alias("title"), F.sum("support"), *map(F.avg, SCORES))
     return with_macro.drop("label").toDF("label", "support", *SCORES)

@@ -80,8 +80,8 @@ def search(
 
     The fits share one encoded training set and run side by side. The ``test`` split is never read.
     """
-    if budget < 1:
-        raise ValueError("the budget must allow at least one fit")
+    if not 1 <= budget <= len(candidates):
+        raise ValueError(f"the budget must allow at least one fit, and there are only {len(candidates)} candidates")
     affordable = candidates[:budget]
     with TrainingSet(examples.where(in_split("train")), features, label, classes=classes) as training:
         fitted = map_concurrently(examples.sparkSession, lambda entry: training.fit(entry.estimator()), affordable)

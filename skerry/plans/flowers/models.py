@@ -19,8 +19,8 @@ MEASUREMENTS = NamedNumbers(("sepal_length", "sepal_width", "petal_length", "pet
 PHOTO = NumberArray("photo_vector", 16)
 MINIMUM_PHOTOS_PER_SPECIES = 100
 
-# MLlib allows no deeper tree. The bins outnumber the values that a length in tenths of a centimetre takes.
-_UNPRUNED_TREE = {"maxDepth": 30, "maxBins": 128}
+# MLlib allows no deeper tree.
+_GREATEST_DEPTH = 30
 
 
 def identified(specimens: DataFrame) -> DataFrame:
@@ -34,12 +34,16 @@ def fit_logistic(specimens: DataFrame, features: NamedNumbers = MEASUREMENTS, *,
 
 
 def train_tree(
-    specimens: DataFrame, registry: ModelRegistry, name: str, train_share: float = 0.2, seed: int = 0
+    specimens: DataFrame, registry: ModelRegistry, name: str, train_share: float = 0.2, seed: int = 0, bins: int = 128
 ) -> DataFrame:
-    """Grow an unpruned tree on part of the identified specimens, test it on the rest, and predict them all."""
+    """Grow an unpruned tree on part of the identified specimens, test it on the rest, and predict them all.
+
+    The tree can cut a feature in fewer than ``bins`` places, and is at most 30 levels deep. The default
+    outnumbers the values of a length in tenths of a centimetre; raise it for finer measurements.
+    """
     examples = with_split(identified(specimens), "flower_id", {"train": train_share, "test": 1 - train_share}, seed)
     distinct = distinct_examples(examples, MEASUREMENTS, LABEL, keep=[SPLIT])
-    learner = DecisionTreeClassifier(**_UNPRUNED_TREE, seed=seed)
+    learner = DecisionTreeClassifier(maxDepth=_GREATEST_DEPTH, maxBins=bins, seed=seed)
     tree = train(distinct.where(in_split("train")), MEASUREMENTS, LABEL, learner)
     tested = evaluate_classes(tree, distinct.where(in_split("test")))
     registry.save(tree, name, version=1, reports={"accuracy": tested.overall()})

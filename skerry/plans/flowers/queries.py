@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skerry.concurrency import map_concurrently
+from skerry.functions.numbers import ratio_or_zero
 from skerry.ml.classifier import distinct_examples
-from skerry.ml.evaluation import evaluate_classes, verify_registry
+from skerry.ml.evaluation import evaluate_classes, evaluate_stored, verify_registry
 from skerry.ml.examples import with_class_weights
 from skerry.ml.features import NamedNumbers
+from skerry.ml.metrics import class_scores
 from skerry.ml.registry import ModelRegistry
 from skerry.plans.flowers import models
 from skerry.plans.flowers.models import LABEL, MEASUREMENTS
 from skerry.sources.datasets import load_table
+from skerry.workspace import scratch_folder
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +41,16 @@ def logistic_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_classes(models.fit_logistic(examples), examples).per_class().withColumnRenamed("label", LABEL)
 
 
+def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a model of the specimens without a photo, then load it and measure it, by species, on all others."""
+    examples, registry = models.identified(_specimens(spark, data_dir)), ModelRegistry.in_scratch(spark)
+    has_photo = F.col("photo_vector").isNotNull()
+    registry.save(models.fit_logistic(examples.where(~has_photo), balanced=False), "species")
+    tested = evaluate_stored(registry, "species", examples.where(has_photo), scratch_folder(spark, "evaluation"))
+    scores = class_scores(tested.confusion).withColumnRenamed("label", LABEL)
+    return scores.withColumn("accuracy", scores.select(ratio_or_zero(F.sum("correct"), F.sum("support"))).scalar())
+
+
 def photo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every photo's species, by the best of several candidate models."""
     return models.train_photos(_specimens(spark, data_dir), ModelRegistry.in_scratch(spark), "species_photo")

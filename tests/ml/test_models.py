@@ -1,14 +1,15 @@
 import math
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.sql import functions as F
 
 from skerry.ml.classifier import TooFewExamples, train
-from skerry.ml.features import NamedNumbers
+from skerry.ml.evaluation import evaluate_stored
+from skerry.ml.features import NamedNumbers, WordsOf
 from skerry.ml.linear import WEIGHTS_SCHEMA, model_weights, predict_with_weights
 from skerry.ml.registry import ModelNotFound, ModelRegistry
-from skerry.ml.search import Trial, best_trial
+from skerry.ml.search import NUMERIC_CANDIDATES, Trial, best_trial, search
 from skerry.sources.literal import literal_table
 from tests.support import column_of, rows_of
 
@@ -115,3 +116,29 @@ def test_a_save_that_fails_leaves_the_earlier_model(spark, model, tmp_path):
 def test_a_model_name_cannot_leave_the_registry(spark, model, tmp_path):
     with pytest.raises(ValueError, match="model name"):
         ModelRegistry(spark, str(tmp_path)).save(model, "../elsewhere")
+
+
+def test_a_word_seen_once_in_a_large_table_reaches_the_model(spark):
+    content, label = "if(id = 0, 'zither', concat('note ', id))", "if(id % 2 = 0, 'music', 'other')"
+    notes = spark.range(-1, 24_000).selectExpr(f"{content} AS content", f"{label} AS label")
+    model = train(notes, WordsOf("content"), "label", NaiveBayes())
+    asked = literal_table(spark, [("zither",), ("unheard",)], "content string")
+    assert column_of(model.predict(asked), model.prediction) == ["music", "other"]
+
+
+def test_a_budget_beyond_the_candidates_is_refused(shapes):
+    with pytest.raises(ValueError, match="only 8 candidates"):
+        search(shapes, BOTH, "shape", NUMERIC_CANDIDATES, budget=9)
+
+
+def test_a_stored_model_is_measured_on_another_table_with_a_new_label(spark, model, tmp_path):
+    registry = ModelRegistry.in_scratch(spark)
+    registry.save(model, "shapes")
+    rows = [("flat", 1.0, 8.0), ("flat", 1.0, 8.0), ("round", 1.0, 9.0), (None, 1.0, 1.0)]
+    table = literal_table(spark, rows, "shape string, height double, width double")
+    evaluate_stored(registry, "shapes", table, str(tmp_path))
+    report = sorted(rows_of(spark.read.parquet(f"{tmp_path}/class_report"), "label", "support", "recall_score"))
+    assert report == [("flat", 2, 1.0), ("macro", 3, 1 / 3), ("round", 1, 0.0), ("tall", 0, 0.0)]
+    assert spark.read.parquet(f"{tmp_path}/accuracy").first() == (3, 2 / 3)
+    with pytest.raises(ValueError, match="missing columns: width"):
+        evaluate_stored(registry, "shapes", table.drop("width"), f"{tmp_path}/again")
