@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.dates import month_number_of
 from skerry.functions.parsing import clock_hour
-from skerry.plans.flights.loading import load_monthly_files
+from skerry.plans.flights.loading import reload_all_files
 from skerry.plans.flights.punctuality import ROUTE, TALLIES, add_up, punctuality_under, tally, with_rates
 from skerry.plans.flights.standard import publish_standard_view, punctuality
 from skerry.sources.catalog import replace_table
@@ -82,9 +82,9 @@ def build_dashboard(spark: SparkSession, folder: str, database: str, *, multilin
     """Go from the monthly CSV files in ``folder`` to the stored chart numbers, and return those.
 
     Leaves the table ``flights_raw``, the view ``flights`` and the table ``dashboard`` in ``database``.
-    A rerun replaces the delivered months, the view and the numbers.
+    A rerun replaces all three whole, so months that are no longer delivered leave the charts.
     """
-    load_monthly_files(spark, folder, f"{database}.flights_raw", multiline=multiline)
-    flights = publish_standard_view(spark, f"{database}.flights_raw", f"{database}.flights", keep=[PART_MONTH])
+    reload_all_files(spark, folder, f"{database}.flights_raw", multiline=multiline)
+    flights = publish_standard_view(spark, f"{database}.flights_raw", f"{database}.flights")
     replace_table(chart_figures(flights), f"{database}.dashboard")
     return spark.table(f"{database}.dashboard")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skerry.sources.catalog import replace_table
 from skerry.sources.csv_files import read_csv
 from skerry.sources.detection import cast_to_detected, detect_types
-from skerry.sources.monthly import replace_months, with_part_month
+from skerry.sources.monthly import replace_months, with_part_month, write_monthly
 from skerry.sources.storage import find
 from skerry.workspace import pin
 
@@ -38,6 +38,12 @@ def load_monthly_files(
     return load_delivery(read_csv(spark, paths, RAW_FLIGHTS_SCHEMA, multiline=multiline), table, by_month=True)
 
 
+def reload_all_files(spark: SparkSession, folder: str, table: str, *, multiline: bool = False) -> None:
+    """Make a table partitioned by month hold the CSV files in ``folder`` and nothing else."""
+    raw = read_csv(spark, folder, RAW_FLIGHTS_SCHEMA, multiline=multiline)
+    write_monthly(with_part_month(raw, "flight_date"), table, arranged=True)
+
+
 def load_delivery(raw: DataFrame, table: str, *, by_month: bool = False) -> DataFrame:
     """Store flight records, replacing the months that they hold and no others, and return the table.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.parsing import decimal_number_sql, flag_sql, quoted
 from skerry.sources.catalog import qualified, replace_view
+from skerry.sources.monthly import PART_MONTH
 
 LATE_FROM_MINUTES = 15
 
@@ -16,29 +17,29 @@ LATE_FROM_MINUTES = 15
 def standardize(raw: DataFrame, *, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Raw flight records under the standard names and types, followed by the columns in ``keep``.
 
-    Text that is no number becomes null, or fails the query if ``strict``.
+    Text that is no number becomes null, or fails the query if ``strict``. The ``part_month`` of a monthly
+    table is always kept, so that filters on dates can skip months.
     """
-    return raw.selectExpr(*_standard_columns(strict, keep))
+    return raw.selectExpr(*_standard_columns(raw, strict, keep))
 
 
 def publish_standard_view(
     spark: SparkSession, raw_table: str, view: str, *, strict: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Create or replace :func:`standardize` as a lasting view. It copies nothing and follows the table.
-
-    Over a monthly table, keep ``part_month`` so that filters on the view can skip months.
-    """
-    replace_view(spark, view, f"SELECT {', '.join(_standard_columns(strict, keep))} FROM {qualified(raw_table)}")
+    """Create or replace :func:`standardize` as a lasting view. It copies nothing and follows the table."""
+    columns = _standard_columns(spark.table(qualified(raw_table)), strict, keep)
+    replace_view(spark, view, f"SELECT {', '.join(columns)} FROM {qualified(raw_table)}")
     return spark.table(view)
 
 
-def _standard_columns(strict: bool, keep: Sequence[str]) -> list[str]:
+def _standard_columns(raw: DataFrame, strict: bool, keep: Sequence[str]) -> list[str]:
     def number(name: str) -> str:
         return f"{decimal_number_sql(name, strict)} AS {name}"
 
     def flag(name: str) -> str:
         return f"{flag_sql(name)} AS {name}"
 
+    month = [PART_MONTH] if PART_MONTH in raw.columns and PART_MONTH not in keep else []
     return [
         "flight_id",
         "flight_date AS fl_date",
@@ -61,6 +62,7 @@ def _standard_columns(strict: bool, keep: Sequence[str]) -> list[str]:
         flag("diverted"),
         number("distance"),
         *map(quoted, keep),
+        *month,
     ]
 
 

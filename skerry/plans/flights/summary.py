@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.dates import month_number
 from skerry.plans.flights.punctuality import punctuality_by
-from skerry.sources.monthly import PART_MONTH, replace_months, with_part_month, write_monthly
+from skerry.sources.monthly import PART_MONTH, in_months, replace_months, with_part_month, write_monthly
 
 
 def store_monthly_summary(flights: DataFrame, table: str) -> None:
@@ -19,13 +19,10 @@ def refresh_monthly_summary(flights: DataFrame, arrivals: DataFrame, table: str)
     """Bring the summary up to date after ``arrivals`` have been added to ``flights``.
 
     The months that got new rows are summarised afresh, not incremented, so a repeated refresh changes
-    nothing. If ``flights`` is a monthly table, only those months are read.
+    nothing. Only those months are read, as far as the layout of ``flights`` allows.
     """
     months = [month for (month,) in arrivals.select(month_number(F.col("fl_date"))).distinct().collect()]
-    changed = F.col(PART_MONTH).isin([month for month in months if month is not None])
-    if None in months:
-        changed |= F.col(PART_MONTH).isNull()
-    replace_months(_summarize(_with_month(flights).where(changed)), table)
+    replace_months(_summarize(_with_month(in_months(flights, "fl_date", months))), table)
 
 
 def _with_month(flights: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skerry.operators.relational import counts_with_total
 from skerry.plans.trips import reports
-from skerry.sources.datasets import load_table
+from skerry.sources.catalog import register_parquet
+from skerry.sources.datasets import load_table, table_path
+from skerry.sources.monthly import save_query
+from skerry.workspace import scratch_database
 
 
 def trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +44,22 @@ def station_opening_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.station_openings(_trips(spark, data_dir))
 
 
+def station_installation_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day and year in which every station was installed."""
+    return reports.installation_years(load_table(spark, data_dir, "bike_stations"))
+
+
+def trip_minutes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a SQL query over the trips as a table partitioned by month and clustered by station and kind of user."""
+    database = scratch_database(spark, "trips")
+    register_parquet(spark, f"{database}.bike_trips", table_path(data_dir, "bike_trips"))
+    query = f"""
+        SELECT bikeid, starttime, start_station_name, usertype, tripduration / 60 AS duration_trip_minutes
+        FROM {database}.bike_trips WHERE tripduration IS NOT NULL
+    """
+    return save_query(spark, query, f"{database}.trip_minutes", "starttime", ["start_station_name", "usertype"])
+
+
 def riding_time_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and longest trip duration per start station, through caller-written reducers."""
     return reports.riding_time_by_station(_trips(spark, data_dir))

@@ -53,6 +53,11 @@ def station_openings(trips: DataFrame) -> DataFrame:
     return stations.agg(first_day.alias("first_used_on"), F.year(first_day).alias("opening_year"))
 
 
+def installation_years(stations: DataFrame) -> DataFrame:
+    """Each station with the year of its installation date; null if that is unknown."""
+    return stations.withColumn("installation_year", F.year("installation_date"))
+
+
 def riding_time_by_station(trips: DataFrame) -> DataFrame:
     """The total and the longest duration per start station, computed with plain Python rules."""
     rules = {"total_seconds": operator.add, "longest_seconds": max}

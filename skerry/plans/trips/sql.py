@@ -37,6 +37,16 @@ SELECT station_id, CAST(min(visited_at) AS DATE) AS first_used_on,
 FROM visits WHERE station_id IS NOT NULL GROUP BY 1
 """
 
+STATION_INSTALLATION_YEARS = """
+SELECT *, CAST(year(installation_date) AS INTEGER) AS installation_year FROM bike_stations
+"""
+
+TRIP_MINUTES_WITH_MONTH = """
+SELECT bikeid, starttime, start_station_name, usertype, tripduration / 60 AS duration_trip_minutes,
+       CAST(strftime(starttime, '%Y%m') AS INTEGER) AS part_month
+FROM bike_trips WHERE tripduration IS NOT NULL
+"""
+
 RIDING_TIME_BY_STATION = """
 SELECT start_station_id, CAST(sum(tripduration) AS BIGINT) AS total_seconds, max(tripduration) AS longest_seconds
 FROM bike_trips WHERE tripduration IS NOT NULL GROUP BY 1

@@ -6,15 +6,18 @@ null for undated rows) and the lookups here add a predicate on it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 from skerry.functions.dates import month_number, month_number_of, utc_date
 from skerry.functions.parsing import quoted
+from skerry.operators.relational import require_columns, unused_name
 from skerry.sources.catalog import create_database_of, qualified
 
 PART_MONTH = "part_month"
@@ -22,14 +25,30 @@ PART_MONTH = "part_month"
 
 def with_part_month(df: DataFrame, time_column: str) -> DataFrame:
     """Add the partition column. Timestamps that carry a zone are placed by their month in UTC."""
-    moment = F.col(time_column)
+    moment = F.col(quoted(time_column))
     return df.withColumn(PART_MONTH, month_number(utc_date(moment) if _has_zone(df, time_column) else moment))
 
 
-def write_monthly(df: DataFrame, table: str, cluster_by: Sequence[str] = ()) -> None:
+def write_monthly(df: DataFrame, table: str, cluster_by: Sequence[str] = (), *, arranged: bool = False) -> None:
     """Store rows that have ``part_month`` as a partitioned table, replacing an earlier table whole."""
     create_database_of(df.sparkSession, table)
-    _arranged(df, cluster_by).write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=PART_MONTH)
+    rows = df if arranged else _arranged(df, cluster_by)
+    rows.write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=PART_MONTH)
+
+
+def save_query(
+    spark: SparkSession, query: str, table: str, time_column: str, cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store the result of any SQL query as a monthly table, replacing an earlier one, and return that table.
+
+    Nothing is written if a named column is missing, or if ``time_column`` is no date or timestamp.
+    """
+    result = spark.sql(query)
+    require_columns(result, [time_column, *cluster_by])
+    if not isinstance(_type_of(result, time_column), (DateType, TimestampType, TimestampNTZType)):
+        raise TypeError(f"{time_column} is no date or timestamp")
+    write_monthly(with_part_month(result, time_column), table, cluster_by)
+    return spark.table(table)
 
 
 def replace_months(df: DataFrame, table: str, cluster_by: Sequence[str] = (), *, arranged: bool = False) -> None:
@@ -81,8 +100,26 @@ def rows_at(df: DataFrame, time_column: str, instant: datetime, **equal_to: obje
     return matches
 
 
+def in_months(df: DataFrame, date_column: str, months: Iterable[int | None]) -> DataFrame:
+    """The rows of some months, None being the undated ones, by a filter that reaches the scan of any table."""
+
+    def within(month: int | None) -> Column:
+        if PART_MONTH in df.columns:
+            return F.col(PART_MONTH).eqNullSafe(month)
+        if month is None:
+            return F.col(date_column).isNull()
+        first = date(*divmod(month, 100), 1)
+        return F.col(date_column).between(first, F.last_day(F.lit(first)))
+
+    return df.where(reduce(or_, map(within, months), F.lit(False)))
+
+
+def _type_of(df: DataFrame, column: str) -> DataType:
+    return df.select(quoted(column)).schema[0].dataType
+
+
 def _has_zone(df: DataFrame, time_column: str) -> bool:
-    return isinstance(df.schema[time_column].dataType, TimestampType)
+    return isinstance(_type_of(df, time_column), TimestampType)
 
 
 def _arranged(df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
@@ -92,5 +129,6 @@ def _arranged(df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
     """
     if not cluster_by:
         return df.hint("rebalance", PART_MONTH)
-    ranged = df.withColumn("_split", F.spark_partition_id()).repartitionByRange(PART_MONTH, *cluster_by, "_split")
-    return ranged.drop("_split").sortWithinPartitions(PART_MONTH, *cluster_by)
+    order, split = [PART_MONTH, *map(quoted, cluster_by)], unused_name("split", df)
+    ranged = df.withColumn(split, F.spark_partition_id()).repartitionByRange(*order, split)
+    return ranged.drop(split).sortWithinPartitions(*order)

@@ -179,6 +179,7 @@ def _tables() -> dict[str, list]:
     return {
         "flights_raw": _flights(),
         "bike_trips": _trips(),
+        "bike_stations": [(1, "A at B", date(2012, 2, 29)), (2, "", date(2008, 12, 31)), (3, None, None)],
         "crimes": _crimes(),
         **_staff(),
         "topic_messages": _messages(),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from skerry.plans.flights import queries, sql
 from skerry.plans.flights.dashboard import Controls, build_dashboard, compare_settings
 from skerry.plans.flights.loading import load_delivery, load_monthly_files, trial_load
-from skerry.plans.flights.standard import publish_standard_view
+from skerry.plans.flights.standard import publish_standard_view, standardize
 from skerry.plans.flights.summary import refresh_monthly_summary, store_monthly_summary
 from skerry.sources.csv_files import write_csv
 from skerry.sources.datasets import load_table
+from skerry.sources.monthly import in_months
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, physical_plan, rows_of
 
 
@@ -76,9 +77,25 @@ def test_dashboard_goes_from_files_to_charts_and_can_be_rebuilt(spark, raw, odd_
     assert_matches_sql(charts, duckdb_over(odd_dir), sql.CHART_FIGURES)
 
 
-def test_a_date_range_reads_only_its_months(spark, raw, database):
-    load_delivery(raw, f"{database}.raw")
-    flights = publish_standard_view(spark, f"{database}.raw", f"{database}.flights", keep=["part_month"])
+def test_a_rebuild_from_fewer_months_shows_only_those(spark, raw, tmp_path, database):
+    for delivery, flights in ((raw, 600), (raw.where("flight_date = DATE '2015-06-01'"), 75)):
+        write_csv(delivery, f"{tmp_path}/delivery")
+        charts = build_dashboard(spark, str(tmp_path), database, multiline=True)
+        assert rows_of(charts.where("chart = 'scorecard'"), "flights") == [(flights,)]
+
+
+def test_the_months_to_refresh_are_picked_in_the_scan(spark, raw, database):
+    monthly = standardize(load_delivery(raw, f"{database}.raw"))
+    layouts = ((standardize(raw), r"PushedFilters: \[Or\(.*flight_date"), (monthly, r"PartitionFilters: \[\("))
+    for flights, pushed in layouts:
+        chosen = in_months(flights, "fl_date", [201512, None])
+        assert chosen.count() == 225 and re.search(pushed, physical_plan(chosen))
+
+
+@pytest.mark.parametrize("as_view", [False, True])
+def test_a_date_range_reads_only_its_months(spark, raw, database, as_view):
+    table = load_delivery(raw, f"{database}.raw")
+    flights = publish_standard_view(spark, f"{database}.raw", f"{database}.flights") if as_view else standardize(table)
     summer = Controls(dates=(date(2015, 6, 1), date(2015, 8, 31)))
     assert summer.apply(flights).count() == 150
     pruning = re.search(r"PartitionFilters: \[(.*?)\]", physical_plan(compare_settings(flights, {"summer": summer})))[1]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skerry.sources.catalog import create_database, describe_database, replace_table
 from skerry.sources.literal import literal_table
-from skerry.sources.monthly import partition_stats, replace_months, rows_at, with_part_month, write_monthly
+from skerry.sources.monthly import partition_stats, replace_months, rows_at, save_query, with_part_month, write_monthly
 from skerry.workspace import unique_name
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -70,3 +70,16 @@ def test_lookup_reads_only_the_month_that_the_instant_has_in_utc(spark, database
     assert rows_of(found, "kind") == [("a",)]
     scan = physical_plan(found).partition("PartitionFilters")[2]
     assert "= 200603)" in scan.partition("PushedFilters")[0]
+
+
+def test_any_query_is_saved_by_month_and_a_bad_request_writes_nothing(spark, database):
+    query = "SELECT date_add(DATE '2015-01-31', int(id)) AS `the day`, id AS `_split` FROM range(2)"
+    table = f"{database}.days"
+    bad_requests = (("day", [], ValueError), ("the day", ["x"], ValueError), ("_split", [], TypeError))
+    for time_column, cluster_by, error in bad_requests:
+        with pytest.raises(error):
+            save_query(spark, query, table, time_column, cluster_by)
+    assert not spark.catalog.tableExists(table)
+    for _ in range(2):
+        saved = save_query(spark, query, table, "THE DAY", ["_split"])
+    assert_same_rows(saved, [(date(2015, 1, 31), 0, 201501), (date(2015, 2, 1), 1, 201502)])

@@ -57,6 +57,8 @@ STATEMENTS = {
     trips.trips_by_gender: trips_sql.TRIPS_BY_GENDER,
     trips.station_name_words: trips_sql.STATION_NAME_WORDS,
     trips.station_opening_years: trips_sql.STATION_OPENING_YEARS,
+    trips.station_installation_years: trips_sql.STATION_INSTALLATION_YEARS,
+    trips.trip_minutes_table: trips_sql.TRIP_MINUTES_WITH_MONTH,
     trips.riding_time_by_station: trips_sql.RIDING_TIME_BY_STATION,
     workforce.headcount_by_department: workforce_sql.HEADCOUNT_BY_DEPARTMENT,
     workforce.salary_by_department: workforce_sql.SALARY_BY_DEPARTMENT,
