@@ -2,7 +2,8 @@
 
 A chunk enters the buffer, replacing any of equal order. An end marker takes out chunks 0, 1, 2 and so
 on up to the first gap, and the others wait. What a marker takes depends on what every earlier marker
-took, which no window function can express, so this one step runs in Python.
+took, which no window function can express, so this one step runs on Arrow batches. It decides on
+integers, for all markers at once, and the chunks' data never becomes Python objects.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from datetime import timedelta
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from skerry.operators.arrow_rows import map_rows, ship_with_tasks
+from skerry.operators.arrow_rows import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -25,6 +26,8 @@ EVENT_COLUMNS = ("user_id", "seq", "received_us", "chunk_order", "chunk_data")
 SEGMENT_KEY = ("user_id", "segment")
 
 _PLAYED_SCHEMA = f"segment int, {EVENT_SCHEMA}, n_chunks bigint, carried_over bigint"
+_LOOKUPS_AT_ONCE = 1024
+_UNTAKEN, _EXPIRED = -1, -2
 
 
 def arrival_order(time_to_live: timedelta | None) -> list[str]:
@@ -42,26 +45,88 @@ def play_segments(events: DataFrame, time_to_live: timedelta | None) -> DataFram
     longest_wait = math.inf if time_to_live is None else time_to_live // timedelta(microseconds=1)
     arranged = events.select("segment", *EVENT_COLUMNS, "inherited").repartition(*SEGMENT_KEY)
     arranged = arranged.sortWithinPartitions(*SEGMENT_KEY, *arrival_order(time_to_live))
-    return map_rows(arranged, lambda rows: _play(rows, longest_wait), StructType.fromDDL(_PLAYED_SCHEMA))
-
-
-def _play(rows: Iterator[tuple], longest_wait: float) -> Iterator[tuple]:
-    for (segment, user), events in groupby(rows, itemgetter(0, 1)):
-        buffer: dict[int, tuple] = {}
-        markers_seen = 0
-        for _, _, seq, received, order, data, inherited in events:
-            if order is not None:
-                buffer[order] = (seq, received, data, markers_seen)
-                continue
-            if not inherited:
-                pieces, carried_over = [], 0
-                while len(pieces) in buffer:
-                    _, arrived, piece, markers_before = buffer.pop(len(pieces))
-                    if received - arrived > longest_wait:
-                        break
-                    pieces.append(piece)
-                    carried_over += markers_before < markers_seen
-                yield segment, user, seq, received, None, "".join(pieces), len(pieces), carried_over
-            markers_seen += 1
-        for order, (seq, received, data, _) in buffer.items():
-            yield segment, user, seq, received, order, data, None, None
+    return arranged.mapInArrow(lambda batches: play_batches(batches, longest_wait), _PLAYED_SCHEMA)
+
+
+def play_batches(batches: Iterator[pa.RecordBatch], longest_wait: float) -> Iterator[pa.RecordBatch]:
+    """Play sorted events. The last segment of a batch may go on, so the next batch inherits its buffer."""
+    held = None
+    for batch in batches:
+        events = batch if held is None else pa.concat_batches([held, batch.cast(held.schema)])
+        is_marker, starts = _flags(events["chunk_order"].is_null()), _segment_starts(events)
+        markers = np.flatnonzero(is_marker & ~_flags(events["inherited"]))
+        takers = _takers(events, markers, starts, longest_wait)
+        waiting, goes_on = _is_latest_of_its_order(events, starts) & (takers == _UNTAKEN), starts == starts[-1]
+        yield _recordings(events, markers, takers, np.cumsum(is_marker) - is_marker)
+        yield _leftovers(events.filter(waiting & ~goes_on))
+
+        waiting[np.flatnonzero(is_marker)[-1:]] = True
+        held = events.filter(waiting & goes_on).drop_columns("inherited")
+        held = held.append_column("inherited", pa.repeat(True, len(held)))
+    if held is not None:
+        yield _leftovers(held.filter(held["chunk_order"].is_valid()))
+
+
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _segment_starts(events: pa.RecordBatch) -> np.ndarray:
+    """For each event, the position of the first event of its segment."""
+    users = events["user_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    begins = (np.diff(users) != 0) | (np.diff(events["segment"].to_numpy()) != 0)
+    return np.maximum.accumulate(np.arange(len(events)) * np.append(True, begins))
+
+
+def _is_latest_of_its_order(events: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
+    """Whether each event is a chunk that no later one of its segment replaces."""
+    orders = events["chunk_order"].fill_null(-1).to_numpy()
+    by_order = np.argsort(orders, kind="stable")
+    latest = orders >= 0
+    latest[by_order[:-1][(np.diff(orders[by_order]) == 0) & (np.diff(starts[by_order]) == 0)]] = False
+    return latest
+
+
+def _takers(events: pa.RecordBatch, markers: np.ndarray, starts: np.ndarray, longest_wait: float) -> np.ndarray:
+    """For each chunk, the position of the marker that takes it, or else whether none does or it has expired.
+
+    This goes through the orders, with the markers that have got that far. Each finds the latest chunk of
+    the order before it, unless the previous such marker came after that chunk and so has it already.
+    While few markers are left, several orders are tried at once, up to the first at which one drops out.
+    """
+    size = len(events)
+    orders, received = (events[name].fill_null(-1).to_numpy() for name in ("chunk_order", "received_us"))
+    reachable = np.flatnonzero((orders >= 0) & (orders < size))
+    slots = np.sort(np.append(orders[reachable] * size + reachable, -1))
+    takers, order = np.full(size, _UNTAKEN), 0
+    while len(markers):
+        bases = size * (order + np.arange(max(1, _LOOKUPS_AT_ONCE // len(markers))))[:, None]
+        latest = slots[np.searchsorted(slots, bases + markers) - 1] - bases
+        present = latest > np.maximum(np.append(-1, markers[:-1]), starts[markers] - 1)
+        fresh = present & (received[markers] - received[latest.clip(0)] <= longest_wait)
+        settled = np.append(fresh.all(axis=1)[:-1], False).argmin() + 1
+        present[settled:] = False
+        takers[latest[present]] = np.where(fresh, markers, _EXPIRED)[present]
+        markers, order = markers[fresh[settled - 1]], order + settled
+    return takers
+
+
+def _recordings(
+    events: pa.RecordBatch, markers: np.ndarray, takers: np.ndarray, markers_before: np.ndarray
+) -> pa.RecordBatch:
+    taken = np.flatnonzero(takers >= 0)
+    taken = taken[np.lexsort((events["chunk_order"].take(taken).to_numpy(), takers[taken]))]
+    bounds = np.append(np.searchsorted(takers[taken], markers), len(taken))
+    pieces = events["chunk_data"].take(taken)
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(bounds, pieces), pa.scalar("", pieces.type))
+    carried = np.append(0, np.cumsum(markers_before[taken] < markers_before[takers[taken]]))
+    return _played(events.take(markers), joined, np.diff(bounds), np.diff(carried[bounds]))
+
+
+def _leftovers(chunks: pa.RecordBatch) -> pa.RecordBatch:
+    return _played(chunks, chunks["chunk_data"], *[pa.nulls(len(chunks), pa.int64())] * 2)
+
+
+def _played(events: pa.RecordBatch, *results: pa.Array | np.ndarray) -> pa.RecordBatch:
+    names = ["segment", *EVENT_COLUMNS, "n_chunks", "carried_over"]
+    return pa.record_batch([*map(events.column, names[: -len(results)]), *results], names)

@@ -91,11 +91,13 @@ def replay(events: DataFrame, time_to_live: timedelta | None = None) -> Replay:
     # High orders never affect lower ones, so chunks beyond the longest recording need not be handed
     # on: they all wait. That length is not known, so the horizon widens until no marker reaches it.
     horizon = min(_FIRST_HORIZON, segment_rows)
-    while (inherited := _settle_inheritance(own.where(_within(horizon)), horizon, time_to_live)) is None:
+    spans, reached = _settle_spans(own.where(_within(horizon)), None, horizon, time_to_live)
+    while reached:
         horizon *= 8
+        spans, reached = _settle_spans(own.where(_within(horizon)), spans, horizon, time_to_live)
 
     ordinary = _as_one_segment(busy.join(events, "left_anti"))
-    played = play_segments(union_all([ordinary, own.where(_within(horizon)), inherited]), time_to_live)
+    played = play_segments(union_all([ordinary, own.where(_within(horizon)), _inheritance(spans)]), time_to_live)
     out_of_reach = _latest(own.where(~_within(horizon)), ["user_id", "chunk_order"], time_to_live)
     still_waiting = out_of_reach.withColumn("segment", F.lit(_LAST_SEGMENT))
     return Replay(played.unionByName(still_waiting, allowMissingColumns=True))
@@ -140,19 +142,28 @@ def _inheritance(spans: DataFrame) -> DataFrame:
     return _in_segment(_holders(spans).where(F.col("segment") > F.col("origin")), F.col("segment"), inherited=True)
 
 
-def _settle_inheritance(own: DataFrame, horizon: int, time_to_live: timedelta | None) -> DataFrame | None:
-    """The events that each segment truly inherits, or None if a recording reaches the horizon."""
+def _settle_spans(
+    own: DataFrame, settled: DataFrame | None, horizon: int, time_to_live: timedelta | None
+) -> tuple[DataFrame, bool]:
+    """How far each event is truly handed on, and whether a recording reaches the horizon.
+
+    What was ``settled`` for a narrower horizon stays right, so only the new orders need further passes.
+    """
 
     def leftovers_of(events: DataFrame) -> DataFrame:
         played = play_segments(events.withColumn("chunk_data", F.lit("")), time_to_live)
         return played.where(~is_marker() | (F.col("n_chunks") >= horizon)).select(*SEGMENT_KEY, "chunk_order", "seq")
 
-    spans, leftovers = pin(_spans(own, time_to_live)), pin(leftovers_of(own))
+    spans = _spans(own, time_to_live)
+    if settled is not None:
+        spans = spans.join(settled, ["user_id", "seq"], "left_anti").unionByName(settled.select(*spans.columns))
+    spans = pin(spans)
+    leftovers = pin(leftovers_of(own.unionByName(_inheritance(spans))))
     while True:
         spans = pin(_hand_on(spans, leftovers))
         stale = Lookup(_segments_affected(spans), SEGMENT_KEY)
         if not stale.row_count:
-            return _inheritance(spans) if leftovers.where(is_marker()).isEmpty() else None
+            return spans, not leftovers.where(is_marker()).isEmpty()
         logger.info("playing %d segments again with a changed inheritance", stale.row_count)
         replayed = leftovers_of(stale.join(own.unionByName(_inheritance(spans)), "left_semi"))
         leftovers = pin(stale.join(leftovers, "left_anti").unionByName(replayed))

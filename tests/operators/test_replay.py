@@ -1,10 +1,13 @@
 import random
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skerry.operators.chunk_buffer import EVENT_SCHEMA
+from skerry.operators.chunk_buffer import EVENT_COLUMNS, EVENT_SCHEMA, play_batches
 from skerry.operators.replay import replay
 from skerry.sources.literal import literal_table
 from tests.chunk_logs import MINUTE, log_of, play_sequentially, random_log
@@ -71,3 +74,20 @@ def test_expiry_goes_by_time_of_receipt_not_by_arrival_number(spark, at_any_scal
 def test_a_chunk_of_exactly_the_time_to_live_is_still_taken(spark):
     events = log_of([("u", 1), ("u", 0), ("u", END)])
     assert rows_of(replay_of(spark, events, timedelta(minutes=1)).recordings(), "recording") == [("<1>",)]
+
+
+@settings(deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 120), st.sampled_from([float("inf"), 8 * MINUTE]))
+def test_a_segment_may_be_cut_into_arrow_batches_anywhere(seed, batch_rows, longest_wait):
+    events = random_log(seed, 100)
+    table = pa.table(list(zip(*sorted(events, key=lambda event: event[:2]))), list(EVENT_COLUMNS))
+    table = table.add_column(0, "segment", [[0] * len(events)]).append_column("inherited", [[False] * len(events)])
+    played = pa.Table.from_batches(play_batches(iter(table.to_batches(batch_rows)), longest_wait)).to_pylist()
+
+    def rows(names, markers):
+        return [tuple(row[name] for name in names) for row in played if (row["chunk_order"] is None) == markers]
+
+    recordings, waiting = play_sequentially(events, longest_wait)
+    assert_same_rows(rows(("seq", "user_id", "n_chunks", "chunk_data", "carried_over"), True), recordings)
+    if longest_wait == float("inf"):
+        assert_same_rows(rows(EVENT_COLUMNS, False), waiting)
