@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.concurrency import run_concurrently
-from skerry.operators.chunk_buffer import EVENT_SCHEMA
+from skerry.functions.dates import epoch_microseconds
+from skerry.operators.chunk_buffer import EVENT_SCHEMA, arrival_order
 from skerry.operators.lookup import Lookup
 from skerry.operators.relational import union_all
 from skerry.operators.replay import is_marker, replay
 from skerry.plans.audio.messages import CHUNK, END, IGNORED, REJECTED, as_events, route
 from skerry.sources.topics import MESSAGE_SCHEMA
 from skerry.streaming.runner import Pace, consume_topic
+from skerry.streaming.steps import in_steps
 from skerry.streaming.tables import AppendTable, UpsertTable
 from skerry.workspace import pin
 
@@ -25,6 +27,10 @@ _RECORDING_SCHEMA = "marker_seq bigint, user_id string, n_chunks bigint, recordi
 _SLOT = ["user_id", "chunk_order"]
 
 
+class OutOfOrder(RuntimeError):
+    """A message arrived after a later one of the same user had been handled."""
+
+
 class AudioRouter:
     """Sorts messages into three tables.
 
@@ -68,12 +74,18 @@ class AudioSubscriber:
     The buffer is a table and not per-key state, because per-key state holds all of a user's chunks in
     one value and feeds all of the user's messages through one task. Each batch is a replay of the new
     messages on top of the stored chunks, and a replay divides a busy user over many tasks.
+
+    A large backlog is taken in arrival order, in steps that are each stored as a batch of the tables. If
+    files come so that a user's message follows a later one that is already handled, the stream fails
+    with ``OutOfOrder`` before it writes anything wrong.
     """
 
     def __init__(self, spark: SparkSession, output: str, time_to_live: timedelta | None = None) -> None:
         self._spark, self._output, self._time_to_live = spark, output, time_to_live
         self.recordings = AppendTable(spark, f"{output}/recordings", _RECORDING_SCHEMA)
         self.buffer = UpsertTable(spark, f"{output}/buffer", EVENT_SCHEMA, _SLOT)
+        self._handled = UpsertTable(spark, f"{output}/_handled", "user_id string, position bigint", ["user_id"])
+        self._position = arrival_order(time_to_live)[0]
         self.dead_letters = AppendTable(spark, f"{output}/dead_letters", _DEAD_LETTER_SCHEMA)
 
     def listen(self, topic: str, pace: Pace = Pace()) -> None:
@@ -81,19 +93,36 @@ class AudioSubscriber:
         consume_topic(self._spark, topic, self._output, self._handle, pace)
 
     def _handle(self, messages: DataFrame, batch: int) -> None:
-        routed = _route_once(messages)
-        arrivals = as_events(routed)
-        # Only a marker looks at stored chunks. Everyone else's new chunks simply replace the old ones.
-        finishing = Lookup(arrivals.where(is_marker()).select("user_id").distinct(), ["user_id"])
-        held = pin(self.buffer.read(before=batch, matching=finishing))
+        position = F.col("seq") if self._time_to_live is None else epoch_microseconds(F.col("received_at"))
+        for step, routed in in_steps(_route_once(messages), position, f"{self._output}/_steps", batch):
+            self._take(routed, step)
+
+    def _take(self, routed: DataFrame, batch: int) -> None:
+        arrivals, held = as_events(routed), self.buffer.read(before=0)
+        if batch:
+            self._require_order(arrivals, batch)
+            # Only a marker looks at stored chunks. Everyone else's new chunks simply replace the old ones.
+            held = pin(self.buffer.read(before=batch, matching=_users_of(arrivals.where(is_marker()))))
         outcome = replay(held.unionByName(arrivals), self._time_to_live).pinned()
+        reached = arrivals.groupBy("user_id").agg(F.max(self._position).alias("position"))
         run_concurrently(
-            messages.sparkSession,
+            routed.sparkSession,
             lambda: self.recordings.write(outcome.recordings(), batch),
             lambda: self._update_buffer(held, outcome.waiting(), arrivals, batch),
             lambda: self.dead_letters.write(routed.where(F.col("outcome") == REJECTED), batch),
+            lambda: self._handled.write(reached, batch),
         )
 
+    def _require_order(self, arrivals: DataFrame, batch: int) -> None:
+        firsts = arrivals.groupBy("user_id").agg(F.min(self._position).alias("first"))
+        (earliest,) = arrivals.agg(F.min(self._position)).first()
+        ahead = self._handled.versions(before=batch).where(F.col("position") > earliest)
+        if late := ahead.join(firsts, "user_id").where("position > first").first():
+            raise OutOfOrder(
+                f"user {late.user_id!r} has {self._position} {late.first} after {late.position}: the times of the "
+                "topic's files do not follow arrival order, so read it into a new output without a batch limit"
+            )
+
     def _update_buffer(self, held: DataFrame, waiting: DataFrame, arrivals: DataFrame, batch: int) -> None:
         """Store the difference between the chunks that were ``held`` and those that are ``waiting`` now."""
         released = [held]
@@ -101,12 +130,18 @@ class AudioSubscriber:
         if now is not None:
             expired = F.col("received_us") < now - self._time_to_live // timedelta(microseconds=1)
             waiting = waiting.where(~expired)
-            released.append(self.buffer.read(before=batch).where(expired))
+            if batch:
+                affected = _users_of(self.buffer.versions(before=batch).where(expired))
+                released.append(self.buffer.read(before=batch, matching=affected).where(expired))
         upserts = waiting.join(held, [*_SLOT, "seq"], "left_anti")
         deletes = union_all(chunks.join(waiting, _SLOT, "left_anti") for chunks in released)
         self.buffer.write(upserts, batch, deletes)
 
 
+def _users_of(events: DataFrame) -> Lookup:
+    return Lookup(events.select("user_id").distinct(), ["user_id"])
+
+
 def _route_once(messages: DataFrame) -> DataFrame:
     """Parse a batch a single time for all of its tables. Only rejected messages still need their payload."""
     return pin(route(messages).withColumn("payload", F.when(F.col("outcome") == REJECTED, F.col("payload"))))

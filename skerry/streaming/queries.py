@@ -74,7 +74,7 @@ def note_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def _subscriber_after_topic(
     spark: SparkSession, data_dir: str, time_to_live: timedelta | None = None
 ) -> AudioSubscriber:
-    """A stored table's file times say nothing about arrival order, so all its files go into one batch."""
+    """A stored table's file times say nothing about arrival order, so the subscriber cuts the backlog itself."""
     subscriber = AudioSubscriber(spark, scratch_folder(spark, "subscriber"), time_to_live)
     subscriber.listen(table_path(data_dir, "topic_messages"))
     return subscriber

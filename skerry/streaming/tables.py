@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skerry.operators.lookup import Lookup
 from skerry.sources.literal import literal_table
-from skerry.sources.storage import find, total_bytes
+from skerry.sources.storage import exists, find, total_bytes
 
 _CHANGE_SETS_PER_SNAPSHOT = 8
+_MOST_CHANGE_SETS = 256
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class AppendTable:
         markers = find(self.spark, self.folder, "batch=*/_SUCCESS")
         return sorted(int(marker.rpartition("batch=")[2].partition("/")[0]) for marker in markers)
 
+    def has(self, batch: int) -> bool:
+        """Whether one batch was written completely."""
+        return exists(self.spark, f"{self._path(batch)}/_SUCCESS")
+
     def size(self, batches: Sequence[int]) -> int:
         """The bytes that some batches take."""
         return sum(total_bytes(self.spark, self._path(batch)) for batch in batches)
@@ -62,14 +68,17 @@ class UpsertTable:
 
     A read takes each key's latest change. Once the changes have grown to half the size of the last
     snapshot they are folded into a new one, so the bytes written stay in proportion to the bytes
-    changed. Batches older than the newest two snapshots are never read again and may be expired.
+    changed, and at the latest after 256 batches. Batches older than the newest two snapshots are never
+    read or listed by the stream again, and may be expired.
+
+    Files are sorted by a hash bucket of the first key, so a read of a few keys skips most of the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         self._columns = StructType.fromDDL(schema).names
-        self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, deleted boolean")
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", f"{schema}, deleted boolean")
+        self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, deleted boolean, bucket int")
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", f"{schema}, deleted boolean, bucket int")
 
     def write(self, upserts: DataFrame, batch: int, deletes: DataFrame | None = None) -> None:
         """Store all that ``batch`` changes. A key in ``upserts`` occurs there once, and not in ``deletes``."""
@@ -77,18 +86,27 @@ class UpsertTable:
         if deletes is not None:
             removals = deletes.select(*self._keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.write(changes, batch)
+        self._changes.write(changes.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket"), batch)
 
         snapshot, later = self._parts(before=batch + 1)
         due = later and len(later) % _CHANGE_SETS_PER_SNAPSHOT == 0
-        if due and 2 * self._changes.size(later) >= self._snapshots.size(snapshot):
-            self._snapshots.write(self.read(before=batch + 1).withColumn("deleted", F.lit(False)), batch)
+        if due and (len(later) >= _MOST_CHANGE_SETS or 2 * self._changes.size(later) >= self._snapshots.size(snapshot)):
+            current = self.read(before=batch + 1).withColumns({"deleted": F.lit(False), "bucket": self._bucket()})
+            ranged = current.repartitionByRange("bucket", *self._keys)
+            self._snapshots.write(ranged.sortWithinPartitions("bucket"), batch)
+
+    def versions(self, before: int) -> DataFrame:
+        """The current rows along with some that they replaced. Unlike after ``read``, any filter reaches the files."""
+        return self._stored(*self._parts(before)).where(~F.col("deleted")).select(*self._columns)
 
     def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a batch; ``matching`` selects by part of the key."""
+        """The current rows, or those ``before`` a batch; ``matching`` selects by the first key."""
         snapshot, later = self._parts(before)
-        rows = self._snapshots.read_batches(snapshot).unionByName(self._changes.read_batches(later))
+        rows = self._stored(snapshot, later)
         if matching:
+            buckets = [bucket for (bucket,) in matching.table.select(self._bucket()).distinct().collect()]
+            if len(buckets) < _BUCKETS:
+                rows = rows.where(f"bucket IS NULL OR bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
             rows = matching.join(rows, "left_semi")
         if len(snapshot) + len(later) > 1:
             values = [name for name in self._columns if name not in self._keys]
@@ -96,11 +114,18 @@ class UpsertTable:
             rows = rows.groupBy(*self._keys).agg(latest).select(*self._keys, "latest.*")
         return rows.where(~F.col("deleted")).select(*self._columns)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest usable snapshot, if there is one, and the change sets after it."""
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._keys[0]), F.lit(_BUCKETS))
 
-        def usable(table: AppendTable) -> list[int]:
-            return [batch for batch in table.batches() if before is None or batch < before]
+    def _stored(self, snapshot: list[int], later: list[int]) -> DataFrame:
+        return self._snapshots.read_batches(snapshot).unionByName(self._changes.read_batches(later))
 
-        snapshot = usable(self._snapshots)[-1:]
-        return snapshot, [batch for batch in usable(self._changes) if not snapshot or batch > snapshot[0]]
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The newest usable snapshot, if there is one, and the change sets after it, found by walking back."""
+        newest, later = max(self._changes.batches(), default=-1) if before is None else before - 1, []
+        for batch in range(newest, -1, -1):
+            if self._snapshots.has(batch):
+                return [batch], later
+            if self._changes.has(batch):
+                later.append(batch)
+        return [], later

@@ -1,7 +1,11 @@
+import os
 from datetime import timedelta
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from skerry.session import MESSAGES_PER_STEP, using_settings
 from skerry.streaming import sql
 from skerry.streaming.audio import AudioRouter, AudioSubscriber
 from skerry.streaming.runner import Pace
@@ -46,6 +50,31 @@ def test_batch_boundaries_and_crashes_change_nothing(spark, tmp_path):
     assert_state(subscriber, *play_sequentially(events))
 
 
+def with_swapped_times(folder, events):
+    topic = arrive(folder, as_messages(events), files=2)
+    os.utime(folder / "000.parquet", (1e9 + 5, 1e9 + 5))
+    return topic
+
+
+def test_a_backlog_is_taken_in_steps_by_arrival_order_whatever_the_file_times(spark, tmp_path):
+    events, subscriber = random_log(8, 400), AudioSubscriber(spark, str(tmp_path / "out"))
+    topic = with_swapped_times(tmp_path / "topic", events[:300])
+    with using_settings(spark, {MESSAGES_PER_STEP: "100"}), crash_after_writing("recordings", 1):
+        subscriber.listen(topic)
+    first_step = subscriber.recordings.read_batches([0]).inputFiles()
+    subscriber.listen(arrive(tmp_path / "topic", as_messages(events[300:])))
+    assert subscriber.recordings.batches() == [0, 1, 2, 3]
+    assert subscriber.recordings.read_batches([0]).inputFiles() == first_step
+    assert_state(subscriber, *play_sequentially(events))
+
+
+def test_files_taken_out_of_order_stop_the_stream_with_a_clear_error(spark, tmp_path):
+    subscriber = AudioSubscriber(spark, str(tmp_path / "out"))
+    with pytest.raises(StreamingQueryException, match="do not follow arrival order"):
+        subscriber.listen(with_swapped_times(tmp_path / "topic", random_log(9, 100)), FILE_BY_FILE)
+    assert subscriber.recordings.batches() == [0]
+
+
 def test_a_busy_user_is_replayed_on_top_of_the_stored_buffer(spark, tmp_path, as_if_huge):
     events, subscriber = random_log(6, 500), AudioSubscriber(spark, str(tmp_path / "out"))
     subscriber.listen(arrive(tmp_path / "topic", as_messages(events), files=2), FILE_BY_FILE)

@@ -1,6 +1,7 @@
+from skerry.operators.lookup import Lookup
 from skerry.sources.literal import literal_table
 from skerry.streaming.tables import AppendTable, UpsertTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "key string, value int"
 
@@ -28,3 +29,13 @@ def test_upserts_and_deletes_hold_across_a_snapshot(spark, tmp_path):
         assert_same_rows(table.read(before=batch), states[batch].items())
     folders = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
     assert folders == {"snapshots/batch=7", "changes/batch=8", "changes/batch=9"}
+
+
+def test_a_batch_reads_only_the_buckets_of_its_keys_and_lists_no_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(AppendTable, "batches")
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch in range(2):
+        table.write(literal_table(spark, [(key, batch) for key in "abc"], SCHEMA), batch)
+    wanted = table.read(before=2, matching=Lookup(literal_table(spark, [("b",)], "key string"), ["key"]))
+    assert_same_rows(wanted, [("b", 1)])
+    assert "EqualTo(bucket," in physical_plan(wanted)
