@@ -26,17 +26,29 @@ def find_mentions(df: DataFrame, key: str, text: str, names: DataFrame) -> DataF
     parts = F.split("entity", " ")
     openings = Lookup(entities.table.select(parts[0].alias("word"), F.size(parts).alias("length")).distinct(), ["word"])
 
-    text_words = words(F.col(text))
-    places = openings.join(df.select(key, F.posexplode(text_words).alias("start", "word")))
-    spans = places.groupBy(key).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    promising = df.select(key, text).join(spans, key).withColumn("words", text_words)
-    phrases = promising.select(key, F.explode(_phrases(F.col("words"), F.col("spans"))).alias("entity"))
+    phrases = (_phrases_in_place if openings.is_broadcast else _phrases_by_shuffle)(df, key, text, openings)
     counted = phrases.groupBy(key, "entity").agg(F.count("*").alias("mentions"))
     if not entities.is_broadcast:
         counted = pin(counted)
     return entities.join(counted).select(key, "entity_type", "entity", "mentions")
 
 
-def _phrases(text_words: Column, spans: Column) -> Column:
-    inside = F.filter(spans, lambda span: span["start"] + span["length"] <= F.size(text_words))
-    return F.transform(inside, lambda span: F.array_join(F.slice(text_words, span["start"] + 1, span["length"]), " "))
+def _phrases_in_place(df: DataFrame, key: str, text: str, openings: Lookup) -> DataFrame:
+    """Every phrase that might be a name, cut in the one pass that reads the texts."""
+    worded = df.select(key, words(F.col(text)).alias("words"))
+    # The outer form only keeps Spark from splitting each text once more to see whether it has a word.
+    places = openings.join(worded.select("*", F.posexplode_outer("words").alias("start", "word")))
+    return places.select(key, _phrase(F.col("words"), F.col("start"), F.col("length")).alias("entity"))
+
+
+def _phrases_by_shuffle(df: DataFrame, key: str, text: str, openings: Lookup) -> DataFrame:
+    """The same phrases, if even the first words of the names are too many to broadcast."""
+    places = openings.join(df.select(key, F.posexplode(words(F.col(text))).alias("start", "word")))
+    spans = places.groupBy(key).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    promising = df.select(key, text).join(spans, key).withColumn("words", words(F.col(text)))
+    phrases = F.transform("spans", lambda span: _phrase(F.col("words"), span["start"], span["length"]))
+    return promising.select(key, F.explode(phrases).alias("entity"))
+
+
+def _phrase(text_words: Column, start: Column, length: Column) -> Column:
+    return F.when(start + length <= F.size(text_words), F.array_join(F.slice(text_words, start + 1, length), " "))

@@ -6,6 +6,8 @@ weights. Weights are whole numbers, so ties fall the same way on every run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,6 @@ from skerry.functions.text import sentences, words
 from skerry.operators.lookup import Lookup
 from skerry.workspace import pin
 
-FREQUENCY_SCHEMA = "word string, documents bigint"
-
 _MOST_COMMON_WORDS = 500_000
 
 
@@ -28,14 +28,6 @@ def document_frequencies(df: DataFrame, text: str) -> DataFrame:
     return counts.where(F.col("documents") > 1)
 
 
-def frequencies_for(df: DataFrame, text: str, frequencies: Lookup) -> Lookup:
-    """The part of a corpus's frequencies that a few texts need, so that the rest is never shuffled."""
-    if frequencies.is_broadcast:
-        return frequencies
-    needed = Lookup(_vocabularies(df, text).distinct(), ["word"])
-    return Lookup(needed.join(frequencies.table, "left_semi"), ["word"])
-
-
 def summarize(
     df: DataFrame, key: str, text: str, max_sentences: int = 3, frequencies: Lookup | None = None
 ) -> DataFrame:
@@ -46,13 +38,29 @@ def summarize(
     holds the :func:`document_frequencies` of the corpus, which by default is ``df`` itself. ``key`` has
     to be unique and not null.
     """
-    if max_sentences < 1:
-        raise ValueError("a summary needs at least one sentence")
     frequencies = frequencies or Lookup(document_frequencies(df, text), ["word"])
+    return _best_sentences(df, key, text, max_sentences, lambda uses: _with_weights(uses, key, frequencies))
+
 
+def summarize_alone(df: DataFrame, key: str, text: str, max_sentences: int = 3) -> DataFrame:
+    """:func:`summarize` without a corpus, so that a summary depends on nothing but its own text.
+
+    A word weighs its other occurrences in the text times its letters beyond the third. Short words are
+    the common ones in most languages, so length stands in for rarity.
+    """
+    others = F.count("*").over(Window.partitionBy(key, "word")) - 1
+    weight = others * F.greatest(F.length("word") - 3, F.lit(0))
+    return _best_sentences(df, key, text, max_sentences, lambda uses: uses.withColumn("weight", weight))
+
+
+def _best_sentences(
+    df: DataFrame, key: str, text: str, max_sentences: int, weigh: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    if max_sentences < 1:
+        raise ValueError("a summary needs at least one sentence")
     # Every group below lies within one text, so this one shuffle of the texts serves them all.
     texts = df.select(key, text).where(F.col(key).isNotNull()).repartition(key)
-    weighted = _with_weights(_words_by_sentence(texts, key, text), key, frequencies)
+    weighted = weigh(_words_by_sentence(texts, key, text))
     scored = weighted.groupBy(key, "sentence_no", "length").agg((F.sum("weight") / F.col("length")).alias("score"))
     by_merit = F.sort_array(F.collect_list(F.struct(-F.col("score"), "sentence_no")))["sentence_no"]
     best = scored.groupBy(key).agg(F.count("*").alias("n_sentences"), F.slice(by_merit, 1, max_sentences).alias("best"))

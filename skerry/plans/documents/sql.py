@@ -21,19 +21,17 @@ SELECT seq, notice IS NOT NULL AS decoded, notice ->> 'bucket' AS bucket_name, n
 FROM notices
 """
 
-SUMMARIES = rf"""
+_WITH_SENTENCE_WORDS = rf"""
 WITH cut AS (
   SELECT object_id, string_split_regex(regexp_replace(body, '([.!?]) ', '\1' || chr(10), 'g'), '[\r\n]') AS pieces
   FROM bucket_objects),
 sentences AS (
   SELECT object_id, generate_subscripts(pieces, 1) AS place, trim(unnest(pieces), ' ' || chr(9)) AS sentence FROM cut),
 uses AS (SELECT object_id, place, unnest({words_of("sentence")}) AS word FROM sentences),
-in_body AS (SELECT object_id, word, count(*) AS occurrences FROM uses GROUP BY 1, 2),
-in_corpus AS (
-  SELECT word, floor(log2((SELECT count(body) FROM bucket_objects) // count(*))) AS rarity FROM in_body GROUP BY 1),
-scores AS (
-  SELECT object_id, place, sum(occurrences * rarity) / count(*) AS score
-  FROM uses JOIN in_body USING (object_id, word) JOIN in_corpus USING (word) GROUP BY 1, 2),
+in_body AS (SELECT object_id, word, count(*) AS occurrences FROM uses GROUP BY 1, 2)
+"""
+
+_BEST_SENTENCES = """
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY score DESC, place) AS merit
   FROM scores JOIN sentences USING (object_id, place))
@@ -42,6 +40,20 @@ SELECT object_id, count(place) AS n_sentences,
 FROM bucket_objects LEFT JOIN ranked USING (object_id) GROUP BY 1
 """
 
+SUMMARIES = f"""{_WITH_SENTENCE_WORDS},
+in_corpus AS (
+  SELECT word, floor(log2((SELECT count(body) FROM bucket_objects) // count(*))) AS rarity FROM in_body GROUP BY 1),
+scores AS (
+  SELECT object_id, place, sum(occurrences * rarity) / count(*) AS score
+  FROM uses JOIN in_body USING (object_id, word) JOIN in_corpus USING (word) GROUP BY 1, 2),
+{_BEST_SENTENCES}"""
+
+STANDALONE_SUMMARIES = f"""{_WITH_SENTENCE_WORDS},
+scores AS (
+  SELECT object_id, place, sum((occurrences - 1) * greatest(length(word) - 3, 0)) / count(*) AS score
+  FROM uses JOIN in_body USING (object_id, word) GROUP BY 1, 2),
+{_BEST_SENTENCES}"""
+
 MENTIONS = f"""
 WITH names(entity_type, parts) AS (
   SELECT 'person', {words_of("first_name")} || {words_of("last_name")} FROM employees

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from skerry.functions.payloads import base64_bytes, json_object, utf8_text
 from skerry.operators.lookup import Lookup
 from skerry.operators.relational import computed_once
-from skerry.operators.summaries import frequencies_for, summarize
-from skerry.workspace import pin
+from skerry.operators.summaries import summarize_alone
 
 UPLOADS_TOPIC = "documents"
 PDF = "application/pdf"
@@ -22,7 +21,12 @@ _ENVELOPE_FIELDS = "message: struct<data: string>"
 _NOTICE_FIELDS = "bucket: string, name: string, contentType: string"
 
 _OBJECT_KEY = ("bucket_name", "object_name")
-_MOST_FILES_NAMED = 5_000
+_MOST_VALUES_PUSHED = 1_000
+
+
+def object_address(bucket: Column, name: Column, scheme: str = "gs") -> Column:
+    """The address of a stored file. Nothing in it is escaped."""
+    return F.concat(F.lit(f"{scheme}://"), bucket, F.lit("/"), name)
 
 
 def decode_notices(messages: DataFrame, keep: Sequence[str] = ("seq",), scheme: str = "gs") -> DataFrame:
@@ -41,12 +45,12 @@ def decode_notices(messages: DataFrame, keep: Sequence[str] = ("seq",), scheme:
         notice["bucket"].alias("bucket_name"),
         notice["name"].alias("object_name"),
         notice["contentType"].alias("content_type"),
-        F.concat(F.lit(f"{scheme}://"), notice["bucket"], F.lit("/"), notice["name"]).alias("object_uri"),
+        object_address(notice["bucket"], notice["name"], scheme).alias("object_uri"),
         notice["contentType"].eqNullSafe(PDF).alias("is_pdf"),
     )
 
 
-def answer_notices(notices: DataFrame, objects: DataFrame, frequencies: Lookup, max_sentences: int = 3) -> DataFrame:
+def answer_notices(notices: DataFrame, objects: DataFrame, max_sentences: int = 3) -> DataFrame:
     """Add ``outcome``, ``object_id`` and ``summary`` to decoded notices.
 
     The outcome is ``malformed``, ``not_pdf``, ``not_found`` or ``summarized``. ``objects`` is a table in
@@ -54,8 +58,7 @@ def answer_notices(notices: DataFrame, objects: DataFrame, frequencies: Lookup,
     often it is announced.
     """
     located = _locate(notices, objects)
-    bodies = pin(_fetch(objects, located))
-    summaries = summarize(bodies, "object_id", "body", max_sentences, frequencies_for(bodies, "body", frequencies))
+    summaries = summarize_alone(_fetch(objects, located), "object_id", "body", max_sentences)
     answers = located.join(summaries).select(*_OBJECT_KEY, F.lit(True).alias("is_pdf"), "object_id", "summary")
     outcome = (
         F.when(~F.col("decoded"), "malformed")
@@ -69,7 +72,8 @@ def answer_notices(notices: DataFrame, objects: DataFrame, frequencies: Lookup,
 def _locate(notices: DataFrame, objects: DataFrame) -> Lookup:
     """The id of each announced PDF and the table ``file`` that it lies in, found without reading any text."""
     announced = Lookup(notices.where("is_pdf").select(*_OBJECT_KEY).distinct(), _OBJECT_KEY)
-    found = announced.join(objects.select(*_OBJECT_KEY, "object_id", "_metadata.file_path"), "left_semi")
+    named = _narrowed(objects, "object_name", announced.table.select("object_name"))
+    found = announced.join(named.select(*_OBJECT_KEY, "object_id", "_metadata.file_path"), "left_semi")
     first_of_each_name = found.groupBy(*_OBJECT_KEY).agg(
         F.min("object_id").alias("object_id"), F.min_by("file_path", "object_id").alias("file")
     )
@@ -77,8 +81,13 @@ def _locate(notices: DataFrame, objects: DataFrame) -> Lookup:
 
 
 def _fetch(objects: DataFrame, located: Lookup) -> DataFrame:
-    """The texts of the located objects. A few notices open only their own files; very many scan the table."""
-    files = [file for (file,) in located.table.select("file").distinct().head(_MOST_FILES_NAMED + 1)]
-    if len(files) <= _MOST_FILES_NAMED:
-        objects = objects.where(F.col("_metadata.file_path").isin(files))
-    return located.join(objects.select("object_id", "body"), "left_semi")
+    """The texts of the located objects, from only the files and the parts of them that hold these."""
+    in_files = _narrowed(objects, "_metadata.file_path", located.table.select("file"))
+    by_id = _narrowed(in_files, "object_id", located.table.select("object_id"))
+    return located.join(by_id.select("object_id", "body"), "left_semi")
+
+
+def _narrowed(objects: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Tell the scan which values are wanted, unless they are very many. The join that follows is exact anyway."""
+    values = [value for (value,) in wanted.distinct().head(_MOST_VALUES_PUSHED + 1)]
+    return objects.where(F.col(column).isin(values)) if len(values) <= _MOST_VALUES_PUSHED else objects

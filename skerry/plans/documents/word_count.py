@@ -23,4 +23,4 @@ def count_to_csv(spark: SparkSession, source: str, output: str, *, single_file:
     """
     order = [F.desc("count"), "word"]
     write_csv(count_words(spark.read.text(source), "value").orderBy(*order), output, single_file=single_file)
-    return read_csv(spark, output, "word string, count bigint").orderBy(*order)
+    return read_csv(spark, output, "word string, count bigint")

@@ -1,7 +1,7 @@
 """What the streams must come to, in DuckDB SQL over the whole tables."""
 
 from skerry.plans.audio.sql import RECORDING, WITH_EXPIRING_TAKES, WITH_MESSAGES, WITH_TAKES
-from skerry.plans.documents.sql import SUMMARIES, UPLOAD_NOTICES, words_of
+from skerry.plans.documents.sql import STANDALONE_SUMMARIES, UPLOAD_NOTICES, words_of
 from skerry.plans.flights.sql import COUNTS, MEAN_DELAY, RATE, WITH_FLIGHTS
 
 ROUTED_MESSAGES = f"""{WITH_MESSAGES}
@@ -31,7 +31,7 @@ SELECT seq,
 FROM ({UPLOAD_NOTICES})
 LEFT JOIN (SELECT bucket_name, object_name, min(object_id) AS object_id FROM bucket_objects GROUP BY 1, 2) stored
   USING (bucket_name, object_name)
-LEFT JOIN ({SUMMARIES}) USING (object_id)
+LEFT JOIN ({STANDALONE_SUMMARIES}) USING (object_id)
 """
 
 NOTE_WORD_COUNTS = f"""

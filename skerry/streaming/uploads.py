@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.concurrency import run_concurrently
-from skerry.operators.lookup import Lookup
-from skerry.operators.summaries import FREQUENCY_SCHEMA, document_frequencies
 from skerry.plans.documents.uploads import SUMMARIZED, answer_notices, decode_notices
 from skerry.sources.topics import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from skerry.streaming.runner import Pace, consume_topic
@@ -21,32 +17,28 @@ class UploadSummarizer:
     """Appends a summary for every notice of a stored PDF, and keeps all other notices with a reason.
 
     ``objects`` is the path of the Parquet table that holds each stored file's extracted text. It is
-    read afresh for every batch, so new files are found. Word frequencies are counted once, at the first
-    start, and kept with the output, so a document's summary does not drift as the corpus grows.
+    read afresh for every batch, so new files are found. Only announced texts are read, and each is
+    summarised by itself, so a document's summary does not drift as the corpus grows.
     """
 
     def __init__(self, spark: SparkSession, objects: str, output: str, max_sentences: int = 3) -> None:
         self._spark, self._objects, self._output, self._max_sentences = spark, objects, output, max_sentences
-        self._frequencies = AppendTable(spark, f"{output}/word_frequencies", FREQUENCY_SCHEMA)
         self.summaries = AppendTable(spark, f"{output}/summaries", "seq bigint, object_id bigint, summary string")
         self.refused = AppendTable(spark, f"{output}/refused", f"{MESSAGE_SCHEMA}, outcome string")
 
     def listen(self, topic: str, pace: Pace = Pace()) -> None:
         """Handle the notices that have not been handled yet."""
-        if not self._frequencies.batches():
-            self._frequencies.write(document_frequencies(self._spark.read.parquet(self._objects), "body"), batch=0)
-        handle = partial(self._handle, Lookup(self._frequencies.read(), ["word"]))
-        consume_topic(self._spark, topic, self._output, handle, pace)
+        consume_topic(self._spark, topic, self._output, self._handle, pace)
 
     def outcomes(self) -> DataFrame:
         """What became of every notice so far."""
         summarized = self.summaries.read().withColumn("outcome", F.lit(SUMMARIZED))
         return self.refused.read().select("seq", "outcome").unionByName(summarized, allowMissingColumns=True)
 
-    def _handle(self, frequencies: Lookup, messages: DataFrame, batch: int) -> None:
+    def _handle(self, messages: DataFrame, batch: int) -> None:
         notices = pin(decode_notices(messages, MESSAGE_COLUMNS))
         objects = messages.sparkSession.read.parquet(self._objects)
-        answered = answer_notices(notices, objects, frequencies, self._max_sentences)
+        answered = answer_notices(notices, objects, self._max_sentences)
         run_concurrently(
             messages.sparkSession,
             lambda: self.summaries.write(answered.where(F.col("outcome") == SUMMARIZED), batch),

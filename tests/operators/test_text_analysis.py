@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from skerry.operators import summaries
@@ -61,3 +63,10 @@ def test_mentions_may_overlap_nest_and_be_of_any_length(spark, at_any_scale):
     texts = texts_of(spark, "ash, ash.\nAsh", "ásh w0 w1", f"see {long_name}", None)
     expected = [(0, "place", "ash", 3), (0, "place", "ash ash", 2), (0, "firm", "ash ash", 2)]
     assert_same_rows(find_mentions(texts, "id", "text", names), [*expected, (2, "firm", long_name, 1)])
+
+
+def test_mentions_of_broadcast_names_take_one_scan_and_shuffle_no_text(spark, data_dir):
+    names = literal_table(spark, [("place", "the of")], "entity_type string, name string")
+    plan = physical_plan(find_mentions(load_table(spark, data_dir, "documents"), "doc_id", "text", names))
+    assert plan.count("FileScan") == 1
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)", plan) == [("doc_id", "entity")]
