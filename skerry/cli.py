@@ -16,6 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry import plans
+from skerry.ml.evaluation import evaluate_stored
+from skerry.ml.features import WordsOf
 from skerry.ml.registry import ModelRegistry
 from skerry.plans.audio.publishing import publish_recordings
 from skerry.plans.crimes import warehouse
@@ -26,10 +28,10 @@ from skerry.plans.flights import dashboard, loading
 from skerry.plans.flights.standard import standardize
 from skerry.plans.flowers import models
 from skerry.plans.notes import corpus
+from skerry.plans.notes.addresses import import_texts_and_addresses
 from skerry.plans.workforce.database_report import write_workforce_report
 from skerry.session import build_session
-from skerry.sources import jdbc
-from skerry.sources.monthly import partition_stats
+from skerry.sources import jdbc, monthly
 from skerry.streaming.audio import AudioRouter, AudioSubscriber
 from skerry.streaming.runner import Pace, read_stream
 from skerry.streaming.scoring import answer_requests
@@ -141,6 +143,7 @@ _STREAM = (
 )
 _REGISTRY = _required("--registry", "folder of the stored models")
 _MODEL = (_REGISTRY, _required("--name", "model name"))
+_VERSION = _optional("--version", "by default the highest", type=int)
 _RAW_FLIGHTS = _required("--input", "raw flights as Parquet")
 
 
@@ -166,10 +169,10 @@ def load_flights(spark: SparkSession, args: Args) -> None:
     loading.load_monthly_files(spark, args.input, args.table, args.year, multiline=args.multiline)
 
 
-@_job(_required("--input", "CSV files with a header"), _TABLE, _MULTILINE, uses_catalog=True)
+@_job(_required("--input", "CSV files with a header"), _TABLE, _MULTILINE, _RESULT, uses_catalog=True)
 def trial_load(spark: SparkSession, args: Args) -> None:
-    """Load CSV files without a schema and print the detected types."""
-    _show({"columns": loading.trial_load(spark, args.input, args.table, multiline=args.multiline)})
+    """Load CSV files without a schema and list the detected types."""
+    _deliver(loading.trial_load(spark, args.input, args.table, multiline=args.multiline), args.output)
 
 
 @_job(
@@ -187,12 +190,25 @@ def build_dashboard(spark: SparkSession, args: Args) -> None:
     _required("--input", "incidents as Parquet"),
     _TABLE,
     _optional("--clustered", "sort each month by kind of incident", action="store_true"),
+    _RESULT,
     uses_catalog=True,
 )
 def store_incidents(spark: SparkSession, args: Args) -> None:
-    """Copy incidents into a table partitioned by month and print its partitions."""
+    """Copy incidents into a table partitioned by month and list its partitions."""
     warehouse.store_incidents(spark.read.parquet(args.input), args.table, clustered=args.clustered)
-    _show({"partitions": partition_stats(spark, args.table, warehouse.TIME)})
+    _deliver(monthly.partition_stats(spark, args.table, warehouse.TIME), args.output)
+
+
+@_job(
+    _required("--sql", "query over catalog tables"),
+    _TABLE,
+    _required("--time", "date or timestamp column of the result, by whose month it is partitioned"),
+    _optional("--cluster-by", "columns to sort each month by", nargs="+", default=[]),
+    uses_catalog=True,
+)
+def save_query(spark: SparkSession, args: Args) -> None:
+    """Save the result of a SQL query as a table partitioned by month."""
+    monthly.save_query(spark, args.sql, args.table, args.time, args.cluster_by)
 
 
 @_job(
@@ -247,6 +263,26 @@ def copy_database(spark: SparkSession, args: Args) -> None:
     _show({"tables": jdbc.copy_database(spark, source, target, args.export)})
 
 
+@_job(*_connection(), _CONNECTIONS, _required("--output", "new folder for the export"))
+def export_database(spark: SparkSession, args: Args) -> None:
+    """Write the rows and definitions of all tables of a relational database to files."""
+    jdbc.export_database(spark, _database(args.url, args.schema, args.properties, args.connections), args.output)
+
+
+@_job(*_connection(), _CONNECTIONS, _required("--input", "folder of an export"), _RESULT)
+def restore_database(spark: SparkSession, args: Args) -> None:
+    """Restore an export, with its keys, not-null rules and text lengths, and list the restored columns."""
+    database = _database(args.url, args.schema, args.properties, args.connections)
+    jdbc.restore_database(spark, args.input, database)
+    _deliver(database.describe(spark), args.output)
+
+
+@_job(*_connection(), _required("--sql", "SELECT statement in the database's own dialect"), _RESULT)
+def query_database(spark: SparkSession, args: Args) -> None:
+    """Have a relational database run a statement, and fetch only its result."""
+    _deliver(_database(args.url, args.schema, args.properties, 1).read_query(spark, args.sql), args.output)
+
+
 @_job(
     _required("--input", "pieces as Parquet"),
     _TOPIC,
@@ -318,6 +354,18 @@ def import_notes(spark: SparkSession, args: Args) -> None:
     corpus.import_notes(spark, args.input, args.table)
 
 
+@_job(
+    _required("--input", "CSV files of a text or an address, and a label"),
+    _required("--objects", "stored files with their text, as Parquet"),
+    _TABLE,
+    uses_catalog=True,
+)
+def import_addresses(spark: SparkSession, args: Args) -> None:
+    """Import labelled texts as a table, fetching those that are given by address."""
+    records = import_texts_and_addresses(spark, args.input, spark.read.parquet(args.objects), args.table)
+    _show({"records": records.groupBy("outcome").count()})
+
+
 @_job(
     _required("--input", "CSV files of text and label"),
     *_MODEL,
@@ -349,7 +397,7 @@ def train_species_model(spark: SparkSession, args: Args) -> None:
 @_job(
     _required("--input", "rows to score, as Parquet"),
     *_MODEL,
-    _optional("--version", "by default the highest", type=int),
+    _VERSION,
     _RESULT,
 )
 def predict(spark: SparkSession, args: Args) -> None:
@@ -358,12 +406,22 @@ def predict(spark: SparkSession, args: Args) -> None:
     _deliver(model.predict(spark.read.parquet(args.input)), args.output)
 
 
-@_job(_required("--input", "folder where rows of request_id and instance arrive as Parquet"), *_MODEL, *_STREAM)
+@_job(_required("--input", "labelled rows as Parquet"), *_MODEL, _VERSION, _required("--output", "new folder"))
+def evaluate_model(spark: SparkSession, args: Args) -> None:
+    """Measure a stored model on a table, and write its accuracy, class report and confusion matrix."""
+    registry, examples = ModelRegistry(spark, args.registry), spark.read.parquet(args.input)
+    _show({"classes": evaluate_stored(registry, args.name, examples, args.output, args.version).per_class()})
+
+
+@_job(_required("--input", "folder where requests arrive as Parquet"), *_MODEL, *_STREAM)
 def stream_predictions(spark: SparkSession, args: Args) -> None:
-    """Answer arriving requests, whose features come by position, with a stored model."""
-    requests = read_stream(spark, args.input, "request_id bigint, instance array<double>", _pace(args))
+    """Answer arriving requests: a request_id with a text model's text column, or with features as array 'instance'."""
     registry = ModelRegistry(spark, args.registry)
-    answer_requests(requests, registry, args.name, args.output, _pace(args), positional="instance")
+    features = registry.load(args.name).features
+    positional = None if isinstance(features, WordsOf) else "instance"
+    content = "instance array<double>" if positional else f"{features.name} string"
+    requests = read_stream(spark, args.input, f"request_id bigint, {content}", _pace(args))
+    answer_requests(requests, registry, args.name, args.output, _pace(args), positional=positional)
 
 
 @_job(_REGISTRY)

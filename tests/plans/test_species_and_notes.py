@@ -9,6 +9,7 @@ from skerry.ml.registry import ModelRegistry
 from skerry.plans.flowers import models
 from skerry.plans.flowers import queries as flowers
 from skerry.plans.notes import queries as notes
+from skerry.plans.notes.addresses import import_texts_and_addresses
 from skerry.plans.notes.corpus import import_notes, read_notes, train_categories
 from skerry.sources.csv_files import write_csv
 from skerry.sources.datasets import load_table
@@ -94,3 +95,22 @@ def test_documents_get_the_categories_of_the_notes_that_share_their_words(spark,
     literal_table(spark, bodies, "object_id bigint, body string").write.parquet(f"{tmp_path}/bucket_objects.parquet")
     categories = notes.document_categories(spark, str(tmp_path)).drop("confidence")
     assert_same_rows(categories, [(1, "meals"), (2, "journeys"), (3, None), (4, None)])
+
+
+def test_a_stored_model_is_accurate_on_specimens_it_has_not_seen(spark, data_dir):
+    scores = flowers.stored_model_scores(spark, data_dir).collect()
+    tested = models.identified(load_table(spark, data_dir, "flowers")).where("photo_vector IS NOT NULL").count()
+    assert sum(row.support for row in scores) == sum(row.predicted for row in scores) == tested
+    assert {row.accuracy for row in scores} == {sum(row.correct for row in scores) / tested}
+    assert scores[0].accuracy >= 0.88
+
+
+def test_addresses_are_fetched_exactly_and_missing_ones_are_kept_apart(spark, tmp_path, database, at_any_scale):
+    stored = [(2, "b", "x/y", "second"), (1, "b/x", "y", "first"), (3, "b", "a%+", ""), (4, "b", "blank", None)]
+    objects = literal_table(spark, stored, "object_id bigint, bucket_name string, object_name string, body string")
+    usable = 2 * [("gs://b/x/y", "fetched", "first"), ("gs://b/a%+", "fetched", ""), ("GS://b", "inline", "GS://b")]
+    rejected = [("gs://b/blank", "not_found", None), ("gs://B/x/y", "not_found", None), (None, "empty", None)]
+    (tmp_path / "labels.csv").write_text("".join(f"{source or ''},\n" for source, _, _ in usable + rejected))
+    records = import_texts_and_addresses(spark, str(tmp_path), objects, f"{database}.examples")
+    assert_same_rows(records.drop("label"), usable + rejected)
+    assert_same_rows(spark.table(f"{database}.examples").drop("label"), usable)
