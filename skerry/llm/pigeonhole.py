@@ -56,7 +56,9 @@ def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
 
     columns = "bucket bigint, fingerprint bigint, stored boolean, probing boolean"
     entries = fingerprints.select("fingerprint").mapInArrow(plan, columns)
-    return entries.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(verify, "one bigint, other bigint")
+    # In a total order, a task that is run again emits the same forest, so its parts fit those already fetched.
+    by_bucket = entries.repartition("bucket").sortWithinPartitions(*entries.columns)
+    return by_bucket.mapInArrow(verify, "one bigint, other bigint")
 
 
 def partition_count(fingerprints: int, distance: int) -> int:
