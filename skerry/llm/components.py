@@ -24,7 +24,7 @@ _EDGES_AT_ONCE = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two columns of linked integers: each ``node`` with the smallest ``root`` that it reaches.
 
-    Roots themselves have no row. Each round is checkpointed, so a lost executor costs one round at most.
+    Roots themselves have no row. Each step is checkpointed, so a lost executor costs one step at most.
     The children of a popular parent meet only in a join, where they are salted.
     """
     ends = links.toDF("one", "other").where("one != other")
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     settled = (F.col("own") & F.col("grandparent").isNull()).alias("settled")
     while True:
         by_node = edges.select("node", "parent").repartition("node").sortWithinPartitions("node")
-        forest = pin(by_node.mapInArrow(_contract, "node bigint, parent bigint, own boolean"))
+        forest = pin(by_node.mapInArrow(_stars_per_block, "node bigint, parent bigint, own boolean"))
         above = forest.where("own").select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
         jumped = salted_join(forest, above, ["parent"], "left")
         edges = pin(jumped.select("node", parent, settled))
@@ -54,7 +54,7 @@ def stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[below], nodes[roots[below]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars_per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stars for a partition. Only the block that has a node's own edges marks one as ``own``, so it is unique."""
     for block in whole_groups(batches, "node", _EDGES_AT_ONCE):
         children, parents = (column.to_numpy().astype(np.int64) for column in block.columns)

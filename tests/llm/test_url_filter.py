@@ -1,3 +1,5 @@
+"""All URLs and pages here are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 
