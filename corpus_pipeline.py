@@ -3,10 +3,13 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
 the stage before it kept. All but the last return their input's columns, extra ones included, and never
 alter a row. An empty table passes through every stage as an empty table.
+
+    spark-submit corpus_pipeline.py --data DATA --output OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from skerry.llm.mixing import mix_sources
 from skerry.llm.quality import drop_low_quality
 from skerry.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, standard_mixture, store_and_verify
 from skerry.llm.simhash import drop_near_duplicates
+from skerry.session import build_session
 from skerry.sources.datasets import load_table
 from skerry.workspace import scratch_folder
 
@@ -40,12 +44,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs, standard_mixture(docs))
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row's token ids in the shared folder, and return their places and checksums as read back.
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Write every row's token ids to a new ``store``, and return their places and checksums as read back.
 
     Rows that share an id are numbered as ``copy``, null ids come last, and a null text is just the end id.
     """
-    return store_and_verify(docs, scratch_folder(spark, "tokens"))
+    return store_and_verify(docs, store or scratch_folder(spark, "tokens"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -57,15 +61,30 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to a data folder's documents, and return the last one's result.
 
-    Each stage's result is written as Parquet to the shared folder and read again, so a lost executor
-    never sets off an earlier stage.
+    Each stage's result is written as Parquet under its name and read again, so a lost executor never
+    sets off an earlier stage. These tables and the token ``store`` go below the new folder ``output``,
+    which by default lies in the shared folder.
     """
-    folder = scratch_folder(spark, "corpus")
+    output = output or scratch_folder(spark, "corpus")
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        destination = {"store": f"{output}/store"} if stage is write_token_ids else {}
+        stage(spark, docs, sf_dir, **destination).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a data folder's documents into a token store.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the stages' tables and the store")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
