@@ -79,12 +79,12 @@ def _files_by_record_end(spark: SparkSession, paths: str | list[str]) -> dict[st
     whole = ~line.contains('"') | line.rlike(_WHOLE_RECORD)
     plain = whole & F.instr(line, "\r").isin(0, F.length(line)) & ~line.rlike(r"\A(?!\r\z)[\x00- ]+\z")
     crlf = line.endswith("\r")
-    surveyed = lines.groupBy(file).agg(F.bool_and(plain), F.bool_and(crlf), F.bool_or(crlf)).collect()
+    files = lines.groupBy(file).agg(F.bool_and(plain), F.bool_and(crlf), F.bool_or(crlf)).collect()
 
-    mixed = [name for name, by_lines, always, ever in surveyed if ever and not always and not by_lines]
+    mixed = [name for name, by_lines, always, ever in files if ever and not always and not by_lines]
     with_crlf = _first_record_ends_in_crlf(lines.where(file.isin(mixed))) if mixed else set()
     groups = defaultdict(list)
-    for name, by_lines, always, _ in sorted(surveyed):
+    for name, by_lines, always, _ in sorted(files):
         record_end = "\r\n" if always or name in with_crlf else "\n"
         groups[None if by_lines else record_end].append(escape_glob(unquote(name)))
     return groups
