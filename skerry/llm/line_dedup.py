@@ -6,7 +6,8 @@ copies of a run are sure to share a fingerprint. Positions are joined on fingerp
 match are extended both ways, into every short run around them. Each such run is compared with its own
 earliest occurrence only, never with all the others. A long repeat is a chain of overlapping short ones.
 
-Only hashes and line numbers are shuffled, and they are aggregated before every join.
+The search shuffles only hashes and line numbers. One side of each join is aggregated first, and the
+lines that very many documents share are salted.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.tables import let, row_identity, with_looked_up
-from skerry.operators.lookup import Lookup
+from skerry.operators.lookup import salted_join
 from skerry.workspace import pin
 
 
@@ -96,7 +97,7 @@ def _matched_fingerprints(lines: DataFrame, min_lines: int) -> DataFrame:
         (position - first + 1).alias("position"),
     )
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    return Lookup(shared, ["fingerprint"]).join(fingerprints, "left_semi")
+    return salted_join(fingerprints, shared, ["fingerprint"], "left_semi")
 
 
 def _runs_around(matched: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -117,8 +118,8 @@ def _later_lines(runs: DataFrame) -> DataFrame:
     """For each row that has any, the numbers of the lines in runs that begin earlier somewhere."""
     place = F.struct(F.isnull("row.key").alias("unkeyed"), "row.key", "row.digest", "first")
     extremes = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    repeated = Lookup(extremes.where("earliest != latest").drop("latest"), ["run"])
-    later = repeated.join(runs).where(place != F.col("earliest"))
+    repeated = extremes.where("earliest != latest").drop("latest")
+    later = salted_join(runs, repeated, ["run"], "inner").where(place != F.col("earliest"))
     numbers = later.select("row", F.explode(F.sequence("first", "last")).alias("number"))
     return numbers.groupBy("row").agg(F.sort_array(F.collect_set("number")))
 
