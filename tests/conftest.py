@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from skerry.session import build_session, using_settings
@@ -9,6 +10,10 @@ from skerry.workspace import scratch_database
 from tests import odd_tables
 from tests.support import AS_IF_HUGE, data_folder
 
+# Spark's background threads make the time of any single example unreliable.
+hypothesis.settings.register_profile("beside_spark", deadline=None, suppress_health_check=["too_slow"])
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
