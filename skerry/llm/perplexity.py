@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.arrays import offsets_of, ranges, segment_sums, tally
+from skerry.llm.arrays import offsets_of, ranges, run_starts, segment_sums, tally
 from skerry.llm.kneser_ney import gram_probabilities
 from skerry.llm.tables import with_looked_up
 from skerry.llm.tasks import PerWorker, list_array, map_texts, struct_array, text_slices, utf8
@@ -30,7 +30,9 @@ from skerry.workspace import pin
 _LANGUAGE_BITS = 22
 _GRAM_BITS = 40
 _COST_UNITS_PER_NAT = 2**16
-_COUNTING_SLICE_BYTES = 2**21
+_COUNTING_SLICE_BYTES = 2**20
+_COUNTS_HELD = 1_500_000
+_ROWS_PER_BATCH = 100_000
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 _BEFORE, _AFTER = b"\xff" * 16, b"\xfe"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +73,7 @@ def gram_costs(docs: DataFrame, teaches: Callable[[list[bytes]], np.ndarray], or
     model, none = F.shiftright("key", _GRAM_BITS), F.lit(0).cast("bigint")
     roles = F.stack(F.lit(2), model, "count", none, model.bitwiseXOR(1), none, "uses").alias("model", "count", "uses")
     grams = counts.select(F.col("key").bitwiseAND(2**_GRAM_BITS - 1).alias("gram"), roles)
-    used = gram_probabilities(grams, order).where("uses > 0")
+    used = gram_probabilities(grams.where("count + uses > 0"), order).where("uses > 0")
     key = F.shiftleft(F.col("model").bitwiseXOR(1), _GRAM_BITS).bitwiseOR(F.col("gram"))
     cost = F.rint(-F.log("probability") * _COST_UNITS_PER_NAT).cast("int")
     return pin(used.select(key.alias("key"), cost.alias("cost"), F.floor(F.log2("uses")).alias("level")))
@@ -130,7 +132,7 @@ def _language_hash(language: str) -> Column:
 def _count_grams(texts_and_languages: DataFrame, teaches: Callable[[list[bytes]], np.ndarray], order: int) -> DataFrame:
     """Each key's ``count`` in the texts that teach, and its ``uses`` in all texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             remaining = batch[1].to_numpy()
             for texts in text_slices(batch[0], _COUNTING_SLICE_BYTES):
@@ -138,12 +140,36 @@ def _count_grams(texts_and_languages: DataFrame, teaches: Callable[[list[bytes]]
                 for weight in np.unique(teaching):
                     some = teaching == weight
                     keys, uses = tally(gram_keys(list(compress(texts, some)), languages[some], order)[0])
-                    yield pa.record_batch({"key": keys, "count": uses * weight, "uses": uses})
+                    yield np.column_stack([keys, uses * weight, uses])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in _combined(per_slice(batches)):
+            yield from pa.table(list(lines.T), ["key", "count", "uses"]).to_batches(_ROWS_PER_BATCH)
 
     partial = texts_and_languages.toDF("text", "language").mapInArrow(count, "key bigint, count bigint, uses bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 
 
+def _combined(counts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Add up a task's lines of a key and its counts, as far as bounded memory allows, before Spark gets them."""
+
+    def add_up(parts: list[np.ndarray]) -> np.ndarray:
+        lines = np.concatenate(parts)
+        lines = lines.take(np.argsort(lines[:, 0], kind="stable"), axis=0)
+        starts = run_starts(lines[:, 0])
+        return np.column_stack([lines[starts, 0], np.add.reduceat(lines[:, 1:], starts)])
+
+    held = []
+    for lines in counts:
+        held.append(lines)
+        if sum(map(len, held)) > _COUNTS_HELD:
+            held = [add_up(held)]
+            if len(held[0]) > _COUNTS_HELD // 2:
+                yield held.pop()
+    if held:
+        yield add_up(held)
+
+
 def _broadcast_level(costs: DataFrame, broadcast_grams: int) -> tuple[int, bool]:
     """The lowest level from which on all n-grams fit the broadcast, and whether that is all there are."""
     levels = sorted(costs.groupBy("level").count().collect(), reverse=True)

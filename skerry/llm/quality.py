@@ -14,7 +14,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.arrays import segment_sums
@@ -124,20 +124,17 @@ def _judged(docs: DataFrame, settings: QualitySettings, key: str, text: str, lan
 
 
 def _bands(measured: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Each language's band, from the quartiles of a fine histogram over all its distinct texts."""
+    """Each language's band, from the quartiles of all its distinct texts.
+
+    Rounded to fine levels, the perplexities make a small histogram, which every task builds for its own rows.
+    """
     level = F.rint(F.log("perplexity") * _BINS_PER_NAT) / _BINS_PER_NAT
     texts = measured.select("language", "row.digest", level.alias("level")).distinct()
-    language = Window.partitionBy("language")
-    histogram = texts.groupBy("language", "level").count().withColumns(
-        {"so_far": F.sum("count").over(language.orderBy("level")), "texts": F.sum("count").over(language)}
-    )
-    lower, median, upper = (
-        F.min(F.when(4 * F.col("so_far") >= quarters * F.col("texts"), F.col("level"))) for quarters in (1, 2, 3)
-    )
-    spread = settings.deviations * (upper - lower) / _QUARTILE_GAP_IN_DEVIATIONS
-    reach = F.greatest(spread, F.log(F.lit(settings.min_ratio)))
+    quartiles = F.percentile("level", [0.25, 0.5, 0.75])
+    spread = settings.deviations * (quartiles[2] - quartiles[0]) / _QUARTILE_GAP_IN_DEVIATIONS
+    median, reach = quartiles[1], F.greatest(spread, F.log(F.lit(settings.min_ratio)))
     band = F.struct(F.exp(median - reach).alias("min_perplexity"), F.exp(median + reach).alias("max_perplexity"))
-    return histogram.where(F.col("texts") >= settings.min_texts).groupBy("language").agg(band)
+    return texts.groupBy("language").agg(F.when(F.count("*") >= settings.min_texts, band))
 
 
 def _repeated_lines(text: bytes) -> int:
