@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skerry.llm.arrays import offsets_of, ranges, run_starts, segment_sums, tally
 from skerry.llm.kneser_ney import gram_probabilities
 from skerry.llm.tables import with_looked_up
-from skerry.llm.tasks import PerWorker, list_array, map_texts, struct_array, text_slices, utf8
+from skerry.llm.tasks import PerWorker, list_array, map_text_batches, map_texts, struct_array, text_slices, utf8
 from skerry.operators.lookup import Lookup
 from skerry.workspace import pin
 
@@ -146,7 +146,8 @@ def _count_grams(texts_and_languages: DataFrame, teaches: Callable[[list[bytes]]
         for lines in _combined(per_slice(batches)):
             yield from pa.table(list(lines.T), ["key", "count", "uses"]).to_batches(_ROWS_PER_BATCH)
 
-    partial = texts_and_languages.toDF("text", "language").mapInArrow(count, "key bigint, count bigint, uses bigint")
+    texts = texts_and_languages.toDF("text", "language")
+    partial = map_text_batches(texts, count, "key bigint, count bigint, uses bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 
 

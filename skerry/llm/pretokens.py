@@ -13,7 +13,7 @@ import json
 import os
 import string
 from array import array
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,10 +24,11 @@ from tokenizers import Tokenizer
 from skerry.llm.arrays import offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-PIECE_SLICE_BYTES = 2**21
+PIECE_SLICE_BYTES = 2**20
 LONGEST_REMEMBERED_PIECE = 64
 
 _CACHED_PIECES = 400_000
+_PIECES_PER_CALL = 1024
 # Every character outside ASCII that some version of Unicode counts as white space.
 _WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200C)))
 
@@ -100,9 +101,11 @@ class PieceEncoder:
         return used.values.to_numpy(), used.offsets.to_numpy()[pieces.offsets]
 
     def _ask_tokenizer(self, pieces: list[bytes]) -> list[bytes]:
-        decoded = [piece.decode(errors="replace") for piece in pieces]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array(self.id_type.char, encoding.ids).tobytes() for encoding in encodings]
+        return [
+            array(self.id_type.char, encoding.ids).tobytes()
+            for some in batched((piece.decode(errors="replace") for piece in pieces), _PIECES_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
 
 def _safe_cuts(description: dict) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +20,7 @@ Value = TypeVar("Value")
 
 SLICE_BYTES = 2**18
 _BYTES_PER_ROW = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 class PerWorker(Generic[Value]):
@@ -70,6 +71,7 @@ def map_texts(
 
     The function is declared non-deterministic only so that the optimizer never evaluates it twice.
     """
+    _prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -84,6 +86,14 @@ def map_texts(
     return F.arrow_udf(apply, spark_type).asNondeterministic()(utf8(text), *others)
 
 
+def map_text_batches(
+    texts: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _prefer_small_batches(texts.sparkSession)
+    return texts.mapInArrow(work, returns)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Batches that are sorted by ``key``, regrouped into tables of about ``rows`` rows that split no key."""
     held, count = [], 0
@@ -107,3 +117,13 @@ def struct_array(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
 def list_array(rows: np.ndarray, values: pa.Array | np.ndarray, row_count: int) -> pa.ListArray:
     """One list per row, from values that are sorted by the row they belong to."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send Python a few megabytes at a time.
+
+    Its own limit suits short rows. With whole documents, each task would hold several batches of 64 MiB
+    outside the heap, on both sides of the pipe.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -22,7 +22,7 @@ from skerry.llm import token_files
 from skerry.llm.arrays import blocks_by_weight
 from skerry.llm.pretokens import PIECE_SLICE_BYTES, PieceEncoder, read_tokenizer
 from skerry.llm.tables import shuffle_partitions
-from skerry.llm.tasks import PerWorker, text_slices, utf8
+from skerry.llm.tasks import PerWorker, map_text_batches, text_slices, utf8
 from skerry.llm.token_files import StoreFiles, TokenFiles, index_name, shard_name
 from skerry.operators.ordering import with_position
 from skerry.sources import storage
@@ -152,7 +152,7 @@ def _write_shards(
     ranged = texts.withColumns({"digest": F.xxhash64("text"), "split": F.spark_partition_id()})
     ranged = ranged.repartitionByRange(shards, *order, "split").sortWithinPartitions(*order)
     columns = _after_key(texts, "shard int, offset bigint, n_tokens bigint")
-    return ranged.select("key", "text").mapInArrow(write, columns)
+    return map_text_batches(ranged.select("key", "text"), write, columns)
 
 
 def _write_index(numbered: DataFrame, folder: str, parts: int) -> None:

@@ -20,7 +20,7 @@ from skerry.llm.arrays import segment_sums
 from skerry.llm.characters import NgramHasher
 from skerry.llm.logistic import SparseRows, fit_logistic, sigmoid
 from skerry.llm.sampling import bounded_sample
-from skerry.llm.tasks import PerWorker, map_texts, text_slices, utf8
+from skerry.llm.tasks import PerWorker, map_text_batches, map_texts, text_slices, utf8
 from skerry.operators.lookup import Lookup
 from skerry.workspace import pin
 
@@ -152,7 +152,7 @@ def _texts_per_bucket(examples: DataFrame, settings: ToxicitySettings) -> list[n
         buckets = np.flatnonzero(counts.view(np.int64)).astype(np.int32)
         yield pa.record_batch({"bucket": buckets, "toxic": counts[2 * buckets + 1], "clean": counts[2 * buckets]})
 
-    partial = examples.select("text", "toxic").mapInArrow(count, "bucket int, toxic int, clean int")
+    partial = map_text_batches(examples.select("text", "toxic"), count, "bucket int, toxic int, clean int")
     totals = partial.groupBy("bucket").sum("toxic", "clean").toArrow().sort_by("bucket")
     return [column.to_numpy() for column in totals.columns]
 
