@@ -2,7 +2,8 @@
 
 A model that had seen a document would find even gibberish in it familiar. So each language's documents
 fall into two halves, and each half is scored by the model of the other. The half comes from a min-hash
-of the text, which keeps copies and most near copies together.
+of the text, which keeps copies and most near copies together. A large family of copies would
+still bend the model that it teaches, so only one of its members does.
 
 N-grams are counted over the whole corpus, and none is pruned. The costs of the most used ones are
 broadcast as sorted hash arrays of bounded size. If there are others, a join adds theirs. Costs are
@@ -20,12 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.arrays import offsets_of, ranges, run_starts, segment_sums, tally
+from skerry.llm.families import family_of, large_families, min_hashes
 from skerry.llm.kneser_ney import gram_probabilities
 from skerry.llm.tables import with_looked_up
 from skerry.llm.tasks import PerWorker, list_array, map_text_batches, map_texts, struct_array, text_slices, utf8
 from skerry.operators.lookup import Lookup
 from skerry.workspace import pin
 
+TextTest = Callable[[list[bytes]], np.ndarray]
+
 # A key holds, from the top: a hash of the language, the half, and an n-gram of up to five bytes.
 _LANGUAGE_BITS = 22
 _GRAM_BITS = 40
@@ -34,7 +38,7 @@ _COUNTING_SLICE_BYTES = 2**20
 _COUNTS_HELD = 1_500_000
 _ROWS_PER_BATCH = 100_000
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
-_BEFORE, _AFTER = b"\xff" * 16, b"\xfe"
+_BEFORE, _AFTER = b"\xff" * 7, b"\xfe"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,15 +65,15 @@ class SortedHashArrays:
         return self._values.take(places), absent
 
 
-def gram_costs(docs: DataFrame, teaches: Callable[[list[bytes]], np.ndarray], order: int) -> DataFrame:
+def gram_costs(docs: DataFrame, teaches: TextTest, order: int, row: Column) -> DataFrame:
     """The ``key`` of every n-gram of the texts, its ``cost`` by the other half's model, and its ``level`` of use.
 
-    The models learn from every ``text`` for which ``teaches`` is true. A null ``language`` is one of its
-    own. A model without any text to learn from gives every byte the same chance.
+    The models learn from every ``text`` for which ``teaches`` is true; ``row`` tells copies apart. A null
+    ``language`` is one of its own. A model without any text to learn from gives every byte the same chance.
     """
     if not 2 <= order <= _GRAM_BITS // 8:
         raise ValueError(f"order must be from 2 to {_GRAM_BITS // 8}")
-    counts = _count_grams(docs.select(utf8("text"), _language_hash("language")), teaches, order)
+    counts = _count_grams(docs, teaches, order, F.xxhash64(row))
     model, none = F.shiftright("key", _GRAM_BITS), F.lit(0).cast("bigint")
     roles = F.stack(F.lit(2), model, "count", none, model.bitwiseXOR(1), none, "uses").alias("model", "count", "uses")
     grams = counts.select(F.col("key").bitwiseAND(2**_GRAM_BITS - 1).alias("gram"), roles)
@@ -113,14 +117,7 @@ def gram_keys(texts: list[bytes], languages: np.ndarray, order: int) -> tuple[np
     offsets = np.append(0, np.cumsum(symbols))
     starts = offsets[:-1] + len(_BEFORE) * np.arange(1, len(texts) + 1)
     eight_bytes = np.ndarray(len(joined) - 7, ">u8", joined, strides=(1,)).astype(np.uint64)
-
-    begins_shingle = np.frombuffer(joined, np.uint8) == ord(" ")
-    begins_shingle[starts] = True
-    shingles = np.flatnonzero(begins_shingle)
-    hashes = eight_bytes[shingles] * _ODD_MULTIPLIER
-    hashes = (hashes ^ hashes >> 32 ^ eight_bytes[shingles + 8]) * _ODD_MULTIPLIER
-    halves = np.bitwise_count(np.minimum.reduceat(hashes, np.searchsorted(shingles, starts))) & 1
-
+    halves = np.bitwise_count(min_hashes(texts)[0]) & 1
     grams = eight_bytes.take(ranges(starts - 7, symbols)).view(np.int64) & 256**order - 1
     return grams | np.repeat((languages << 1 | halves) << _GRAM_BITS, symbols), offsets
 
@@ -129,14 +126,16 @@ def _language_hash(language: str) -> Column:
     return F.pmod(F.xxhash64(language), F.lit(2**_LANGUAGE_BITS))
 
 
-def _count_grams(texts_and_languages: DataFrame, teaches: Callable[[list[bytes]], np.ndarray], order: int) -> DataFrame:
+def _count_grams(docs: DataFrame, teaches: TextTest, order: int, member: Column) -> DataFrame:
     """Each key's ``count`` in the texts that teach, and its ``uses`` in all texts."""
+    speakers = PerWorker.of(docs.sparkSession, large_families(docs, "text", member))
 
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            remaining = batch[1].to_numpy()
-            for texts in text_slices(batch[0], _COUNTING_SLICE_BYTES):
-                (languages, remaining), teaching = np.split(remaining, [len(texts)]), teaches(texts)
+            remaining = np.array([batch["language"], batch["member"]])
+            for texts in text_slices(batch["text"], _COUNTING_SLICE_BYTES):
+                (languages, members), remaining = np.hsplit(remaining, [len(texts)])
+                teaching = teaches(texts) & (members == list(map(speakers.value.get, family_of(texts), members)))
                 for weight in np.unique(teaching):
                     some = teaching == weight
                     keys, uses = tally(gram_keys(list(compress(texts, some)), languages[some], order)[0])
@@ -146,7 +145,7 @@ def _count_grams(texts_and_languages: DataFrame, teaches: Callable[[list[bytes]]
         for lines in _combined(per_slice(batches)):
             yield from pa.table(list(lines.T), ["key", "count", "uses"]).to_batches(_ROWS_PER_BATCH)
 
-    texts = texts_and_languages.toDF("text", "language")
+    texts = docs.select(utf8("text"), _language_hash("language"), member).toDF("text", "language", "member")
     partial = map_text_batches(texts, count, "key bigint, count bigint, uses bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 

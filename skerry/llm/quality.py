@@ -29,7 +29,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 3
 _BINS_PER_NAT = 500
-_QUARTILE_GAP_IN_DEVIATIONS = 1.349
+_QUARTILE_IN_DEVIATIONS = 0.6745
 
 
 @dataclass(frozen=True)
@@ -111,9 +111,9 @@ def measure(texts: list[bytes]) -> pa.StructArray:
 
 def _judged(docs: DataFrame, settings: QualitySettings, key: str, text: str, language: str) -> DataFrame:
     texts = docs.select(key, text, language).toDF("key", "text", "language")
-    costs = gram_costs(texts, settings.teaches, settings.order)
     counts = map_texts(measure, ", ".join(f"{name} bigint" for name in MEASURES), "text").alias("counts")
     row, columns = row_identity("key", "text", "language"), [F.struct("language").alias("language"), counts]
+    costs = gram_costs(texts, settings.teaches, settings.order, row)
     scored = document_perplexities(texts, costs, settings.order, settings.broadcast_grams, row, columns)
 
     failed = settings.fails(F.col("counts.n_words"), F.col("counts.n_repeat_words"))
@@ -127,12 +127,13 @@ def _bands(measured: DataFrame, settings: QualitySettings) -> DataFrame:
     """Each language's band, from the quartiles of all its distinct texts.
 
     Rounded to fine levels, the perplexities make a small histogram, which every task builds for its own rows.
+    The spread is that towards the nearer quartile, so much junk on one side cannot widen the band.
     """
     level = F.rint(F.log("perplexity") * _BINS_PER_NAT) / _BINS_PER_NAT
     texts = measured.select("language", "row.digest", level.alias("level")).distinct()
-    quartiles = F.percentile("level", [0.25, 0.5, 0.75])
-    spread = settings.deviations * (quartiles[2] - quartiles[0]) / _QUARTILE_GAP_IN_DEVIATIONS
-    median, reach = quartiles[1], F.greatest(spread, F.log(F.lit(settings.min_ratio)))
+    lower, median, upper = (F.percentile("level", [0.25, 0.5, 0.75])[place] for place in range(3))
+    spread = settings.deviations * F.least(median - lower, upper - median) / _QUARTILE_IN_DEVIATIONS
+    reach = F.greatest(spread, F.log(F.lit(settings.min_ratio)))
     band = F.struct(F.exp(median - reach).alias("min_perplexity"), F.exp(median + reach).alias("max_perplexity"))
     return texts.groupBy("language").agg(F.when(F.count("*") >= settings.min_texts, band))
 

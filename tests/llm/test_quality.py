@@ -99,7 +99,7 @@ def test_perplexities_are_the_textbook_ones_whatever_part_is_broadcast(spark):
     ]
 
     docs = literal_table(spark, [(text.decode(), "south") for text in texts], "text string, language string")
-    costs = gram_costs(docs, lambda some: np.ones(len(some), bool), 5)
+    costs = gram_costs(docs, lambda some: np.ones(len(some), bool), 5, F.col("text"))
     whole, partial, none = (
         sorted(rows_of(document_perplexities(docs, costs, 5, bound, F.col("text")))) for bound in (10**6, 500, 0)
     )
@@ -131,6 +131,14 @@ def test_a_third_of_the_rows_being_copies_rejects_nothing(spark):
     assert drop_low_quality(documents(spark, rows)).count() == 90
 
 
+def test_a_language_swamped_by_copies_and_junk_keeps_its_sound_texts(spark):
+    sound = [(seed, prose(seed, 300, "south")) for seed in range(60)]
+    copies = [(key, prose("copied", 100, "south")) for key in range(1000, 4000)]
+    junk = [(-seed, prose(-seed, 100, "south").replace(" ", "### ")) for seed in range(1, 40)]
+    kept = drop_low_quality(documents(spark, sound + copies + junk))
+    assert_same_rows(kept.select("doc_id", "text"), sound + copies)
+
+
 def test_awkward_rows_each_get_their_counts_and_verdict(spark):
     half_repeated = " ".join([*map(str, range(15)), *map(str, range(45))])
     rows = [*awkward_rows(), (1, prose(1, 49)), (2, prose(2, 50)), (3, half_repeated), (4, f"{half_repeated} 0 1 2")]
