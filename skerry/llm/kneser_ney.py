@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skerry.llm.tables import shuffle_partitions
 from skerry.operators.lookup import Lookup
+from skerry.operators.relational import union_all
 from skerry.workspace import pin
 
 ALPHABET = 256
@@ -22,37 +24,32 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 def gram_probabilities(grams: DataFrame, order: int) -> DataFrame:
     """The ``probability`` of the last byte of every ``gram`` after its other bytes, under each ``model``.
 
-    ``grams`` has n-grams of ``order`` bytes with their ``count`` in the model's training text and their
-    ``uses`` in the text to be scored; both may be 0, and repeated rows add up. The result keeps ``uses``.
+    ``grams`` has distinct n-grams of ``order`` bytes with their ``count`` in the model's training text and
+    their ``uses`` in the text to be scored. Either may be 0, and the result keeps ``uses``.
     N-grams that were never counted back off in the usual way, down to the uniform distribution.
     """
-    terms = pin(_interpolation_terms(pin(_adjusted_counts(grams, order))))
+    terms = pin(_interpolation_terms(_adjusted_counts(grams, order)))
     found = terms.where("n = 1").withColumn("probability", F.col("own") + F.col("passed_on") / ALPHABET)
     for n in range(2, order + 1):
         shorter = found.select("model", F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-        longer = terms.where(F.col("n") == n).withColumn("suffix", _last_bytes(F.lit(n - 1)))
+        longer = terms.where(F.col("n") == n).withColumn("suffix", _last_bytes(n - 1))
         found = longer.join(shorter.hint("merge"), ["model", "suffix"])
         found = found.withColumn("probability", F.col("own") + F.col("passed_on") * F.col("lower"))
     return found.select("model", "gram", "uses", "probability")
 
 
-def _last_bytes(n: Column) -> Column:
-    return F.col("gram").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), 8 * n) - 1)
+def _last_bytes(n: int) -> Column:
+    return F.col("gram").bitwiseAND(ALPHABET**n - 1)
 
 
 def _adjusted_counts(grams: DataFrame, order: int) -> DataFrame:
     """The n-grams of every length ``n``. Below the top, the count is that of distinct bytes seen before one."""
-    n, count = F.col("n"), F.col("count")
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("model", "n", "gram").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
-
-    lengths = grams.withColumn("n", F.explode(F.lit(list(range(2, order + 1)))))
-    plain = totals(lengths.withColumn("gram", _last_bytes(n)))
-    itself = F.struct("n", "gram", "count")
-    vote = F.struct((n - 1).alias("n"), _last_bytes(n - 1).alias("gram"), F.least(count, F.lit(1)).alias("count"))
-    contributions = F.when(n == order, F.array(itself, vote)).otherwise(F.array(vote))
-    return totals(plain.select("model", "uses", F.inline(contributions)))
+    levels = [pin(grams).withColumn("n", F.lit(order))]
+    for n in range(order - 1, 0, -1):
+        suffixes = levels[-1].groupBy("model", _last_bytes(n).alias("gram"))
+        counted = suffixes.agg(F.count_if(F.col("count") > 0).alias("count"))
+        levels.append(counted.withColumns({"uses": F.lit(0), "n": F.lit(n)}))
+    return levels[0].unionByName(pin(union_all(levels[1:]).coalesce(shuffle_partitions(grams.sparkSession))))
 
 
 def _discounts(adjusted: DataFrame) -> DataFrame:
@@ -70,9 +67,12 @@ def _interpolation_terms(adjusted: DataFrame) -> DataFrame:
     """Each n-gram's ``own`` discounted share, and the share that its context has ``passed_on`` to a shorter one."""
     count, discounts = F.col("count"), F.col("discounts")
     context = Window.partitionBy("model", "n", F.shiftright("gram", 8))
-    level, total = F.least(count, F.lit(3)).cast("int"), F.sum(count).over(context)
-    discounted = sum(discounts[value] * F.count_if(level == value).over(context) for value in (1, 2, 3))
-    own = F.coalesce(F.try_divide(count - discounts[level], total), F.lit(0.0))
-    passed_on = F.coalesce(F.try_divide(discounted, total), F.lit(1.0))
-    joined = Lookup(_discounts(adjusted), ["model", "n"]).join(adjusted)
+    level = F.least(count, F.lit(3)).cast("int")
+    followers = {f"with_{value}": F.count_if(level == value).over(context) for value in (1, 2, 3)}
+    in_context = adjusted.withColumns({"total": F.sum(count).over(context), **followers})
+
+    discounted = sum(discounts[value] * F.col(name) for value, name in enumerate(followers, 1))
+    own = F.coalesce(F.try_divide(count - discounts[level], "total"), F.lit(0.0))
+    passed_on = F.coalesce(F.try_divide(discounted, "total"), F.lit(1.0))
+    joined = Lookup(_discounts(adjusted), ["model", "n"]).join(in_context)
     return joined.select("model", "n", "gram", "uses", own.alias("own"), passed_on.alias("passed_on"))

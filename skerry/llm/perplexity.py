@@ -74,9 +74,15 @@ def gram_costs(docs: DataFrame, teaches: TextTest, order: int, row: Column) -> D
     if not 2 <= order <= _GRAM_BITS // 8:
         raise ValueError(f"order must be from 2 to {_GRAM_BITS // 8}")
     counts = _count_grams(docs, teaches, order, F.xxhash64(row))
-    model, none = F.shiftright("key", _GRAM_BITS), F.lit(0).cast("bigint")
-    roles = F.stack(F.lit(2), model, "count", none, model.bitwiseXOR(1), none, "uses").alias("model", "count", "uses")
-    grams = counts.select(F.col("key").bitwiseAND(2**_GRAM_BITS - 1).alias("gram"), roles)
+    language, half = F.shiftright("key", _GRAM_BITS + 1), F.getbit("key", F.lit(_GRAM_BITS))
+
+    def under_model(teacher: int) -> Column:
+        count = F.sum(F.when(half == teacher, F.col("count")).otherwise(0))
+        uses = F.sum(F.when(half != teacher, F.col("uses")).otherwise(0))
+        return F.struct((2 * language + teacher).alias("model"), count.alias("count"), uses.alias("uses"))
+
+    by_gram = counts.groupBy(language, F.col("key").bitwiseAND(2**_GRAM_BITS - 1).alias("gram"))
+    grams = by_gram.agg(F.array(under_model(0), under_model(1)).alias("models")).select("gram", F.inline("models"))
     used = gram_probabilities(grams.where("count + uses > 0"), order).where("uses > 0")
     key = F.shiftleft(F.col("model").bitwiseXOR(1), _GRAM_BITS).bitwiseOR(F.col("gram"))
     cost = F.rint(-F.log("probability") * _COST_UNITS_PER_NAT).cast("int")
@@ -127,7 +133,7 @@ def _language_hash(language: str) -> Column:
 
 
 def _count_grams(docs: DataFrame, teaches: TextTest, order: int, member: Column) -> DataFrame:
-    """Each key's ``count`` in the texts that teach, and its ``uses`` in all texts."""
+    """Per task, each key's ``count`` in the texts that teach, and its ``uses`` in all texts."""
     speakers = PerWorker.of(docs.sparkSession, large_families(docs, "text", member))
 
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -146,8 +152,7 @@ def _count_grams(docs: DataFrame, teaches: TextTest, order: int, member: Column)
             yield from pa.table(list(lines.T), ["key", "count", "uses"]).to_batches(_ROWS_PER_BATCH)
 
     texts = docs.select(utf8("text"), _language_hash("language"), member).toDF("text", "language", "member")
-    partial = map_text_batches(texts, count, "key bigint, count bigint, uses bigint")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    return map_text_batches(texts, count, "key bigint, count bigint, uses bigint")
 
 
 def _combined(counts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

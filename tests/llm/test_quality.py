@@ -81,7 +81,8 @@ def test_probabilities_after_seen_and_unseen_contexts_add_up_to_one(spark):
     contexts = [(model, int.from_bytes(pair)) for model in (0, 1) for pair in (b"ka", b"!a", b"??")]
     asked = [(model, context * 256 + byte, 0, 1) for model, context in contexts for byte in range(256)]
     grams = literal_table(spark, counted + asked, "model bigint, gram bigint, count bigint, uses bigint")
-    found = gram_probabilities(grams, 3).where("uses > 0")
+    distinct = grams.groupBy("model", "gram").sum("count", "uses").toDF(*grams.columns)
+    found = gram_probabilities(distinct, 3).where("uses > 0")
     totals = found.groupBy("model", F.shiftright("gram", 8)).sum("probability").collect()
     assert [row[2] for row in totals] == pytest.approx([1.0] * 6)
 
