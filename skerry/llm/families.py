@@ -22,7 +22,7 @@ def min_hashes(texts: list[bytes]) -> np.ndarray:
     starts = offsets_of(texts)[:-1] + len(_PADDING) * np.arange(len(texts))
     begins_shingle = np.frombuffer(joined, np.uint8) == ord(" ")
     begins_shingle[starts] = True
-    shingles, eight_bytes = np.flatnonzero(begins_shingle), np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    shingles, eight_bytes = np.flatnonzero(begins_shingle), np.ndarray(len(joined) - 7, ">u8", joined, strides=(1,))
     hashes = eight_bytes[shingles] * _MULTIPLIERS
     hashes = (hashes ^ hashes >> 32 ^ eight_bytes[shingles + 8]) * _MULTIPLIERS
     return np.minimum.reduceat(hashes, np.searchsorted(shingles, starts), axis=1)
