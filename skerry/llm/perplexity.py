@@ -46,12 +46,13 @@ class SortedHashArrays:
     """Values by integer key, in order of a one-to-one hash, whose top bits tell where to start looking."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        hashes = keys.astype(np.uint64) * _ODD_MULTIPLIER
-        order, bits = np.argsort(hashes), len(keys).bit_length() + 1
-        self._hashes, self._values = np.append(hashes[order], ~np.uint64(0)), np.append(values[order], np.int32(0))
+        self._hashes = np.append(keys.view(np.uint64) * _ODD_MULTIPLIER, ~np.uint64(0))
+        self._values = np.append(values[np.argsort(self._hashes[:-1])], np.int32(0))
+        self._hashes.sort()
+        bits = len(self._hashes).bit_length()
         self._shift = np.uint64(64 - bits)
-        prefixes = np.arange(2**bits, dtype=np.uint64) << self._shift
-        self._starts = np.searchsorted(self._hashes, prefixes).astype(np.int32)
+        sizes = np.bincount((self._hashes >> self._shift).view(np.int64)).astype(np.int32)
+        self._starts = np.cumsum(sizes, dtype=np.int32) - sizes
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each key or 0, and the positions of the keys that are absent."""
@@ -149,7 +150,8 @@ def _count_grams(docs: DataFrame, teaches: TextTest, order: int, member: Column)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _combined(per_slice(batches)):
-            yield from pa.table(list(lines.T), ["key", "count", "uses"]).to_batches(_ROWS_PER_BATCH)
+            for start in range(0, len(lines), _ROWS_PER_BATCH):
+                yield pa.record_batch(list(lines[start : start + _ROWS_PER_BATCH].T), ["key", "count", "uses"])
 
     texts = docs.select(utf8("text"), _language_hash("language"), member).toDF("text", "language", "member")
     return map_text_batches(texts, count, "key bigint, count bigint, uses bigint")
@@ -160,9 +162,14 @@ def _combined(counts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
 
     def add_up(parts: list[np.ndarray]) -> np.ndarray:
         lines = np.concatenate(parts)
-        lines = lines.take(np.argsort(lines[:, 0], kind="stable"), axis=0)
+        parts.clear()
+        order = np.argsort(lines[:, 0], kind="stable")
+        for column in lines.T:
+            column[:] = column[order]
         starts = run_starts(lines[:, 0])
-        return np.column_stack([lines[starts, 0], np.add.reduceat(lines[:, 1:], starts)])
+        totals = np.add.reduceat(lines, starts)
+        totals[:, 0] = lines[starts, 0]
+        return totals
 
     held = []
     for lines in counts:
