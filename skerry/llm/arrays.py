@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence, Sized
+from collections.abc import Iterable, Iterator, Sequence, Sized
 
 import numpy as np
 
@@ -44,3 +44,25 @@ def blocks_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices, each of which weighs less than ``limit`` apart from its first item."""
     starts = run_starts(np.cumsum(weights, dtype=np.int64) // limit).tolist()
     return map(slice, starts, [*starts[1:], len(weights)])
+
+
+def summed_by_key(tallies: Iterable[np.ndarray], most_keys: int) -> Iterator[np.ndarray]:
+    """Add up tallies in bounded memory: a sum is handed on, and a new one begun, once it has over ``most_keys``.
+
+    A tally has distinct keys, ascending, in its first line, and their counts in the others. It may be overwritten.
+    """
+    held = np.empty((0, 0))
+    for more in tallies:
+        held = _merged(held, more) if held.size else more
+        if held.shape[1] > most_keys:
+            yield held
+            held = np.empty((0, 0))
+    if held.size:
+        yield held
+
+
+def _merged(held: np.ndarray, more: np.ndarray) -> np.ndarray:
+    places = np.searchsorted(held[0], more[0])
+    known = held[0].take(places, mode="clip") == more[0]
+    held[1:, places[known]] += more[1:, known]
+    return np.insert(held, places[~known], more[:, ~known], axis=1)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.arrays import offsets_of, ranges, run_starts, segment_sums, tally
+from skerry.llm.arrays import offsets_of, ranges, segment_sums, summed_by_key, tally
 from skerry.llm.families import family_of, large_families, min_hashes
 from skerry.llm.kneser_ney import gram_probabilities
 from skerry.llm.tables import with_looked_up
@@ -34,8 +34,8 @@ TextTest = Callable[[list[bytes]], np.ndarray]
 _LANGUAGE_BITS = 22
 _GRAM_BITS = 40
 _COST_UNITS_PER_NAT = 2**16
-_COUNTING_SLICE_BYTES = 2**20
-_COUNTS_HELD = 1_500_000
+_COUNTING_SLICE_BYTES = 2**19
+_KEYS_HELD = 750_000
 _ROWS_PER_BATCH = 100_000
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 _BEFORE, _AFTER = b"\xff" * 7, b"\xfe"
@@ -146,42 +146,16 @@ def _count_grams(docs: DataFrame, teaches: TextTest, order: int, member: Column)
                 for weight in np.unique(teaching):
                     some = teaching == weight
                     keys, uses = tally(gram_keys(list(compress(texts, some)), languages[some], order)[0])
-                    yield np.column_stack([keys, uses * weight, uses])
+                    yield np.stack([keys, uses * weight, uses])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in _combined(per_slice(batches)):
-            for start in range(0, len(lines), _ROWS_PER_BATCH):
-                yield pa.record_batch(list(lines[start : start + _ROWS_PER_BATCH].T), ["key", "count", "uses"])
+        for columns in summed_by_key(per_slice(batches), _KEYS_HELD):
+            yield from pa.table(list(columns), ["key", "count", "uses"]).to_batches(_ROWS_PER_BATCH)
 
     texts = docs.select(utf8("text"), _language_hash("language"), member).toDF("text", "language", "member")
     return map_text_batches(texts, count, "key bigint, count bigint, uses bigint")
 
 
-def _combined(counts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Add up a task's lines of a key and its counts, as far as bounded memory allows, before Spark gets them."""
-
-    def add_up(parts: list[np.ndarray]) -> np.ndarray:
-        lines = np.concatenate(parts)
-        parts.clear()
-        order = np.argsort(lines[:, 0], kind="stable")
-        for column in lines.T:
-            column[:] = column[order]
-        starts = run_starts(lines[:, 0])
-        totals = np.add.reduceat(lines, starts)
-        totals[:, 0] = lines[starts, 0]
-        return totals
-
-    held = []
-    for lines in counts:
-        held.append(lines)
-        if sum(map(len, held)) > _COUNTS_HELD:
-            held = [add_up(held)]
-            if len(held[0]) > _COUNTS_HELD // 2:
-                yield held.pop()
-    if held:
-        yield add_up(held)
-
-
 def _broadcast_level(costs: DataFrame, broadcast_grams: int) -> tuple[int, bool]:
     """The lowest level from which on all n-grams fit the broadcast, and whether that is all there are."""
     levels = sorted(costs.groupBy("level").count().collect(), reverse=True)

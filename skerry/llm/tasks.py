@@ -39,8 +39,10 @@ class PerWorker(Generic[Value]):
         """This worker's copy."""
         slot = self._shared.value
         if "value" not in slot:
+            _release_freed_memory()
             slot["value"] = pickle.loads(slot["recipe"])()
             del slot["recipe"]
+            _release_freed_memory()
         return slot["value"]
 
 
@@ -127,3 +129,13 @@ def _prefer_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_freed_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker outlives its stages. Arrow's allocator and the system's would each keep the most that any
+    earlier stage asked of them, and neither can use what the other holds.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skerry.llm.arrays import summed_by_key, tally
 from skerry.llm.characters import NgramHasher
 from skerry.llm.logistic import SparseRows, fit_logistic, sigmoid
 from skerry.llm.sampling import bounded_sample
@@ -56,6 +57,13 @@ def test_regrouped_batches_split_no_key(keys, batch_rows):
     assert sum(len(set(block)) for block in blocks) == len(set(keys))
 
 
+@given(st.lists(st.lists(st.integers(-5, 20))), st.integers(1, 30))
+def test_summed_tallies_lose_no_count_however_few_keys_are_held(parts, most_keys):
+    sums = list(summed_by_key((np.stack(tally(np.array(part, np.int64))) for part in parts), most_keys))
+    assert sum((Counter(dict(some.T.tolist())) for some in sums), Counter()) == sum(map(Counter, parts), Counter())
+    assert all((np.diff(keys) > 0).all() for keys, _ in sums) and all(len(keys) > most_keys for keys, _ in sums[:-1])
+
+
 def test_a_sample_is_within_its_bounds_in_every_stratum_and_ignores_the_layout(spark):
     stratum = F.when(F.col("id") < 20, None).when(F.col("id") < 5000, "light").otherwise("heavy")
     size = F.when(stratum == "heavy", 50).otherwise(1)
