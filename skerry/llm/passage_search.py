@@ -2,32 +2,37 @@
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at least
 ``m - q + 1 - k * q`` q-grams with the text, on no more than ``k + 1`` neighbouring diagonals. So shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned
-(Rasmussen, Stoye and Myers, 2006). The filter loses no occurrence.
+q-grams are counted in a window that slides along overlapping bands of diagonals, and only windows that
+reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no occurrence, wherever
+in its item the passage begins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from skerry.llm.arrays import blocks_by_weight, ranges, tally
+from skerry.llm.arrays import blocks_by_weight, ranges, run_starts
 from skerry.llm.characters import SPACE, FoldedTexts, Folder, gram_hashes
 
-_DIAGONAL_BITS = 36
+_SPOT_BITS = 32
 _HITS_AT_ONCE = 2**19
-_ALIGNMENTS_AT_ONCE = 2048
+# A tile is the piece of a band in which so many consecutive passages of one item begin.
+_TILE_STARTS = 64
+_TILES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class MatchSettings:
     """What counts as quoting a benchmark item. Lengths are in characters after folding case and punctuation.
 
-    An item longer than ``passage_chars`` is cut into passages of that length that overlap by half, so
-    that an excerpt is found too. An item shorter than ``min_chars`` could occur anywhere by chance, and
+    Every stretch of an item, from ``excerpt_chars`` up to ``passage_chars`` long, is a passage, and so is
+    a whole item that is shorter. An item shorter than ``min_chars`` could occur anywhere by chance, and
     matches nothing. A passage may have ``error_rate`` edits per q-gram.
     """
 
@@ -35,6 +40,7 @@ class MatchSettings:
     error_rate: float = 0.1
     passage_chars: int = 128
     min_chars: int = 32
+    excerpt_chars: int = 64
 
     def __post_init__(self) -> None:
         if not (0 <= self.error_rate * self.q < 1 and 2 <= self.q <= self.min_chars <= self.passage_chars):
@@ -44,10 +50,14 @@ class MatchSettings:
         """The edits that passages of some lengths may have."""
         return np.floor((lengths - self.q + 1) * self.error_rate + 1e-9).astype(np.int64)
 
-    def passage_starts(self, length: int) -> list[int]:
-        """Where the passages of an item begin."""
-        last = max(length - self.passage_chars, 0)
-        return [*range(0, last, self.passage_chars // 2), last] if length >= self.min_chars else []
+    def least_shared(self, lengths: np.ndarray, q: int) -> np.ndarray:
+        """The lemma's bound on the runs of ``q`` characters that passages of some lengths keep."""
+        return lengths - q + 1 - self.edit_budget(lengths) * q
+
+    def window_lengths(self) -> np.ndarray:
+        """The shortest excerpt for each edit budget. Every excerpt that matches begins with one of these that does."""
+        lengths = np.arange(np.clip(self.excerpt_chars, self.min_chars, self.passage_chars), self.passage_chars + 1)
+        return lengths[run_starts(self.edit_budget(lengths))]
 
 
 class Match(NamedTuple):
@@ -61,103 +71,187 @@ class Match(NamedTuple):
 
 
 class PassageIndex:
-    """The passages of some items, with the positions of their q-grams listed by hash."""
+    """Some items, with the positions of their q-grams listed by hash."""
 
     def __init__(self, items: Sequence[bytes], settings: MatchSettings) -> None:
         self._settings, self._folder = settings, Folder()
         self._chars, offsets, _ = self._folder.fold(items)
-        passages = [
-            (item, offsets[item] + 1 + start, min(length, settings.passage_chars))
-            for item, length in enumerate((np.diff(offsets) - 2).tolist())
-            for start in settings.passage_starts(length)
-        ]
-        self._items, self._starts, self._lengths = np.array(passages, np.int64).reshape(-1, 3).T
-        self._budgets = settings.edit_budget(self._lengths)
-        grams = self._lengths - settings.q + 1
-        self._least_shared = grams - self._budgets * settings.q
-
-        # A band is two neighbouring bins of diagonals, and a bin is wider than any budget.
-        self._slack = int(self._budgets.max(initial=0))
-        self._bin_bits = self._slack.bit_length()
-        self._gap = settings.passage_chars + 4 * 2**self._bin_bits
-
-        passage, places = np.repeat(np.arange(len(grams)), grams), ranges(self._starts, grams)
-        self._hash_bits = min(len(places).bit_length() + 4, 24)
-        buckets = self._buckets(self._chars)[places]
-        self._postings = ((passage << _DIAGONAL_BITS) - (places - self._starts[passage]))[np.argsort(buckets)]
+        self._starts, self._lengths = offsets[:-1] + 1, np.diff(offsets) - 2
+        searched = self._lengths >= settings.min_chars
+        self._windows = np.minimum(settings.window_lengths()[:, None], self._lengths)
+        self._least_shared = settings.least_shared(self._windows, settings.q)
+        self._fewest_hits = int(self._least_shared[:, searched].min(initial=settings.passage_chars))
+
+        # Bands overlap by the largest budget, so every alignment lies wholly in one of them.
+        self._slack = int(settings.edit_budget(np.int64(settings.passage_chars)))
+        self._band_bits = self._slack.bit_length() + 1
+        self._width = 2**self._band_bits + self._slack
+        self._gap = settings.passage_chars + _TILE_STARTS + self._width
+
+        grams = np.where(searched, self._lengths - settings.q + 1, 0)
+        spots = ranges(self._starts, grams)
+        self._hash_bits = min(len(spots).bit_length() + 4, 24)
+        buckets = self._buckets(self._chars)[spots]
+        order = np.argsort(buckets)
+        self._spots, self._depths = spots[order], (spots - np.repeat(self._starts, grams))[order]
         self._sizes = np.bincount(buckets, minlength=2**self._hash_bits).astype(np.int32)
         self._firsts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
 
     def search(self, texts: Sequence[bytes]) -> list[Match]:
-        """All matches, sorted. Overlapping passages of one item are joined, with the edits of the closest one."""
+        """All matches, sorted. Overlapping passages of one item are joined, with the edits of the closest one.
+
+        A passage may spend its edits past the end of an excerpt, so a span can overrun one by a few words.
+        """
         folded = self._folder.fold(texts)
-        candidates = self.candidates(folded)
-        blocks = np.split(candidates, range(_ALIGNMENTS_AT_ONCE, len(candidates), _ALIGNMENTS_AT_ONCE))
-        matches: list[Match] = []
-        for match in sorted(match for block in blocks if len(block) for match in self._align(folded, *block.T)):
-            if matches and matches[-1][:2] == match[:2] and match.start <= matches[-1].end:
-                last = matches.pop()
-                match = last._replace(end=max(last.end, match.end), edits=min(last.edits, match.edits))
-            matches.append(match)
-        return matches
+        found = [_joined(self._align(folded, tiles)) for tiles in _tile_blocks(self.candidates(folded))]
+        return list(map(Match._make, _joined(np.concatenate(found)).tolist())) if found else []
 
     def candidates(self, folded: FoldedTexts) -> np.ndarray:
-        """The row, passage and lowest diagonal of every band that has enough shared q-grams."""
+        """The row, item, and first positions in item and texts of every tile that may hold a match."""
         buckets = self._buckets(folded.chars)
         sizes = self._sizes.take(buckets)
         places = np.flatnonzero(sizes != 0)
         sizes, firsts = sizes[places], self._firsts[buckets[places]]
-        # The texts are moved apart, so that no band runs from one into the next.
-        shifts = self._gap * np.arange(1, len(folded.offsets))
+        # The texts are moved apart, each to the edge of a band, so that none has a bearing on the next.
+        strides = ((np.diff(folded.offsets) + self._gap >> self._band_bits) + 1) << self._band_bits
+        shifts = np.cumsum(strides) - strides - folded.offsets[:-1]
         places += np.repeat(shifts, np.diff(np.searchsorted(places, folded.offsets)))
 
-        bands = [np.empty(0, np.int64)]
+        keys = [np.empty(0, np.int64)]
         for block in blocks_by_weight(sizes, _HITS_AT_ONCE):
             some = slice(block.start, np.searchsorted(places, places[block.stop - 1] + self._gap))
-            hits = self._postings.take(ranges(firsts[some], sizes[some])) + np.repeat(places[some], sizes[some])
-            bands.append(self._full_bands(hits))
-        passages, diagonals = np.divmod(np.unique(np.concatenate(bands)), 2**_DIAGONAL_BITS)
-        rows = np.searchsorted(folded.offsets[1:] + shifts, diagonals, side="right")
-        return np.column_stack([rows, passages, diagonals - shifts[rows]])
+            postings = ranges(firsts[some], sizes[some])
+            diagonals = np.repeat(places[some], sizes[some]) - self._depths.take(postings)
+            keys.append(self._full_tiles(diagonals, self._spots.take(postings)))
+        bands, spots = np.divmod(np.unique(np.concatenate(keys)), 2**_SPOT_BITS)
+        items, depths = self._locate(spots)
+        lows = (bands << self._band_bits) + depths
+        rows = np.searchsorted(folded.offsets[1:] + shifts, lows, side="right")
+        tiles = np.column_stack([rows, items, depths, lows - shifts[rows]])
+        hopeful = (
+            some[self._hopeful_starts(some, self._compare(folded, some)[-1]).any(axis=1)]
+            for some in _tile_blocks(tiles)
+        )
+        return np.concatenate([tiles[:0], *hopeful])
 
     def _buckets(self, chars: np.ndarray) -> np.ndarray:
         return gram_hashes(chars, [self._settings.q])[0] >> (32 - self._hash_bits)
 
-    def _full_bands(self, hits: np.ndarray) -> np.ndarray:
-        bins, shared = tally(hits >> self._bin_bits)
-        shared[:-1] += shared[1:] * (np.diff(bins) == 1)
-        bands = bins << self._bin_bits
-        return bands[shared >= self._least_shared.take(bands >> _DIAGONAL_BITS)]
-
-    def _align(self, folded: FoldedTexts, rows: np.ndarray, passages: np.ndarray, lows: np.ndarray) -> Iterator[Match]:
-        """The best alignment of each whole passage near its band, if it is within the budget."""
-        width, lows, lengths = 2 * (2**self._bin_bits + self._slack), lows - self._slack, self._lengths[passages]
-        first, last = folded.offsets[rows], folded.offsets[rows + 1] - 1
-        places = lows[:, None] + np.arange(lengths.max() + width)
-        inside = (places > first[:, None]) & (places < last[:, None])
-        patterns = self._chars.take(self._starts[passages, None] + np.arange(lengths.max()), mode="clip")
-        edits, starts, ends = banded_alignment(patterns, lengths, folded.chars.take(places, mode="clip") * inside)
-
-        close = edits <= self._budgets[passages]
-        rows = rows[close]
-        starts, lasts = np.maximum(lows + starts, first)[close], np.minimum(lows + ends - 1, last)[close]
+    def _locate(self, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For positions in the joined items, the item and how deep into it they lie."""
+        items = np.searchsorted(self._starts, spots, side="right") - 1
+        return items, spots - self._starts[items]
+
+    def _full_tiles(self, diagonals: np.ndarray, spots: np.ndarray) -> np.ndarray:
+        """The band and first spot, as one number, of the tiles in which a window with enough hits begins."""
+        hits = (diagonals >> self._band_bits << _SPOT_BITS) + spots
+        in_overlap = diagonals & 2**self._band_bits - 1 < self._slack
+        hits = np.sort(np.concatenate([hits, hits[in_overlap] - 2**_SPOT_BITS]))
+        later = hits[self._fewest_hits - 1 :]
+        leads = np.flatnonzero(later - hits[: len(later)] < self._settings.passage_chars)
+        first = hits[leads]
+        items, depths = self._locate(first % 2**_SPOT_BITS)
+
+        # How far before its first hit a window may begin and still reach the last hit that it needs.
+        leeway = np.full(len(leads), -1)
+        for lengths, least in zip(self._windows, self._least_shared):
+            lasts = leads + least[items] - 1
+            spare = lengths[items] - self._settings.q - (hits.take(lasts, mode="clip") - first)
+            np.maximum(leeway, spare, out=leeway, where=lasts < len(hits))
+        origins, depths, leeway = (part[leeway >= 0] for part in (first - depths, depths, leeway))
+        earliest = np.maximum(depths - leeway, 0) // _TILE_STARTS
+        counts = depths // _TILE_STARTS - earliest + 1
+        return np.unique(np.repeat(origins, counts) + ranges(earliest, counts) * _TILE_STARTS)
+
+    def _compare(self, folded: FoldedTexts, tiles: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each tile's characters of the item and of the text, and which are equal along each diagonal."""
+        rows, items, depths, lows = tiles.T[..., None]
+        reach = _TILE_STARTS + self._settings.passage_chars
+        patterns = self._chars.take(self._starts[items] + depths + np.arange(reach), mode="clip")
+        places = lows + np.arange(reach + self._width)
+        inside = (places > folded.offsets[rows]) & (places < folded.offsets[rows + 1] - 1)
+        texts = folded.chars.take(places, mode="clip") * inside
+        return patterns, texts, sliding_window_view(texts[:, :-1], reach, axis=1) == patterns[:, None]
+
+    def _hopeful_starts(self, tiles: np.ndarray, equal: np.ndarray) -> np.ndarray:
+        """Whether a passage from each start meets the lemma for grams half as long too, which chance seldom does."""
+        _, items, depths, _ = tiles.T[..., None]
+        q, starts = self._settings.q // 2, np.arange(_TILE_STARTS)
+        runs = reduce(np.logical_and, (equal[..., step : step - q] for step in range(q)))
+        shared, hopeful = _running_totals(runs.any(axis=1)), np.zeros((len(tiles), _TILE_STARTS), bool)
+        for lengths in self._windows[:, items]:
+            inside = np.take_along_axis(shared, starts + lengths - q + 1, axis=1) - shared[:, :_TILE_STARTS]
+            fits = depths + starts + lengths <= self._lengths[items]
+            hopeful |= fits & (inside >= self._settings.least_shared(lengths, q))
+        return hopeful
+
+    def _align(self, folded: FoldedTexts, tiles: np.ndarray) -> np.ndarray:
+        """The fields of a match for every start in some tiles from which a passage is within its budget."""
+        patterns, texts, equal = self._compare(folded, tiles)
+        tile, skipped = np.nonzero(self._hopeful_starts(tiles, equal))
+        rows, items, depths, lows = tiles[tile].T
+        most = self._settings.passage_chars
+        longest = np.minimum(self._lengths[items] - depths - skipped, most)
+
+        # A passage that stands unchanged on its tile's fullest diagonal needs no alignment.
+        fullest = equal.sum(axis=2).argmax(axis=1)
+        same = _running_totals(equal[np.arange(len(tiles)), fullest])
+        edits, starts, ends = np.zeros(len(tile), np.int64), fullest[tile], fullest[tile] + longest
+        changed = np.flatnonzero(same[tile, skipped + longest] - same[tile, skipped] < longest)
+        if len(changed):
+            lengths, at = np.arange(1, most + 1), (tile[changed], skipped[changed])
+            allowed = (lengths >= self._windows[0, items[changed], None]) & (lengths <= longest[changed, None])
+            edits[changed], starts[changed], ends[changed] = banded_alignment(
+                sliding_window_view(patterns, most, axis=1)[at],
+                np.where(allowed, self._settings.edit_budget(lengths), -1),
+                sliding_window_view(texts, most + self._width, axis=1)[at],
+            )
+
+        aligned = np.stack([rows, items, lows + skipped, starts, ends, edits])
+        rows, items, lows, starts, ends, edits = aligned[:, edits >= 0]
+        starts = np.maximum(lows + starts, folded.offsets[rows])
+        lasts = np.minimum(lows + ends, folded.offsets[rows + 1]) - 1
         starts = folded.original_position(rows, starts + (folded.chars[starts] == SPACE))
         ends = folded.original_position(rows, lasts - (folded.chars[lasts] == SPACE)) + 1
-        return map(Match, *(part.tolist() for part in (rows, self._items[passages[close]], starts, ends, edits[close])))
+        return np.column_stack([rows, items, starts, ends, edits])
 
 
-def banded_alignment(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each line, the fewest edits that turn the pattern into a stretch of the text, and its start and end.
+def banded_alignment(patterns: np.ndarray, budgets: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Align, line by line, every prefix of a pattern to a stretch of the text. ``budgets`` has each prefix's edits.
 
-    Only alignments count that stay on the first diagonals: as many as ``texts`` is wider than ``patterns``.
+    Of the prefixes within their budget, this gives the fewest edits, and the longest one's start and end in
+    the text; -1 if there is none. Only alignments count that stay on the first diagonals: as many as ``texts``
+    is wider than ``patterns``.
     """
-    width = texts.shape[1] - patterns.shape[1]
+    patterns, budgets, texts = (np.ascontiguousarray(part.T) for part in (patterns, budgets, texts))
+    width, lines = len(texts) - len(patterns), patterns.shape[1]
     # A cell holds edits * width + start, so the minimum that picks the fewest edits carries the start along.
-    cells = np.tile(np.arange(width, dtype=np.int32), (len(patterns), 1))
-    insertions, finished = cells[0] * width, cells.copy()
-    for done in range(patterns.shape[1]):
-        step = cells + (texts[:, done : done + width] != patterns[:, done, None]) * np.int32(width)
-        np.minimum(step[:, :-1], cells[:, 1:] + width, out=step[:, :-1])
-        cells = np.minimum.accumulate(step - insertions, axis=1) + insertions
-        np.copyto(finished, cells, where=lengths[:, None] == done + 1)
-    return *np.divmod(finished.min(axis=1), width), lengths + finished.argmin(axis=1)
+    cells = np.tile(np.arange(width, dtype=np.int32)[:, None], lines)
+    edits, starts, ends = found = np.full((3, lines), -1)
+    for done, (chars, budget) in enumerate(zip(patterns, budgets)):
+        before, cells = cells, cells + (texts[done : done + width] != chars) * np.int32(width)
+        np.minimum(cells[:-1], before[1:] + width, out=cells[:-1])
+        for inserted in (2**power for power in range((width - 1).bit_length())):
+            np.minimum(cells[inserted:], cells[:-inserted] + inserted * width, out=cells[inserted:])
+        fewest, start = np.divmod(cells.min(axis=0), width)
+        close = fewest <= budget
+        np.copyto(edits, fewest, where=close & (edits < 0))
+        starts[close], ends[close] = start[close], done + 1 + cells[:, close].argmin(axis=0)
+    return found
+
+
+def _tile_blocks(tiles: np.ndarray) -> list[np.ndarray]:
+    return [tiles[start : start + _TILES_AT_ONCE] for start in range(0, len(tiles), _TILES_AT_ONCE)]
+
+
+def _running_totals(flags: np.ndarray) -> np.ndarray:
+    return np.pad(np.cumsum(flags, axis=1), ((0, 0), (1, 0)))
+
+
+def _joined(matches: np.ndarray) -> np.ndarray:
+    """Lines of ``Match`` fields, sorted, with those of one row and item joined where they overlap."""
+    rows, items, starts, ends, edits = matches[np.lexsort(matches.T[2::-1])].T
+    pairs = np.cumsum((np.diff(rows, prepend=-1) != 0) | (np.diff(items, prepend=-1) != 0)) << _SPOT_BITS
+    heads = np.flatnonzero(pairs + starts > np.append(0, np.maximum.accumulate(pairs + ends))[:-1])
+    ends, edits = np.maximum.reduceat(ends, heads), np.minimum.reduceat(edits, heads)
+    return np.column_stack([rows[heads], items[heads], starts[heads], ends, edits])

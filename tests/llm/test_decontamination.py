@@ -19,14 +19,21 @@ def benchmark(spark, rows):
 
 
 def fewest_edits(pattern, text):
-    costs = list(range(len(pattern) + 1))
-    best = costs[-1]
+    """For every prefix of the pattern, from the empty one on."""
+    best = costs = list(range(len(pattern) + 1))
     for char in text:
         before, costs = costs, [0]
         for place, wanted in enumerate(pattern):
             costs.append(min(before[place] + (wanted != char), before[place + 1] + 1, costs[place] + 1))
-        best = min(best, costs[-1])
-    return best
+        best = list(map(min, best, costs))
+    return np.array(best)
+
+
+def edits_of_close_passages(item, text, settings):
+    shortest = max(min(len(item), settings.excerpt_chars, settings.passage_chars), settings.min_chars)
+    for start in range(len(item) - shortest + 1):
+        edits = fewest_edits(item[start : start + settings.passage_chars], text)[shortest:]
+        yield from edits[edits <= settings.edit_budget(shortest + np.arange(len(edits)))]
 
 
 def edited(text, edits, chance):
@@ -37,7 +44,7 @@ def edited(text, edits, chance):
 
 
 @pytest.mark.parametrize("hits_at_once", [2**19, 40])
-@pytest.mark.parametrize("settings", [MatchSettings(passage_chars=64), MatchSettings(4, 0.2, 40, 20)])
+@pytest.mark.parametrize("settings", [MatchSettings(passage_chars=64), MatchSettings(4, 0.2, 40, 20), MatchSettings()])
 def test_exactly_the_passages_within_the_budget_are_found(settings, hits_at_once, monkeypatch):
     monkeypatch.setattr(passage_search, "_HITS_AT_ONCE", hits_at_once)
     chance = random.Random(hits_at_once)
@@ -48,23 +55,35 @@ def test_exactly_the_passages_within_the_budget_are_found(settings, hits_at_once
     items = [letters(90, 15) for _ in range(6)]
     texts = [letters(30) + edited(chance.choice(items), chance.randint(0, 12), chance) + letters(4) for _ in range(70)]
     expected = {
-        (row, number)
+        (row, number): edits
         for row, text in enumerate(texts)
         for number, item in enumerate(items)
-        for passage in (item[start : start + settings.passage_chars] for start in settings.passage_starts(len(item)))
-        if fewest_edits(passage, text) <= settings.edit_budget(np.int64(len(passage)))
+        for edits in sorted(edits_of_close_passages(item, text, settings), reverse=True)
     }
     found = PassageIndex([item.encode() for item in items], settings).search([text.encode() for text in texts])
-    assert {match[:2] for match in found} == expected and 10 < len(expected) < 70
+    closest = {match[:2]: match.edits for match in sorted(found, key=lambda match: -match.edits)}
+    assert closest == expected and 10 < len(expected) < 70
+
+
+@pytest.mark.parametrize(("length", "edits"), [(64, 0), (64, 5), (80, 7), (128, 0), (128, 12)])
+def test_an_excerpt_is_found_wherever_it_begins_and_whatever_its_neighbours(length, edits):
+    item, chance = prose("excerpted", 90).replace(" ", "").replace(".", "")[:256], random.Random(length)
+    excerpts = [edited(item[start : start + length], edits, chance) for start in range(len(item) - length + 1)]
+    texts = [f"{prose(seed, seed % 9)} {excerpt} {prose(-seed, 9)}".encode() for seed, excerpt in enumerate(excerpts)]
+    index = PassageIndex([item.encode()], MatchSettings())
+    found = index.search(texts)
+    assert [match.row for match in found] == list(range(len(texts))) and max(match.edits for match in found) <= edits
+    assert all(index.search([texts[match.row]]) == [match._replace(row=0)] for match in found[::7])
 
 
 def test_a_whole_budget_of_insertions_or_deletions_stays_in_the_band():
     item = prose("drift", 40).replace(" ", "").replace(".", "")[:128]
     variants = [item[:9] + "x" * 12 + item[9:], item[:60] + item[72:], item[12:], item[:-12], item[13:]]
-    index = PassageIndex([item.encode()], MatchSettings())
-    for shift in range(16):
-        found = index.search([("y" * shift + variant).encode() for variant in variants])
-        assert [match.row for match in found] == [0, 1, 2, 3]
+    index, whole_only = (PassageIndex([item.encode()], MatchSettings(excerpt_chars=least)) for least in (64, 128))
+    for shift in range(32):
+        texts = [("y" * shift + variant).encode() for variant in variants]
+        assert [match.row for match in whole_only.search(texts)] == [0, 1, 2, 3]
+        assert [match.row for match in index.search(texts)] == [0, 1, 2, 3, 4]
 
 
 def test_the_filter_spares_unrelated_text_the_alignment():
@@ -76,13 +95,14 @@ def test_spans_point_into_the_original_text(spark):
     shouted = ITEMS[1].upper().replace(" ", " --\n")
     excerpt = ITEMS[2][150:420]
     twice = f"İß🙂 ... {ITEMS[0]}! {prose(1)} ({ITEMS[0]})"
-    texts = [twice, shouted, f"{prose(2)} {excerpt}", ITEMS[1][:60], ITEMS[1][60:150]]
+    texts = [twice, shouted, f"{prose(2)} {excerpt}", ITEMS[1][:60], ITEMS[1][60:150], ITEMS[1][:58]]
     matched = with_benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, enumerate(ITEMS)))
     quotes = [
         [(match.item_id, row.text[match.start : match.end], match.edits) for match in row.matches]
         for row in sorted(matched.collect())
     ]
-    assert quotes[:2] == [[(0, ITEMS[0], 0)] * 2, [(1, shouted, 0)]] and quotes[3:] == [[], []]
+    assert quotes[:2] == [[(0, ITEMS[0], 0)] * 2, [(1, shouted, 0)]]
+    assert quotes[3:] == [[(1, texts[3], 4)], [(1, texts[4], 0)], []]
     assert [item for item, _, _ in quotes[2]] == [2]
     assert "Exchange" not in physical_plan(matched)
 
