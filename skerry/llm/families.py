@@ -1,16 +1,21 @@
-"""Families of copies and near copies, told by min-hashes, so that corpus statistics can count a large one once."""
+"""Families of copies and near copies, told by min-hashes, so that corpus statistics can count each one once."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.arrays import offsets_of
 from skerry.llm.tasks import map_texts
+from skerry.operators.lookup import Lookup
 from skerry.workspace import pin
 
-_MOST_LARGE_FAMILIES = 10_000
+TextTest = Callable[[list[bytes]], np.ndarray]
+
 _PADDING = b"\xff" * 16
 # Odd constants with well-mixed bits: one per min-hash.
 _MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xBF58476D1CE4E5B9], [0x94D049BB133111EB]], np.uint64)
@@ -33,9 +38,13 @@ def family_of(texts: list[bytes]) -> np.ndarray:
     return np.bitwise_xor.reduce(min_hashes(texts)).view(np.int64)
 
 
-def large_families(docs: DataFrame, text: str, member: Column) -> dict[int, int]:
-    """The smallest ``member`` of each family that has over a ten-thousandth of all rows, which bounds their number."""
-    members = docs.select(map_texts(family_of, "bigint", text).alias("family"), member.alias("member"))
-    families = pin(members.groupBy("family").agg(F.count("*").alias("size"), F.min("member").alias("member")))
-    (rows,) = families.agg(F.sum("size")).first()
-    return dict(families.where(F.col("size") > max(1, (rows or 0) // _MOST_LARGE_FAMILIES)).drop("size").collect())
+def surplus_members(docs: DataFrame, eligible: TextTest) -> DataFrame:
+    """Each ``member`` with an eligible ``text`` but the smallest one of its family and ``language``.
+
+    Only the family's own rows decide, so no other document has a bearing on which member stands for it.
+    """
+    family = map_texts(lambda texts: pa.array(family_of(texts), mask=~eligible(texts)), "bigint", "text")
+    members = pin(docs.select("language", "member", family.alias("family")).where("family IS NOT NULL"))
+    families = members.groupBy("language", "family").agg(F.min("member").alias("least"), F.max("member").alias("most"))
+    shared = Lookup(families.where("least < most").drop("most"), ["language", "family"])
+    return shared.join(members).where("member > least").select("member").distinct()

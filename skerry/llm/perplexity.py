@@ -2,8 +2,8 @@
 
 A model that had seen a document would find even gibberish in it familiar. So each language's documents
 fall into two halves, and each half is scored by the model of the other. The half comes from a min-hash
-of the text, which keeps copies and most near copies together. A large family of copies would
-still bend the model that it teaches, so only one of its members does.
+of the text, which keeps copies and most near copies together. A family of copies would still
+bend the model that it teaches, so in each language only one of its members does, whatever its size.
 
 N-grams are counted over the whole corpus, and none is pruned. The costs of the most used ones are
 broadcast as sorted hash arrays of bounded size. If there are others, a join adds theirs. Costs are
@@ -12,7 +12,7 @@ integers, so the result is the same to the last bit wherever that line falls.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, compress
 
 import numpy as np
@@ -21,15 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.arrays import offsets_of, ranges, segment_sums, summed_by_key, tally
-from skerry.llm.families import family_of, large_families, min_hashes
+from skerry.llm.families import TextTest, min_hashes, surplus_members
 from skerry.llm.kneser_ney import gram_probabilities
 from skerry.llm.tables import with_looked_up
 from skerry.llm.tasks import PerWorker, list_array, map_text_batches, map_texts, struct_array, text_slices, utf8
 from skerry.operators.lookup import Lookup
 from skerry.workspace import pin
 
-TextTest = Callable[[list[bytes]], np.ndarray]
-
 # A key holds, from the top: a hash of the language, the half, and an n-gram of up to five bytes.
 _LANGUAGE_BITS = 22
 _GRAM_BITS = 40
@@ -69,8 +67,9 @@ class SortedHashArrays:
 def gram_costs(docs: DataFrame, teaches: TextTest, order: int, row: Column) -> DataFrame:
     """The ``key`` of every n-gram of the texts, its ``cost`` by the other half's model, and its ``level`` of use.
 
-    The models learn from every ``text`` for which ``teaches`` is true; ``row`` tells copies apart. A null
-    ``language`` is one of its own. A model without any text to learn from gives every byte the same chance.
+    The models learn from every ``text`` for which ``teaches`` is true, but from only one of each family;
+    ``row`` tells copies apart. A null ``language`` is one of its own. A model without any text to learn from
+    gives every byte the same chance.
     """
     if not 2 <= order <= _GRAM_BITS // 8:
         raise ValueError(f"order must be from 2 to {_GRAM_BITS // 8}")
@@ -135,14 +134,13 @@ def _language_hash(language: str) -> Column:
 
 def _count_grams(docs: DataFrame, teaches: TextTest, order: int, member: Column) -> DataFrame:
     """Per task, each key's ``count`` in the texts that teach, and its ``uses`` in all texts."""
-    speakers = PerWorker.of(docs.sparkSession, large_families(docs, "text", member))
 
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            remaining = np.array([batch["language"], batch["member"]])
+            remaining = np.array([batch["language"], batch["surplus"]])
             for texts in text_slices(batch["text"], _COUNTING_SLICE_BYTES):
-                (languages, members), remaining = np.hsplit(remaining, [len(texts)])
-                teaching = teaches(texts) & (members == list(map(speakers.value.get, family_of(texts), members)))
+                (languages, surplus), remaining = np.hsplit(remaining, [len(texts)])
+                teaching = teaches(texts) & (surplus == 0)
                 for weight in np.unique(teaching):
                     some = teaching == weight
                     keys, uses = tally(gram_keys(list(compress(texts, some)), languages[some], order)[0])
@@ -153,7 +151,9 @@ def _count_grams(docs: DataFrame, teaches: TextTest, order: int, member: Column)
             yield from pa.table(list(columns), ["key", "count", "uses"]).to_batches(_ROWS_PER_BATCH)
 
     texts = docs.select(utf8("text"), _language_hash("language"), member).toDF("text", "language", "member")
-    return map_text_batches(texts, count, "key bigint, count bigint, uses bigint")
+    copies = surplus_members(texts, teaches).withColumn("surplus", F.lit(1))
+    flagged = with_looked_up(texts, "surplus", F.col("member"), copies).fillna({"surplus": 0}).drop("member")
+    return map_text_batches(flagged, count, "key bigint, count bigint, uses bigint")
 
 
 def _broadcast_level(costs: DataFrame, broadcast_grams: int) -> tuple[int, bool]:

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skerry.llm.families import family_of, surplus_members
 from skerry.llm.kneser_ney import gram_probabilities
 from skerry.llm.perplexity import SortedHashArrays, document_perplexities, gram_costs, gram_keys
 from skerry.llm.quality import MEASURES, drop_low_quality, judge_quality, measure
@@ -140,6 +141,26 @@ def test_a_language_swamped_by_copies_and_junk_keeps_its_sound_texts(spark):
     assert_same_rows(kept.select("doc_id", "text"), sound + copies)
 
 
+def test_a_family_teaches_once_whatever_else_the_corpus_holds(spark, at_any_scale):
+    def perplexities(docs):
+        return dict(rows_of(judge_quality(docs).where("doc_id < 30"), "doc_id", "perplexity"))
+
+    sound = [(seed, prose(seed, 80, "south"), "south") for seed in range(30)]
+    copies = [(100 + seed, text, "south") for seed, text, _ in sound[:10]]
+    mislabelled = [(200 + seed, sound[-1][1], "north") for seed in range(20)]
+    unrelated = spark.range(1000, 31_000).selectExpr("id", "string(id)", "'east'", "'web'")
+    crowded = documents(spark, sound + copies + mislabelled).union(unrelated)
+    assert perplexities(crowded) == perplexities(documents(spark, sound))
+
+
+def test_the_smallest_eligible_member_stands_for_its_family(spark):
+    text = prose("family", 900)
+    rows = [(1, f"{text}#", 0), (2, text, 0), (3, text, 0), (3, text, 0), (4, text, 1), (5, prose("single"), 0)]
+    assert len(set(family_of([row[1].encode() for row in rows[:2]]))) == 1
+    docs = literal_table(spark, rows, "member bigint, text string, language bigint")
+    assert rows_of(surplus_members(docs, lambda texts: np.array([b"#" not in some for some in texts]))) == [(3,)]
+
+
 def test_awkward_rows_each_get_their_counts_and_verdict(spark):
     half_repeated = " ".join([*map(str, range(15)), *map(str, range(45))])
     rows = [*awkward_rows(), (1, prose(1, 49)), (2, prose(2, 50)), (3, half_repeated), (4, f"{half_repeated} 0 1 2")]
