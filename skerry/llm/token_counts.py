@@ -1,4 +1,4 @@
-"""Exact token counts in one pass without a shuffle, from two tiers of lookups.
+"""Exact token counts from two tiers of lookups, without shuffling a text.
 
 The first tier is a compact broadcast hash table with the lengths of the frequent pre-tokens. What it
 lacks goes to the second: the worker's own cache, which calls the tokenizer for what it lacks in turn.
@@ -6,21 +6,22 @@ lacks goes to the second: the worker's own cache, which calls the tokenizer for
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.arrays import offsets_of, segment_sums
-from skerry.llm.pretokens import LONGEST_REMEMBERED_PIECE, PIECE_SLICE_BYTES, PieceEncoder, read_tokenizer
-from skerry.llm.sampling import bounded_sample
-from skerry.llm.tasks import PerWorker, map_texts, text_slices, utf8
+from skerry.llm.pretokens import LONGEST_REMEMBERED_PIECE, PIECE_SLICE_BYTES, PieceEncoder, Pieces, read_tokenizer
+from skerry.llm.tasks import PerWorker, map_text_batches, map_texts, struct_array, text_slices, utf8
+from skerry.workspace import pin
 
-_SAMPLE_TASKS = 4
+_SUMMARY = pa.schema({"piece": pa.binary(), "uses": pa.int64()})
 
 
 class LengthTable:
@@ -53,18 +54,17 @@ def count_tokens(
     tokenizer: str | None = None,
     text: str = "text",
     table_entries: int = 250_000,
-    sample_bytes: int = 16_000_000,
 ) -> DataFrame:
     """Add ``n_tokens``: the number of ids that the ``tokenizers`` file gives each whole text.
 
     No special token is added; one that is spelt out in a text counts as the tokenizer reads it. Null
     and empty texts count 0, and every row is counted on its own, repeated or not.
 
-    The broadcast table holds up to ``table_entries`` pre-tokens: those most frequent in a sample of at
-    most ``sample_bytes``. These two bounds decide only which tier answers, never the count.
+    The broadcast table holds up to ``table_entries`` pre-tokens: the most frequent by summaries of that
+    size, which together cover all texts. The bound decides only which tier answers, never the count.
     """
     encoder = PerWorker(docs.sparkSession, PieceEncoder, read_tokenizer(tokenizer))
-    frequent = _frequent_pieces(docs.select(utf8(text).alias("text")), encoder, table_entries, sample_bytes)
+    frequent = _frequent_pieces(docs.select(utf8(text).alias("text")), encoder, table_entries)
     table = PerWorker.of(docs.sparkSession, frequent)
 
     def count(texts: list[bytes]) -> np.ndarray:
@@ -85,26 +85,47 @@ def _encoded_lengths(encoder: PieceEncoder, pieces: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(encoder.encode_pieces(pieces))) // encoder.id_type.itemsize
 
 
-def _frequent_pieces(
-    texts: DataFrame, encoder: PerWorker[PieceEncoder], entries: int, sample_bytes: int
-) -> LengthTable:
-    """Each of a few tasks sums up its part of the sample, and the summaries are merged without a shuffle."""
+def _frequent_pieces(texts: DataFrame, encoder: PerWorker[PieceEncoder], entries: int) -> LengthTable:
+    """Every task sums up its own texts in at most ``entries`` counters, and only these summaries are merged."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses: Counter[bytes] = Counter()
-        for batch in batches:
-            for some in text_slices(batch["text"], PIECE_SLICE_BYTES):
-                cut = encoder.value.cut(some)
-                uses.update(dict(zip(cut.distinct, np.bincount(cut.uses).tolist())))
-        repeated = ((piece, times) for piece, times in uses.most_common(entries) if times > 1)
-        common = {piece: times for piece, times in repeated if len(piece) <= LONGEST_REMEMBERED_PIECE}
-        if common:
-            pieces = np.array(list(common), object)
-            hashes, lengths = _hashes(pieces).view(np.int64), _encoded_lengths(encoder.value, pieces)
-            yield pa.record_batch({"hash": hashes, "length": lengths, "uses": list(common.values())})
-
-    sample = bounded_sample(texts, F.col("text"), F.length("text"), sample_bytes, sample_bytes)
-    summaries = sample.repartition(_SAMPLE_TASKS).mapInArrow(summarize, "hash bigint, length bigint, uses bigint")
-    merged = summaries.where(F.col("length").between(1, 255)).toArrow().group_by(["hash", "length"])
-    best = merged.aggregate([("uses", "sum")]).sort_by([("uses_sum", "descending")]).slice(0, entries)
+        slices = (some for batch in batches for some in text_slices(batch["text"], PIECE_SLICE_BYTES))
+        yield from _summary(map(encoder.value.cut, slices), entries).to_batches()
+
+    def describe(some: list[bytes]) -> pa.StructArray:
+        pieces = np.array(some, object)
+        return struct_array(hash=_hashes(pieces).view(np.int64), length=_encoded_lengths(encoder.value, pieces))
+
+    summaries = map_text_batches(texts, summarize, "piece binary, uses bigint")
+    merged = pin(summaries.groupBy("piece").agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    entry = map_texts(describe, "hash bigint, length bigint", "piece").alias("entry")
+    described = merged.where(F.col("uses") >= _least_uses(merged, entries)).select(entry).select("entry.*")
+    best = described.where(F.col("length").between(1, 255)).toArrow()
     return LengthTable(best["hash"].to_numpy().view(np.uint64), best["length"].to_numpy())
+
+
+def _summary(cuts: Iterable[Pieces], counters: int) -> pa.Table:
+    """A Misra-Gries summary: no count falls short by more than one part in ``counters + 1`` of all uses."""
+    held = _SUMMARY.empty_table()
+    for cut in cuts:
+        more = pa.table([cut.distinct, np.bincount(cut.uses)], schema=_SUMMARY)
+        short = pc.less_equal(pc.binary_length(more["piece"]), LONGEST_REMEMBERED_PIECE)
+        held = pa.concat_tables([held, more.filter(short)])
+        if len(held) > 2 * counters:
+            held = _reduced(held, counters)
+    return _reduced(held, counters)
+
+
+def _reduced(counts: pa.Table, counters: int) -> pa.Table:
+    summed = counts.group_by("piece", use_threads=False).aggregate([("uses", "sum")])
+    uses = summed["uses_sum"].to_numpy()
+    if len(uses) > counters:
+        uses = uses - np.partition(uses, -counters - 1)[-counters - 1]
+    return pa.table([summed["piece"], uses], schema=_SUMMARY).filter(uses > 0)
+
+
+def _least_uses(merged: DataFrame, entries: int) -> int:
+    """The lowest count from which on all pieces fit the table."""
+    levels = sorted(merged.groupBy("uses").count().collect(), reverse=True)
+    totals = accumulate(pieces for _, pieces in levels)
+    return next((uses + 1 for (uses, _), total in zip(levels, totals) if total > entries), 0)

@@ -1,14 +1,16 @@
 import os
+from collections import Counter
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skerry.llm import perfect_hash
+from skerry.llm import perfect_hash, token_counts
 from skerry.llm.pretokens import PieceEncoder, read_tokenizer
 from skerry.llm.token_counts import LengthTable, count_tokens
 from skerry.llm.token_files import StoreFiles, TokenFiles
@@ -60,6 +62,28 @@ def test_counts_are_the_librarys_whichever_tier_answers(spark, library_ids, tabl
     assert "Exchange" not in physical_plan(counted)
 
 
+def test_the_table_is_filled_from_every_document_of_a_large_corpus(spark, monkeypatch):
+    stored = set()
+
+    def recording(hashes, lengths):
+        stored.update(hashes.tolist())
+        return LengthTable(hashes, lengths)
+
+    monkeypatch.setattr(token_counts, "LengthTable", recording)
+    count_tokens(spark.range(400).selectExpr("repeat(concat(' karitomuselanopi', id), 3000) AS text"))
+    assert stored == {xxhash.xxh3_64_intdigest(f" karitomuselanopi{key}".encode()) for key in range(400)}
+
+
+@pytest.mark.parametrize("counters", [0, 30, 10_000])
+def test_a_summary_is_bounded_in_size_and_in_error(counters):
+    encoder = PieceEncoder(read_tokenizer())
+    cuts = [encoder.cut([prose(seed, 20 * seed).encode()]) for seed in range(20)]
+    exact = Counter(piece for cut in cuts for piece in cut.distinct[cut.uses])
+    kept = Counter(dict(zip(*token_counts._summary(cuts, counters).to_pydict().values())))
+    assert len(kept) <= counters and kept <= exact
+    assert all(short <= exact.total() / (counters + 1) for short in (exact - kept).values())
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 7, 50_000])
 def test_the_hash_function_is_perfect_and_minimal(size):
     hashes = np.random.default_rng(size).integers(0, 2**64, size, np.uint64)
