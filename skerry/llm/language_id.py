@@ -22,6 +22,8 @@ from skerry.llm.logistic import SparseRows, fit_logistic
 from skerry.llm.sampling import bounded_sample
 from skerry.llm.tables import few_distinct, with_fields
 from skerry.llm.tasks import PerWorker, map_texts, struct_array
+from skerry.operators.lookup import Lookup
+from skerry.workspace import pin
 
 UNDETERMINED = "und"
 
@@ -101,7 +103,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 def train_language_model(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings(), text: str = "text", language: str = "lang"
 ) -> LanguageModel:
-    """Learn from the rows that have a language and a letter; more than 1,024 languages are refused."""
+    """Learn from the distinct texts that have a language and a letter; more than 1,024 languages are refused."""
     usable = docs.where(F.col(language).isNotNull() & _has_letter(text))
     usable = usable.select(F.col(language).alias("language"), F.col(text).alias("text"))
     sample = _sample_rows(usable, settings)
@@ -156,8 +158,11 @@ def _sample_rows(usable: DataFrame, settings: LanguageSettings) -> pa.Table:
     shares = max(1, len(few_distinct(usable.select("language"), _MOST_LANGUAGES)))
     max_rows, max_bytes = math.ceil(settings.sample_rows / shares), math.ceil(settings.sample_bytes / shares)
     size = F.least(F.octet_length("text"), F.lit(max_bytes // 10))
-    sample = bounded_sample(usable, F.col("text"), size, max_rows, max_bytes, stratum=F.col("language"))
+    # Copies are merged by their digests, so that only the chosen texts are ever shuffled.
+    texts = usable.withColumn("digest", F.xxhash64("language", "text"))
+    distinct = pin(texts.select("language", "digest", size.alias("size")).distinct())
+    chosen = bounded_sample(distinct, F.col("digest"), F.col("size"), max_rows, max_bytes, stratum=F.col("language"))
+    sample = Lookup(chosen.select("digest"), ["digest"]).join(texts, "left_semi").distinct()
     hasher = PerWorker(usable.sparkSession, NgramHasher, settings.orders, settings.bits)
     row = map_texts(lambda texts: _features(hasher.value, texts).to_arrow(), SparseRows.SCHEMA, "text")
-    table = sample.select("language", F.xxhash64("language", "text").alias("digest"), row.alias("row")).toArrow()
-    return table.sort_by("digest")
+    return sample.select("language", "digest", row.alias("row")).toArrow().sort_by("digest")

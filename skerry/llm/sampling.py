@@ -17,8 +17,9 @@ def bounded_sample(
     """At most ``max_rows`` rows with a total ``size`` of at most ``max_size``, from each stratum.
 
     A stratum within both bounds is taken whole. Otherwise the hash of ``key`` puts each row on a level,
-    the higher the rarer, and levels are taken from the top while they fit. Only counts per level are
-    shuffled, and the choice does not depend on how the rows are partitioned.
+    the higher the rarer, and levels are taken from the top while they fit. A level that is too large
+    by itself, as when many rows share a key, is passed over. Only counts per level are shuffled,
+    and the choice does not depend on how the rows are partitioned.
     """
     draw = (F.pmod(F.xxhash64(key), F.lit(_DRAWS)) + 1) / _DRAWS
     drawn = df.select(
@@ -32,13 +33,12 @@ def bounded_sample(
         return (rows <= max_rows) & (total <= max_size)
 
     from_top = Window.partitionBy("stratum").orderBy(F.desc("level"))
-    lowest = (
+    accepted = (
         drawn.groupBy("stratum", "level")
         .agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
         .where(fits(F.col("rows"), F.col("size")))
         .withColumn("fits", fits(F.sum("rows").over(from_top), F.sum("size").over(from_top)))
         .where("fits")
-        .groupBy("stratum")
-        .agg(F.min("level").alias("lowest"))
+        .select("stratum", "level")
     )
-    return Lookup(lowest, ["stratum"]).join(drawn).where(F.col("level") >= F.col("lowest")).select("row.*")
+    return Lookup(accepted, ["stratum", "level"]).join(drawn).select("row.*")

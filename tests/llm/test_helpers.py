@@ -76,6 +76,13 @@ def test_a_sample_is_within_its_bounds_in_every_stratum_and_ignores_the_layout(s
     assert first == second and sizes[None] == 20 and 170 < sizes["light"] <= 200 and 30 < sizes["heavy"] <= 40
 
 
+def test_a_key_with_many_rows_cannot_break_a_samples_bounds(spark):
+    rows = spark.range(5000).selectExpr("id % 10 AS kind", "IF(id < 200, id, 200 + id % 10) AS key")
+    sample = bounded_sample(rows, F.col("key"), F.lit(1), 50, 50, F.col("kind"))
+    sizes = Counter(kind for kind, _ in rows_of(sample))
+    assert len(sizes) == 10 and max(sizes.values()) <= 50
+
+
 def test_too_many_distinct_values_are_refused_not_cut(spark):
     with pytest.raises(ValueError, match="more than 9 distinct"):
         few_distinct(spark.range(10), 9)

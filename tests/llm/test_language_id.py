@@ -64,6 +64,16 @@ def test_unseen_texts_get_their_language_however_unequal_the_classes(spark, mode
         assert row.lang_pred == row.lang and 0.9 < row.score <= 1 and not row.ambiguous
 
 
+def test_copies_of_a_text_are_learned_from_once(spark):
+    sizes = {"north": 20, "south": 20, "east": 1}
+    rows = [(seed, prose(seed, 20, language), language) for language, size in sizes.items() for seed in range(size)]
+    copies = [(key, prose(0, 20, language), language) for language in sizes for key in range(100, 300)]
+    plain, copied = (
+        train_language_model(documents(spark, some), LanguageSettings(sample_rows=90)) for some in (rows, rows + copies)
+    )
+    assert copied.languages == sorted(sizes) and np.array_equal(copied.weights, plain.weights)
+
+
 def test_awkward_rows(spark, model):
     docs = with_clashing_columns(documents(spark, [*awkward_rows(), (1, "12 + 3 🙂")]))
     identified = identify_language(identify_language(docs, model), model)
