@@ -2,9 +2,35 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import batched, pairwise
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skerry.operators.arrow_rows import ship_with_tasks
+from skerry.sources import storage
+from skerry.sources.literal import literal_table
+from skerry.workspace import pin
+
+ship_with_tasks(__name__)
+
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 2**22
+_BYTES_PER_TASK = 2**27
+_FILES_PER_TASK = 10_000
+_FOLDERS_PER_TASK = 100
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """JSON records, one per line; a record that does not fit ``schema`` fails the job."""
@@ -12,9 +38,90 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``path``, ``length`` and ``content`` of every file below ``folder`` whose name fits ``pattern``.
+    """``path``, ``modificationTime``, ``length`` and ``content`` of the files below ``folder`` that fit ``pattern``.
+
+    The pattern is applied to the names in the listing, so other files are never opened. As everywhere in
+    Spark, empty files and names that start with a dot or an underscore are passed over.
 
-    The pattern is applied to the listing, so other files are never opened. As everywhere in Spark,
-    empty files and names that start with a dot or an underscore are passed over.
+    Tasks list the folders, one task each, and the listing stays in the cluster however many files there are.
+    That takes a folder which Arrow can open. Any other address goes to Spark's ``binaryFile`` reader, which
+    holds the whole listing in one process.
     """
-    return spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    root = storage.absolute(spark, folder).removesuffix("/") + "/"
+    if not _is_arrow_folder(root):
+        return spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    files = _files_below(spark, root, storage.glob_regex(spark, pattern))
+    count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    spread = _spread(files, count, count / _FILES_PER_TASK + size / _BYTES_PER_TASK)
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    return spread.mapInArrow(partial(_read_files, root), columns)
+
+
+def _files_below(spark: SparkSession, root: str, name_regex: str) -> DataFrame:
+    """Walk down from ``root`` one level at a time. Paths are relative to it, and a folder's ends in a slash."""
+    list_folders, is_folder = partial(_list_folders, root, name_regex), F.col("path").endswith("/")
+    folders, count, levels = literal_table(spark, [("",)], "path string"), 1, []
+    while count:
+        spread = _spread(folders, count, count / _FOLDERS_PER_TASK)
+        entries = pin(spread.mapInArrow(list_folders, "path string, modified bigint, length bigint"))
+        levels.append(entries.where(~is_folder))
+        folders = entries.where(is_folder).select("path")
+        count = folders.count()
+    modified = F.timestamp_millis("modified").alias("modificationTime")
+    return reduce(DataFrame.unionByName, levels).select("path", modified, "length")
+
+
+def _spread(entries: DataFrame, count: int, full_tasks: float) -> DataFrame:
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(full_tasks))
+    return entries.repartition(max(1, min(count, tasks)), "path")
+
+
+def _list_folders(root: str, name_regex: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = _file_system(root)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        listed = system.get_file_info(fs.FileSelector(base + folder))
+        for entries in batched(filter(_is_visible, listed), _ENTRIES_PER_BATCH):
+            names = [entry.base_name for entry in entries]
+            is_folder = [not entry.is_file for entry in entries]
+            found = {
+                "path": [folder + name + "/" * nested for name, nested in zip(names, is_folder)],
+                "modified": [(entry.mtime_ns or 0) // 10**6 for entry in entries],
+                "length": [entry.size or 0 for entry in entries],
+            }
+            yield pa.record_batch(found).filter(pc.or_(is_folder, pc.match_substring_regex(names, name_regex)))
+
+
+def _is_visible(entry: fs.FileInfo) -> bool:
+    filled = entry.type == fs.FileType.Directory or (entry.is_file and entry.size > 0)
+    return filled and not _HIDDEN_NAME.fullmatch(entry.base_name)
+
+
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contents are handed on a few megabytes at a time, so a task never holds many large files."""
+    system, base = _file_system(root)
+
+    def content_of(path: str) -> bytes:
+        with system.open_input_file(base + path) as file:
+            return file.read()
+
+    for batch in batches:
+        lengths = batch["length"].to_numpy()
+        starts = np.unique((np.cumsum(lengths) - lengths) // _BYTES_PER_BATCH, return_index=True)[1]
+        for start, end in pairwise([*starts.tolist(), len(batch)]):
+            files = batch[start:end]
+            paths = files["path"].to_pylist()
+            named = files.set_column(0, "path", pa.array([root + path for path in paths]))
+            yield named.append_column("content", pa.array(map(content_of, paths), pa.binary()))
+
+
+def _is_arrow_folder(root: str) -> bool:
+    try:
+        system, base = _file_system(root)
+        return system.get_file_info(base).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    system, base = fs.FileSystem.from_uri(quote(root, safe=":/@").replace("s3a://", "s3://", 1))
+    return system, base.removesuffix("/") + "/"

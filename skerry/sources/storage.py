@@ -17,6 +17,11 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """The RE2 expression that matches just the names which Spark's readers find by a glob pattern."""
+    return rf"(?s)\A(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()})\z"
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root of its file system."""
     file_system, location = _resolve(spark, path)

@@ -4,10 +4,12 @@ import random
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from skerry.plans.documents.inventory import checksum_files
 from skerry.session import using_settings
+from skerry.sources import files
 from skerry.sources.csv_files import read_csv, write_csv
 from skerry.sources.detection import cast_to_detected, detect_types
 from skerry.sources.literal import literal_table
@@ -130,6 +132,50 @@ def test_files_are_read_whole_and_only_if_they_fit_the_pattern(spark, tmp_path):
     assert_same_rows(listed, [("a b%20+.pdf", 3, digest), ("copy.pdf", 3, digest)])
 
 
+def test_the_listing_stays_in_the_cluster_and_one_full_folder_is_read_by_many_tasks(spark, tmp_path):
+    names = [f"shelf-{max(number, 560)}/{number}.pdf" for number in range(600)]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    found = files.read_whole_files(spark, str(tmp_path), "*.pdf")
+    assert found.inputFiles() == []
+    assert_same_rows(found.select("path", "content"), [(f"file:{tmp_path}/{name}", name.encode()) for name in names])
+    assert largest_task(found) <= 20 + 1.5 * len(names) / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("pattern", ["*", "*.{pdf,gz}", "[!a-c]?*.pdf", r"\[1\]*", "nothing"])
+def test_whole_files_are_those_that_sparks_own_reader_finds(spark, tmp_path, pattern):
+    names = ["a.pdf", "A.PDF", "b.pdf.bak", "plain.gz", "[1] é%41#?.pdf", "two\nlines.pdf", "folder.pdf/x/y/deep.pdf"]
+    names += [".dot.pdf", "_under.pdf", "_k=v/keyed.pdf", "_draft/in.pdf", ".git/in.pdf", "half.pdf._COPYING_"]
+    folder = tmp_path / "a folder 100%"
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(name.encode() + b"\xff\r\n")
+    (folder / "empty.pdf").touch()
+    (folder / "bare").mkdir()
+    (folder / "link.pdf").symlink_to(folder / "a.pdf")
+    wanted = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(str(folder))
+    found = files.read_whole_files(spark, str(folder), pattern)
+    assert found.dtypes == wanted.dtypes
+    assert_same_rows(found, rows_of(wanted))
+
+
+def test_a_single_file_and_a_pattern_of_folders_are_read_too(spark, tmp_path):
+    (tmp_path / "one").mkdir()
+    (tmp_path / "one/a.pdf").write_bytes(b"a")
+    for address in (f"{tmp_path}/one/a.pdf", f"{tmp_path}/o*"):
+        assert rows_of(files.read_whole_files(spark, address, "*.pdf"), "content") == [(b"a",)]
+
+
+def test_large_files_are_handed_on_a_few_at_a_time(tmp_path):
+    content = bytes(3 * 2**20)
+    (tmp_path / "large").write_bytes(content)
+    listed = pa.record_batch({"path": ["large"] * 8, "length": [len(content)] * 8})
+    batches = list(files._read_files(f"file:{tmp_path}/", [listed]))
+    assert max(map(len, batches)) <= 2
+    assert pa.Table.from_batches(batches)["content"].to_pylist() == [content] * 8
+
+
 def test_a_document_is_created_once_even_in_a_folder_that_looks_like_a_pattern(spark, tmp_path):
     folder = f"{tmp_path}/odd [1] {{name}}"
     create_document(spark, f"{folder}/facts.json", {"name": "Zoë"})
