@@ -19,16 +19,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skerry.llm.arrays import offsets_of
+from skerry.llm.piece_cache import PieceCache, byte_strings, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_SLICE_BYTES = 2**20
-LONGEST_REMEMBERED_PIECE = 64
 
 _CACHED_PIECES = 400_000
 _PIECES_PER_CALL = 1024
+_PIECES_PER_RUN = 32
+_WORD_MARKS = ("continuing_subword_prefix", "end_of_word_suffix")
 # Every character outside ASCII that some version of Unicode counts as white space.
 _WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200C)))
 
@@ -56,58 +60,95 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self.id_type = np.dtype(np.uint16 if max(self._tokenizer.get_vocab().values()) < 2**16 else np.uint32)
-        self._cuts = _safe_cuts(json.loads(tokenizer_json)).ravel()
+        description, vocabulary = json.loads(tokenizer_json), self._tokenizer.get_vocab()
+        self.id_type = np.dtype(np.uint16 if max(vocabulary.values()) < 2**16 else np.uint32)
+        self._cuts = _safe_cuts(description).ravel()
+        self._token_bytes = _token_bytes(description, vocabulary)
         self._space_endings = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
-        self._capacity = cached_pieces
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._cache = PieceCache(cached_pieces)
 
     def cut(self, texts: list[bytes]) -> Pieces:
         """Cut UTF-8 texts into pieces."""
-        joined, starts = b"".join([b"  ", *texts, b" "]), offsets_of(texts) + 2
-        byte_pairs = np.ndarray(len(joined) - 1, ">u2", joined, strides=(1,)).astype(np.uint16)
-        begins_piece = np.append(False, self._cuts.take(byte_pairs))
-        cuts = np.flatnonzero(begins_piece)
-        begins_piece[cuts[np.isin(byte_pairs[cuts - 2], self._space_endings)]] = False
-        begins_piece[starts] = True
-        bounds = np.flatnonzero(begins_piece)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        return Pieces(distinct, pieces.indices.to_numpy(), np.searchsorted(bounds, starts))
+        pieces, offsets = self._cut(texts)
+        return Pieces(pieces.dictionary.to_numpy(zero_copy_only=False), pieces.indices.to_numpy(), offsets)
 
-    def encode_pieces(self, pieces: np.ndarray) -> list[bytes]:
+    def encode_pieces(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of each piece, packed as ``id_type``."""
-        if len(self._recent) > self._capacity:
-            self._older, self._recent = self._recent, {}
-        found = list(map(self._recent.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        unknown = [piece for piece in pieces[missing] if piece not in self._older]
-        fresh = dict(zip(unknown, self._ask_tokenizer(unknown)))
-        for place in missing:
-            piece = pieces[place]
-            found[place] = fresh[piece] if piece in fresh else self._older[piece]
-            if len(piece) <= LONGEST_REMEMBERED_PIECE:
-                self._recent[piece] = found[place]
-        return found
+        found = self._cache.get(pieces)
+        if not found.null_count:
+            return found
+        missing = found.is_null()
+        unknown = pieces.filter(missing)
+        fresh = self._ask_tokenizer(unknown)
+        self._cache.add(unknown, fresh)
+        return pc.replace_with_mask(found, missing, fresh)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and the offsets between which each text's ids lie."""
-        pieces = self.cut(texts)
-        packed = self.encode_pieces(pieces.distinct)
-        ids = np.frombuffer(b"".join(packed), self.id_type)
-        used = pa.LargeListArray.from_arrays(offsets_of(packed) // self.id_type.itemsize, ids).take(pieces.uses)
-        return used.values.to_numpy(), used.offsets.to_numpy()[pieces.offsets]
+        pieces, offsets = self._cut(texts)
+        packed, bounds = flat_bytes(self.encode_pieces(pieces.dictionary).take(pieces.indices))
+        return packed.view(self.id_type), bounds[offsets] // self.id_type.itemsize
 
-    def _ask_tokenizer(self, pieces: list[bytes]) -> list[bytes]:
+    def _cut(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        joined, starts = b"".join(texts), offsets_of(texts)
+        begins_piece = self._may_cut(joined)
+        begins_piece[starts] = True
+        bounds = np.flatnonzero(begins_piece)
+        return byte_strings(joined, bounds).dictionary_encode(), np.searchsorted(bounds, starts)
+
+    def _may_cut(self, text: bytes) -> np.ndarray:
+        """For each byte of a text and for its end, whether a cut before it is safe."""
+        padded = b"".join([b"  ", text, b" "])
+        byte_pairs = np.ndarray(len(padded) - 1, ">u2", padded, strides=(1,)).astype(np.uint16)
+        safe = self._cuts.take(byte_pairs[1:])
+        cuts = np.flatnonzero(safe)
+        safe[cuts[np.isin(byte_pairs[cuts], self._space_endings)]] = False
+        return safe
+
+    def _ask_tokenizer(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Setting up for a string costs the tokenizer as much as encoding a word, so pieces go to it in runs.
+
+        They are joined only where the joint is a safe cut, and their ids are parted by the bytes they stand for.
+        """
+        data, bounds = flat_bytes(_decoded(pieces))
+        joined = data.tobytes()
+        if self._token_bytes is None:
+            return pa.array(self._encode_between(joined, bounds), pa.large_binary())
+        begins_run = ~self._may_cut(joined)[bounds]
+        begins_run[::_PIECES_PER_RUN] = begins_run[-1] = True
+        packed = b"".join(self._encode_between(joined, bounds[begins_run]))
+        token_ends = np.cumsum(self._token_bytes.take(np.frombuffer(packed, self.id_type)))
+        return byte_strings(packed, np.searchsorted(token_ends, bounds, side="right") * self.id_type.itemsize)
+
+    def _encode_between(self, joined: bytes, bounds: np.ndarray) -> list[bytes]:
+        runs = (joined[start:end].decode() for start, end in pairwise(bounds.tolist()))
         return [
             array(self.id_type.char, encoding.ids).tobytes()
-            for some in batched((piece.decode(errors="replace") for piece in pieces), _PIECES_PER_CALL)
+            for some in batched(runs, _PIECES_PER_CALL // _PIECES_PER_RUN)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
 
+def _decoded(pieces: pa.LargeBinaryArray) -> pa.LargeStringArray:
+    try:
+        return pieces.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([piece.decode(errors="replace") for piece in pieces.to_pylist()], pa.large_string())
+
+
+def _token_bytes(description: dict, vocabulary: dict[str, int]) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or ``None`` if a token's spelling does not tell."""
+    model = description["model"]
+    unmarked = model.get("type") == "BPE" and not any(map(model.get, _WORD_MARKS))
+    every_byte = vocabulary.keys() >= set(ByteLevel.alphabet())
+    plain_additions = all(token["content"].isascii() for token in description["added_tokens"])
+    if not (_splits_into_pre_tokens(description) and unmarked and every_byte and plain_additions):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
+
+
 def _safe_cuts(description: dict) -> np.ndarray:
     """For every two bytes, whether a text may be cut between them."""
     cuts = np.zeros((256, 256), bool)

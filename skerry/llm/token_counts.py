@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.arrays import offsets_of, segment_sums
-from skerry.llm.pretokens import LONGEST_REMEMBERED_PIECE, PIECE_SLICE_BYTES, PieceEncoder, Pieces, read_tokenizer
+from skerry.llm.arrays import segment_sums
+from skerry.llm.piece_cache import LONGEST_REMEMBERED_PIECE
+from skerry.llm.pretokens import PIECE_SLICE_BYTES, PieceEncoder, Pieces, read_tokenizer
 from skerry.llm.tasks import PerWorker, map_text_batches, map_texts, struct_array, text_slices, utf8
 from skerry.workspace import pin
 
@@ -82,7 +83,8 @@ def _hashes(pieces: Sequence[bytes]) -> np.ndarray:
 
 
 def _encoded_lengths(encoder: PieceEncoder, pieces: np.ndarray) -> np.ndarray:
-    return np.diff(offsets_of(encoder.encode_pieces(pieces))) // encoder.id_type.itemsize
+    packed = encoder.encode_pieces(pa.array(pieces, pa.large_binary()))
+    return pc.binary_length(packed).to_numpy() // encoder.id_type.itemsize
 
 
 def _frequent_pieces(texts: DataFrame, encoder: PerWorker[PieceEncoder], entries: int) -> LengthTable:

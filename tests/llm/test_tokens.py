@@ -1,8 +1,11 @@
+import json
 import os
 from collections import Counter
 from itertools import accumulate, pairwise
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skerry.llm import perfect_hash, token_counts
+from skerry.llm.piece_cache import PieceCache
 from skerry.llm.pretokens import PieceEncoder, read_tokenizer
 from skerry.llm.token_counts import LengthTable, count_tokens
 from skerry.llm.token_files import StoreFiles, TokenFiles
@@ -45,6 +49,43 @@ def test_pieces_encode_to_the_ids_of_the_whole_text_even_from_a_tiny_cache(name)
     check()
 
 
+def test_new_words_reach_the_tokenizer_in_a_few_strings(library_ids):
+    encoder, text = PieceEncoder(read_tokenizer()), "".join(f" word{number}" for number in range(5000))
+    encoder._tokenizer = tokenizer = Mock(wraps=encoder._tokenizer)
+    for _ in range(2):
+        assert encoder.encode([text.encode()])[0].tolist() == library_ids(text)
+    asked = [string for call in tokenizer.encode_batch_fast.call_args_list for string in call.args[0]]
+    assert len(asked) < 250
+    assert len(text) <= sum(map(len, asked)) < 1.01 * len(text)
+
+
+def test_broken_bytes_do_not_shift_the_ids_of_their_neighbours(library_ids):
+    # Corrupted text, made up for this test.
+    texts = [b"one \xff two", b" cut\xe2\x82 short \x80\x80 three", b" \xed\xa0\x80 four", b"", b" five"]
+    ids, offsets = PieceEncoder(read_tokenizer()).encode(texts)
+    expected = [library_ids(text.decode(errors="replace")) for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
+def test_an_added_token_may_have_more_bytes_than_characters():
+    description = json.loads(read_tokenizer())
+    description["added_tokens"].append({**description["added_tokens"][0], "id": 50257, "content": "«字»"})
+    tokenizer, texts = Tokenizer.from_str(json.dumps(description)), [" a «字» b c", " d«字»«字» e", " f"]
+    ids, offsets = PieceEncoder(json.dumps(description)).encode([text.encode() for text in texts])
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
+@given(st.integers(0, 6), st.lists(st.lists(st.binary(max_size=1) | st.binary(max_size=70), max_size=12), max_size=12))
+def test_the_piece_cache_is_bounded_and_never_wrong(capacity, batches):
+    cache = PieceCache(capacity)
+    for batch in batches * 2:
+        pieces, values = pa.array(batch, pa.large_binary()), [piece[::-1] + b"!" for piece in batch]
+        assert all(found in (None, value) for found, value in zip(cache.get(pieces).to_pylist(), values, strict=True))
+        cache.add(pieces, pa.array(values, pa.large_binary()))
+        assert len(cache) <= 2 * capacity
+
+
 @given(st.dictionaries(HASHES | st.integers(0, 9).map(lambda n: n << 40), st.integers(1, 255)), st.lists(HASHES))
 def test_the_length_table_works_like_a_dictionary(stored, others):
     table = LengthTable(np.array(list(stored), np.uint64), np.array(list(stored.values())))
